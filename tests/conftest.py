@@ -77,7 +77,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame):
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     g, e = rows_of(got), rows_of(expected[got.columns])
-    assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
-    missing = [r for r in e if r not in set(g)][:5]
-    extra = [r for r in g if r not in set(e)][:5]
-    assert g == e, f"missing {missing}\nextra {extra}"
+    if g != e:
+        gs, es = set(g), set(e)
+        missing = [r for r in e if r not in gs][:5]
+        extra = [r for r in g if r not in es][:5]
+        raise AssertionError(f"{len(g)} rows, expected {len(e)}\nmissing {missing}\nextra {extra}")
