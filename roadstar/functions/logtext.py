@@ -38,18 +38,21 @@ def text_after(line: Column, marker: str) -> Column:
     return F.get(F.split(line, regex_literal(marker), -1), 1)
 
 
-def _field(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, DATE_TIME_PATTERN, i).cast("int")
+def _field(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).cast("int")
 
 
 def parse_wall_clock(date_tok: Column, time_tok: Column, day_first: bool = True) -> Column:
     """TIMESTAMP_NTZ from 'yyyy-dd-MM' (or 'yyyy-MM-dd') and 'HH:mm:ss'; null if invalid.
 
-    Ranges are strict: a month above 12, a day the month lacks, or an hour
-    above 23 gives null instead of rolling over.
+    One regular expression checks the layout; the fields are then cut at fixed
+    positions. Ranges are strict: a month above 12, a day the month lacks, or
+    an hour above 23 gives null instead of rolling over.
     """
     text = F.concat_ws(" ", date_tok, time_tok)
     ok = date_tok.isNotNull() & time_tok.isNotNull() & text.rlike(DATE_TIME_PATTERN)
-    day, month = (_field(text, 2), _field(text, 3)) if day_first else (_field(text, 3), _field(text, 2))
-    ts = F.try_make_timestamp_ntz(_field(text, 1), month, day, _field(text, 4), _field(text, 5), _field(text, 6))
+    first, second = _field(text, 6, 2), _field(text, 9, 2)
+    day, month = (first, second) if day_first else (second, first)
+    ts = F.try_make_timestamp_ntz(_field(text, 1, 4), month, day, _field(text, 12, 2), _field(text, 15, 2),
+                                  _field(text, 18, 2))
     return F.when(ok, ts)

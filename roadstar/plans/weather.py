@@ -36,34 +36,39 @@ REJECT_REASONS = ("short", "no_condition", "bad_time")
 OUTCOMES = REJECT_REASONS + ("missing_reading", "complete")
 
 
+def _once(c):
+    """Evaluate `c` once per row in a one-row generator.
+
+    Filters on its output cannot be pushed below a generator, so the
+    expression is never copied into a pushed-down predicate and re-evaluated.
+    """
+    return F.explode(F.array(c))
+
+
 def classify_lines(lines: DataFrame, day_first: bool = True) -> DataFrame:
     """Every line with its parsed fields, raw reading tokens and `reason` (null when parsed)."""
-    toks = tokens(F.col("value"))
-    with_toks = lines.select("value", toks.alias("_toks"))
-    n = F.size("_toks")
-    date_tok = token(F.col("_toks"), DATE_TOKEN)
-    time_tok = drop_last(token(F.col("_toks"), TIME_TOKEN), 2)
-    temp_tok = drop_last(token(F.col("_toks"), TEMPERATURE_TOKEN), 1)
-    hum_tok = drop_last(token(F.col("_toks"), HUMIDITY_TOKEN), 1)
-    condition = text_after(F.col("value"), CONDITION_MARKER)
-    ts = parse_wall_clock(date_tok, time_tok, day_first=day_first)
-    parsed = with_toks.select(
-        "value",
-        ts.alias("time"),
-        token(F.col("_toks"), AIRPORT_TOKEN).alias("airport"),
-        temp_tok.alias("temperature_text"),
-        hum_tok.alias("humidity_text"),
-        temp_tok.try_cast(T.DoubleType()).alias("temperature"),
-        hum_tok.try_cast(T.DoubleType()).alias("humidity"),
-        condition.alias("weather_condition"),
-        n.alias("_n"),
+    with_toks = lines.select("value", _once(tokens(F.col("value"))).alias("_toks"))
+    toks = F.col("_toks")
+    fields = F.struct(
+        parse_wall_clock(token(toks, DATE_TOKEN), drop_last(token(toks, TIME_TOKEN), 2), day_first).alias("time"),
+        token(toks, AIRPORT_TOKEN).alias("airport"),
+        drop_last(token(toks, TEMPERATURE_TOKEN), 1).alias("temperature_text"),
+        drop_last(token(toks, HUMIDITY_TOKEN), 1).alias("humidity_text"),
+        text_after(F.col("value"), CONDITION_MARKER).alias("weather_condition"),
+        F.size(toks).alias("_n"),
     )
+    parsed = with_toks.select("value", F.inline(F.array(fields)))
     reason = (
         F.when(F.col("_n") < MIN_TOKENS, F.lit("short"))
         .when(F.col("weather_condition").isNull() | (F.col("weather_condition") == ""), F.lit("no_condition"))
         .when(F.col("time").isNull(), F.lit("bad_time"))
     )
-    return parsed.withColumn("reason", reason).drop("_n")
+    return parsed.select(
+        "value", "time", "airport", "temperature_text", "humidity_text",
+        F.col("temperature_text").try_cast(T.DoubleType()).alias("temperature"),
+        F.col("humidity_text").try_cast(T.DoubleType()).alias("humidity"),
+        "weather_condition", reason.alias("reason"),
+    )
 
 
 def parse_lines(lines: DataFrame, day_first: bool = True) -> DataFrame:
