@@ -45,9 +45,16 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
 
 
 def keep_first_full_row(df: DataFrame, keys: Sequence[str], lead: Sequence[Column] = ()) -> DataFrame:
-    """keep_first ordered by `lead` terms, then by every other column in table order, nulls last."""
+    """keep_first ordered by `lead` terms, then by every other column in table order, nulls last.
+
+    The ordering struct already holds every column's value, so the kept row
+    is read back from it rather than carried a second time.
+    """
     rest = [c for c in df.columns if c not in keys]
-    order: list[Column] = list(lead)
-    for c in rest:
-        order.extend(nulls_last(F.col(c)))
-    return keep_first(df, keys, order)
+    terms = [t.alias(f"_l{i}") for i, t in enumerate(lead)]
+    for i, c in enumerate(rest):
+        terms.append(F.col(c).isNull().alias(f"_n{i}"))
+        terms.append(F.col(c).alias(f"_v{i}"))
+    best = df.groupBy(*keys).agg(F.min(F.struct(*terms)).alias("_best"))
+    values = [F.col(f"_best._v{i}").alias(c) for i, c in enumerate(rest)]
+    return best.select(*keys, *values).select(*df.columns)
