@@ -1,8 +1,9 @@
 """Wall-clock time arithmetic on TIMESTAMP_NTZ columns.
 
-Times carry no zone. Epoch seconds are computed by reading the wall clock as
-UTC with `timestamp_diff` against the NTZ epoch, so no result depends on the
-session time zone. Everything stays a built-in expression (codegen, no UDF).
+Times carry no zone. Epoch seconds are computed from the date and clock
+fields, reading the wall clock as UTC, and converted back with `timestamp_add`
+on the NTZ epoch, so no result depends on the session time zone. Everything
+stays a built-in expression (codegen, no UDF).
 """
 
 from pyspark.sql import Column
@@ -17,9 +18,14 @@ def _epoch() -> Column:
 
 
 def epoch_seconds(ts: Column) -> Column:
-    """Whole epoch seconds of a wall-clock time, floored (fractions dropped)."""
-    micros = F.timestamp_diff("MICROSECOND", _epoch(), ts)
-    return F.floor((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000))
+    """Whole epoch seconds of a wall-clock time, reading it as UTC (fractions dropped).
+
+    Built from the date and clock fields, which never pass through a time
+    zone; `timestamp_diff` would convert through the session zone and shift
+    wall times that fall into a daylight-saving gap there.
+    """
+    days = F.unix_date(F.to_date(ts)).cast("long")
+    return days * F.lit(DAY_SECONDS) + F.hour(ts) * F.lit(3600) + F.minute(ts) * F.lit(60) + F.second(ts)
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
