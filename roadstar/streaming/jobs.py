@@ -75,6 +75,16 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _fresh_table(spark: SparkSession, name: str) -> DataFrame:
+    """A stored table read with a fresh file listing.
+
+    Micro-batches write through the stream's own session, so the caller's
+    cached listing of a table the stream appends to can be stale.
+    """
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def _write_batch_folder(df: DataFrame, output: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
@@ -127,7 +137,7 @@ def streaming_slot_counts(spark: SparkSession, source_dir: str, database: str |
         overwrite_table(out, database, "stream_slot_counts", ddl)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
-    return spark.table(table).select("airport_code", "window_start", "window_end", "accidents")
+    return _fresh_table(spark, table).select("airport_code", "window_start", "window_end", "accidents")
 
 
 def streaming_hotspot_alerts(spark: SparkSession, source_dir: str, database: str | None = None,
@@ -154,19 +164,20 @@ def streaming_hotspot_alerts(spark: SparkSession, source_dir: str, database: str
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        stored_alerts = spark.table(alerts_name).select(*cell)
+        stored_alerts = _fresh_table(spark, alerts_name).select(*cell)
         fresh = batch.where(F.col("accidents") > F.lit(threshold)).select(*cell) \
             .join(stored_alerts, cell, "left_anti").withColumn("alert_batch", F.lit(batch_id).cast("long"))
         fresh.write.insertInto(alerts_name)
-        kept = spark.table(counts_name).join(batch.select(*cell), cell, "left_anti")
+        kept = _fresh_table(spark, counts_name).join(batch.select(*cell), cell, "left_anti")
         overwrite_table(kept.unionByName(batch.select(*cell, "accidents")), database, "stage_cell_counts",
                         count_ddl)
-        overwrite_table(spark.table(f"`{database}`.`stage_cell_counts`"), database, "stream_cell_counts",
+        overwrite_table(_fresh_table(spark, f"`{database}`.`stage_cell_counts`"), database, "stream_cell_counts",
                         count_ddl)
         batch.unpersist()
 
     _run(counts.writeStream.outputMode("update").foreachBatch(on_batch), checkpoint)
-    return spark.table(alerts_name).join(spark.table(counts_name), cell).select(*cell, "accidents")
+    return _fresh_table(spark, alerts_name).join(_fresh_table(spark, counts_name), cell) \
+        .select(*cell, "accidents")
 
 
 def streaming_nearest_weather(spark: SparkSession, source_dir: str,
@@ -181,7 +192,7 @@ def streaming_nearest_weather(spark: SparkSession, source_dir: str,
     checkpoint, output = stream_folders(spark, "nearest_weather", source_dir)
     overwrite_table(weather_dimension(read_weather_log(spark, source_dir)), database, "w_weather",
                     WAREHOUSE_DDL["w_weather"])
-    weather = spark.table(f"`{database}`.`w_weather`")
+    weather = _fresh_table(spark, f"`{database}`.`w_weather`")
     stream = _cut_times(read_table_stream(spark, source_dir, ACCIDENT_TABLE, ACCIDENT_REPORT_SCHEMA))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -215,8 +226,8 @@ def weather_log_stream_load(spark: SparkSession, source_dir: str,
         complete = classified.where(
             F.col("reason").isNull() & (F.col("temperature_text") != "~") & (F.col("humidity_text") != "~"))
         obs = complete.select(*OBSERVATION_COLUMNS).distinct().withColumn("id", observation_key())
-        fresh = obs.join(spark.table(table).select("id"), "id", "left_anti")
+        fresh = obs.join(_fresh_table(spark, table).select("id"), "id", "left_anti")
         fresh.select(*OBSERVATION_COLUMNS, "id").write.insertInto(table)
 
     _run(stream.writeStream.foreachBatch(on_batch), checkpoint)
-    return spark.table(table)
+    return _fresh_table(spark, table)
