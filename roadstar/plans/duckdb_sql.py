@@ -15,12 +15,14 @@ _REGION_RANK = ("CASE region WHEN 'Central' THEN 0 WHEN 'Eastern' THEN 1 "
                 "WHEN 'Mountain' THEN 2 WHEN 'Pacific' THEN 3 ELSE 4 END")
 
 # Building blocks, as common table expressions.
-_ACCIDENTS = f"""
+_ACCIDENT_READ = """
 acc_read AS (
   SELECT * REPLACE (date_trunc('second', start_time) AS start_time,
                     date_trunc('second', end_time) AS end_time)
-  FROM accident_reports
-),
+  FROM accident_reports {where}
+),"""
+
+_ACCIDENTS = _ACCIDENT_READ.format(where="") + f"""
 acc AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_REGION_RANK}, {_ACC_ORDER}) AS _rn
@@ -251,3 +253,65 @@ QUARTERLY_TREND_BY_STATE_SQL = _ALL + (
     "SELECT a.state, a.year, a.quarter, a.accidents, coalesce(b.accidents, 0) AS prev_accidents, "
     "a.accidents - coalesce(b.accidents, 0) AS change FROM q a LEFT JOIN q b "
     "ON a.state IS NOT DISTINCT FROM b.state AND a.year * 4 + a.quarter - 1 = b.year * 4 + b.quarter")
+
+_ROW = "ROW(" + ", ".join(c for c in ACCIDENT_COLUMNS if c != "id") + ")"
+_SLOT_OF_START = "make_timestamp((epoch(start_time)::BIGINT - epoch(start_time)::BIGINT % 10800) * 1000000)"
+
+ACCIDENT_FILES_READ_SQL = _with(_ACCIDENTS) + "SELECT * FROM acc_read"
+ZIP_FILES_READ_SQL = "SELECT * FROM zip_places"
+WEATHER_LOG_READ_SQL = "SELECT * FROM weather_log"
+DUPLICATE_CONFLICTS_SQL = _with(_ACCIDENTS) + (
+    f"SELECT id, count(*) AS copies, count(DISTINCT {_ROW}) AS variants, "
+    "list_sort(list_distinct(list(region))) AS regions FROM acc_read GROUP BY id "
+    f"HAVING count(DISTINCT {_ROW}) >= 2")
+LOST_ACCIDENTS_SQL = _ALL + (
+    "SELECT p.id, CASE WHEN p.start_time IS NULL THEN 'no_part' WHEN p.street IS NULL THEN 'no_street' "
+    "WHEN NOT EXISTS (SELECT 1 FROM place pl WHERE pl.street = p.street AND pl.zipcode = p.zipcode) "
+    "THEN 'unknown_zip' WHEN p.sunrise_sunset IS NULL OR p.civil_twilight IS NULL THEN 'no_daylight' "
+    "ELSE 'no_weather' END AS reason FROM proj p WHERE p.id NOT IN (SELECT id FROM star_parts_start)")
+AIRPORT_WEATHER_COVERAGE_SQL = _ALL + (
+    ", obs AS (SELECT airport, count(*) AS observations FROM wdim GROUP BY airport), "
+    "sil AS (SELECT airport, max(gap)::BIGINT AS max_silence_seconds FROM (SELECT airport, "
+    "epoch(t)::BIGINT - lag(epoch(t)::BIGINT) OVER (PARTITION BY airport ORDER BY t) AS gap "
+    "FROM (SELECT DISTINCT airport, time AS t FROM wdim)) GROUP BY airport), "
+    "used AS (SELECT airport, count(DISTINCT (id, time)) AS matched_parts, max(gap_seconds) AS max_match_seconds "
+    "FROM match_parts_start GROUP BY airport) "
+    "SELECT o.airport, o.observations, s.max_silence_seconds, coalesce(u.matched_parts, 0) AS matched_parts, "
+    "u.max_match_seconds FROM obs o LEFT JOIN sil s USING (airport) LEFT JOIN used u USING (airport)")
+WEIGHT_CONSERVATION_CHECK_SQL = _ALL + (
+    "SELECT 'slots' AS grain, count(*) AS accidents, count(*) FILTER (WHERE abs(w - 1) > 1e-9) AS unbalanced, "
+    "sum(w) AS part_weight, (SELECT sum(sum_weight) FROM facts_parts_slots) AS fact_weight "
+    "FROM (SELECT id, sum(weight) AS w FROM parts_slots GROUP BY id)")
+
+
+def _table_counts(grain: str) -> str:
+    parts, facts = f"parts_{grain}", f"facts_parts_{grain}"
+    return _ALL + (
+        "SELECT 'w_place' AS table_name, count(*) AS row_count FROM place "
+        f"UNION ALL SELECT 'w_time', count(DISTINCT time) FROM {parts} "
+        f"UNION ALL SELECT 'w_sun', count(*) FROM (SELECT DISTINCT sunrise_sunset, civil_twilight FROM {parts}) "
+        "UNION ALL SELECT 'w_weather', count(*) FROM wdim "
+        f"UNION ALL SELECT 'f_facts', count(*) FROM {facts}")
+
+
+WAREHOUSE_REFRESH_START_SQL = _table_counts("start")
+WAREHOUSE_REFRESH_SLOTS_SQL = _table_counts("slots")
+SURROGATE_KEY_CHECK_SQL = (
+    "SELECT table_name, row_count AS rows, row_count AS distinct_ids, 0::BIGINT AS bad_ids FROM ("
+    + WAREHOUSE_REFRESH_START_SQL + ")")
+FACT_INTEGRITY_CHECK_SQL = _ALL + (
+    "SELECT k AS key_column, (SELECT count(*) FROM facts_parts_start) AS fact_rows, 0::BIGINT AS unresolved "
+    "FROM (VALUES ('time_id'), ('place_id'), ('sun_id'), ('weather_id')) v(k)")
+STREAMING_SLOT_COUNTS_SQL = _with(_ACCIDENTS) + (
+    f"SELECT airport_code, ws AS window_start, ws + INTERVAL 3 HOUR AS window_end, count(DISTINCT id) AS accidents "
+    f"FROM (SELECT airport_code, id, {_SLOT_OF_START} AS ws FROM acc_read WHERE start_time IS NOT NULL) "
+    "GROUP BY airport_code, ws")
+STREAMING_HOTSPOT_ALERTS_SQL = _with(_ACCIDENTS) + (
+    f"SELECT zipcode, street, ws AS slot_start, count(DISTINCT id) AS accidents FROM (SELECT zipcode, street, id, "
+    f"{_SLOT_OF_START} AS ws FROM acc_read WHERE zipcode IS NOT NULL AND street IS NOT NULL "
+    "AND start_time IS NOT NULL) GROUP BY zipcode, street, ws HAVING count(DISTINCT id) > 3")
+INCREMENTAL_FACT_MERGE_SQL = FACTS_START_SQL
+TIME_DIMENSION_LOAD_SQL = TIME_DIMENSION_START_SQL
+HOTSPOT_SESSION_SQL = _with(
+    _ACCIDENT_READ.format(where="WHERE region = 'Mountain'") + _ACCIDENTS[_ACCIDENTS.index("acc AS ("):],
+    _ZIPS, _WEATHER, _match("parts_slots")) + "SELECT * FROM facts_parts_slots WHERE accidents > 3"

@@ -9,7 +9,8 @@ rows and repeated keys.
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_query
-from roadstar.plans import accidents, duckdb_sql as sql, reports, star_jobs, weather
+from roadstar.plans import accidents, duckdb_sql as sql, reports, star_jobs, warehouse, weather
+from roadstar.streaming import jobs as streaming
 
 CASES = {
     "accident_dedup": (accidents.accident_dedup, sql.ACCIDENT_DEDUP_SQL),
@@ -53,6 +54,19 @@ CASES = {
     "hotspot_recurrence": (reports.hotspot_recurrence_job, sql.HOTSPOT_RECURRENCE_SQL),
     "tie_inflation_report": (reports.tie_inflation_report, sql.TIE_INFLATION_REPORT_SQL),
     "quarterly_trend_by_state": (reports.quarterly_trend_by_state, sql.QUARTERLY_TREND_BY_STATE_SQL),
+    "accident_files_read": (accidents.accident_files_read, sql.ACCIDENT_FILES_READ_SQL),
+    "zip_files_read": (accidents.zip_files_read, sql.ZIP_FILES_READ_SQL),
+    "weather_log_read": (weather.weather_log_read, sql.WEATHER_LOG_READ_SQL),
+    "duplicate_conflicts": (accidents.duplicate_conflicts_job, sql.DUPLICATE_CONFLICTS_SQL),
+    "lost_accidents": (reports.lost_accidents_job, sql.LOST_ACCIDENTS_SQL),
+    "airport_weather_coverage": (reports.airport_weather_coverage, sql.AIRPORT_WEATHER_COVERAGE_SQL),
+    "weight_conservation_check": (reports.weight_conservation_check, sql.WEIGHT_CONSERVATION_CHECK_SQL),
+    "streaming_slot_counts": (streaming.streaming_slot_counts, sql.STREAMING_SLOT_COUNTS_SQL),
+    "streaming_hotspot_alerts": (streaming.streaming_hotspot_alerts, sql.STREAMING_HOTSPOT_ALERTS_SQL),
+    "hotspot_session": (warehouse.hotspot_session, sql.HOTSPOT_SESSION_SQL),
+    "warehouse_refresh_start": (warehouse.warehouse_refresh_start, sql.WAREHOUSE_REFRESH_START_SQL),
+    "surrogate_key_check": (warehouse.surrogate_key_check, sql.SURROGATE_KEY_CHECK_SQL),
+    "fact_integrity_check": (warehouse.fact_integrity_check, sql.FACT_INTEGRITY_CHECK_SQL),
 }
 
 # Dimension queries whose ids are hashes: compare the natural columns.
