@@ -57,7 +57,12 @@ def severity_pipeline() -> Pipeline:
 
 
 def train(rows: DataFrame) -> PipelineModel:
-    return severity_pipeline().fit(rows.where(~F.col("held_out")))
+    """Fit the pipeline on the training rows, cached only while fitting (several passes read them)."""
+    training = rows.where(~F.col("held_out")).persist()
+    try:
+        return severity_pipeline().fit(training)
+    finally:
+        training.unpersist()
 
 
 def held_out_predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -68,5 +73,5 @@ def held_out_predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def severity_classifier(spark: SparkSession, source_dir: str, regions: Iterable[str] = REGIONS) -> DataFrame:
     """Fit the severity model on the training rows; return its predictions for the held-out rows."""
-    rows = feature_rows(star_inputs(spark, source_dir, regions).star("start")).persist()
+    rows = feature_rows(star_inputs(spark, source_dir, regions).star("start"))
     return held_out_predictions(train(rows), rows)
