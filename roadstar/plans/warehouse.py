@@ -51,6 +51,20 @@ def _schema(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
+def reset_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) -> list[str]:
+    """Drop the five warehouse tables and their staged copies if present; returns the databases listed.
+
+    A refresh does not need this (it overwrites every table), but a user who
+    wants an empty warehouse, as the original DDL script left it, can call it.
+    """
+    databases = [d.name for d in spark.catalog.listDatabases()]
+    if database in databases:
+        for table in WAREHOUSE_TABLES:
+            for name in (table, STAGE_PREFIX + table):
+                spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    return databases
+
+
 def ensure_table(spark: SparkSession, database: str, table: str, ddl: str) -> str:
     """Create `database.table` as an ORC table with the declared columns.
 

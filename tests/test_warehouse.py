@@ -73,3 +73,11 @@ def test_place_upsert_keeps_ids(spark, sf001):
     assert rows_of(first.toPandas()) == rows_of(all_places[first.columns])
     assert first.select("id").distinct().count() == first.count()
     assert first.where(F.col("id") <= 0).count() == 0
+
+
+def test_reset_then_refresh(spark, sf001):
+    wh.refresh_warehouse(spark, sf001, "wh_reset", "start")
+    assert "wh_reset" in wh.reset_warehouse(spark, "wh_reset")
+    assert not spark.catalog.tableExists("wh_reset.f_facts")
+    counts = {r.table_name: r.row_count for r in wh.refresh_warehouse(spark, sf001, "wh_reset", "start").collect()}
+    assert counts["f_facts"] == star_jobs.facts_start(spark, sf001).count()
