@@ -65,7 +65,8 @@ def reset_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) -> li
     return databases
 
 
-def ensure_table(spark: SparkSession, database: str, table: str, ddl: str) -> str:
+def ensure_table(spark: SparkSession, database: str, table: str, ddl: str,
+                 partition_by: str | None = None) -> str:
     """Create `database.table` as an ORC table with the declared columns.
 
     An existing table with other columns is dropped and recreated; one with
@@ -77,7 +78,8 @@ def ensure_table(spark: SparkSession, database: str, table: str, ddl: str) -> st
         if spark.table(name).schema == _schema(ddl):
             return name
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING ORC")
+    partitioning = f" PARTITIONED BY ({partition_by})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING ORC{partitioning}")
     return name
 
 
@@ -89,6 +91,14 @@ def overwrite_table(df: DataFrame, database: str, table: str, ddl: str) -> str:
     return name
 
 
+def overwrite_partition(df: DataFrame, database: str, table: str, ddl: str, partition_by: str) -> str:
+    """Replace only the partitions of `table` that `df` holds rows for (dynamic partition overwrite)."""
+    name = ensure_table(df.sparkSession, database, table, ddl, partition_by)
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in _schema(ddl).fields]
+    df.select(*cols).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    return name
+
+
 def append_table(df: DataFrame, database: str, table: str, ddl: str) -> str:
     """Append `df` to a declared table, matching columns by name and casting."""
     name = ensure_table(df.sparkSession, database, table, ddl)

@@ -6,9 +6,9 @@ checkpoint folder), and writes with an idempotent sink, so a stop and restart
 at any point neither loses rows nor writes any twice:
 
 * file sinks keep a commit log and only committed files are read back;
-* foreachBatch sinks overwrite a folder named after the batch id, or replace
-  a whole table from the complete aggregate, so a replayed batch rewrites
-  the same output.
+* foreachBatch sinks replace only the table partition of their batch id, or
+  replace a whole table from the complete aggregate, or append after an
+  anti-join on ids, so a replayed batch rewrites the same output.
 
 Late rows are never dropped: the deduplicating and counting operators run
 without a watermark, which is what "every row counts however late" requires.
@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from roadstar.functions.timecols import SLOT_SECONDS, cut_to_second, epoch_seconds, floor_seconds, from_epoch_seconds
 from roadstar.plans.accidents import make_parts, project_accidents
 from roadstar.plans.star import MATCH_COLUMNS, nearest_match
-from roadstar.plans.warehouse import WAREHOUSE_DDL, ensure_table, overwrite_table
+from roadstar.plans.warehouse import WAREHOUSE_DDL, ensure_table, overwrite_partition, overwrite_table
 from roadstar.plans.weather import classify_lines, observation_key, weather_dimension
 from roadstar.schemas import ACCIDENT_REPORT_SCHEMA, OBSERVATION_COLUMNS, WEATHER_LOG_SCHEMA
 from roadstar.session import durable_dir
@@ -85,16 +85,13 @@ def _fresh_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _write_batch_folder(df: DataFrame, output: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+def _write_batch(df: DataFrame, database: str, table: str, ddl: str, batch_id: int) -> None:
+    """Write a micro-batch's rows as the `batch_id` partition of a table, replacing only that partition.
 
-
-def _read_batches(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(output) if _exists(output) else spark.createDataFrame([], schema)
-
-
-def _exists(path: str) -> bool:
-    return not path.startswith("/") or os.path.exists(path)
+    A replayed batch rewrites its own partition, so output is never doubled.
+    """
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    overwrite_partition(rows, database, table, ddl + ", batch_id BIGINT", "batch_id")
 
 
 def accident_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,7 +186,10 @@ def streaming_nearest_weather(spark: SparkSession, source_dir: str,
     and written to a folder named after the batch id.
     """
     database = database or stream_database(source_dir)
-    checkpoint, output = stream_folders(spark, "nearest_weather", source_dir)
+    checkpoint, _ = stream_folders(spark, "nearest_weather", source_dir)
+    match_ddl = ("id STRING, time TIMESTAMP_NTZ, airport STRING, weather_time TIMESTAMP_NTZ, temperature DOUBLE, "
+                 "humidity DOUBLE, weather_condition STRING, gap_seconds BIGINT")
+    matches = ensure_table(spark, database, "stream_nearest_weather", match_ddl + ", batch_id BIGINT", "batch_id")
     overwrite_table(weather_dimension(read_weather_log(spark, source_dir)), database, "w_weather",
                     WAREHOUSE_DDL["w_weather"])
     weather = _fresh_table(spark, f"`{database}`.`w_weather`")
@@ -197,13 +197,11 @@ def streaming_nearest_weather(spark: SparkSession, source_dir: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parts = make_parts(project_accidents(batch), "start")
-        _write_batch_folder(nearest_match(parts, weather).select(*MATCH_COLUMNS), output, batch_id)
+        found = nearest_match(parts, weather).select(*MATCH_COLUMNS)
+        _write_batch(found, database, "stream_nearest_weather", match_ddl, batch_id)
 
     _run(stream.dropDuplicates(["id"]).writeStream.foreachBatch(on_batch), checkpoint)
-    schema = T.StructType.fromDDL(
-        "id STRING, time TIMESTAMP_NTZ, airport STRING, weather_time TIMESTAMP_NTZ, temperature DOUBLE, "
-        "humidity DOUBLE, weather_condition STRING, gap_seconds BIGINT")
-    return _read_batches(spark, output, schema).select(*MATCH_COLUMNS)
+    return _fresh_table(spark, matches).select(*MATCH_COLUMNS)
 
 
 def weather_log_stream_load(spark: SparkSession, source_dir: str,
@@ -215,14 +213,14 @@ def weather_log_stream_load(spark: SparkSession, source_dir: str,
     and an id never changes once written.
     """
     database = database or stream_database(source_dir)
-    checkpoint, output = stream_folders(spark, "weather_log", source_dir)
+    checkpoint, _ = stream_folders(spark, "weather_log", source_dir)
     table = ensure_table(spark, database, "w_weather", WAREHOUSE_DDL["w_weather"])
     stream = read_table_stream(spark, source_dir, WEATHER_TABLE, WEATHER_LOG_SCHEMA)
 
     def on_batch(lines: DataFrame, batch_id: int) -> None:
         classified = classify_lines(lines)
-        _write_batch_folder(classified.where(F.col("reason").isNotNull()).select("value", "reason"),
-                            output + "/rejects", batch_id)
+        _write_batch(classified.where(F.col("reason").isNotNull()).select("value", "reason"),
+                     database, "weather_rejects_stream", "value STRING, reason STRING", batch_id)
         complete = classified.where(
             F.col("reason").isNull() & (F.col("temperature_text") != "~") & (F.col("humidity_text") != "~"))
         obs = complete.select(*OBSERVATION_COLUMNS).distinct().withColumn("id", observation_key())
