@@ -315,3 +315,15 @@ TIME_DIMENSION_LOAD_SQL = TIME_DIMENSION_START_SQL
 HOTSPOT_SESSION_SQL = _with(
     _ACCIDENT_READ.format(where="WHERE region = 'Mountain'") + _ACCIDENTS[_ACCIDENTS.index("acc AS ("):],
     _ZIPS, _WEATHER, _match("parts_slots")) + "SELECT * FROM facts_parts_slots WHERE accidents > 3"
+HOT_CELL_REGIONS_SQL = "WITH RECURSIVE " + _ACCIDENTS.strip("\n") + (
+    ", cells AS (SELECT floor(start_lat * 100)::INTEGER AS cell_lat, floor(start_lng * 100)::INTEGER AS cell_lng, "
+    "count(*) AS accidents FROM acc WHERE start_lat IS NOT NULL AND start_lng IS NOT NULL "
+    "GROUP BY 1, 2 HAVING count(*) >= 5), "
+    "edges AS (SELECT a.cell_lat AS x, a.cell_lng AS y, b.cell_lat AS nx, b.cell_lng AS ny FROM cells a "
+    "JOIN cells b ON abs(a.cell_lat - b.cell_lat) <= 1 AND abs(a.cell_lng - b.cell_lng) <= 1), "
+    "reach(x, y, rx, ry) AS (SELECT x, y, x, y FROM edges UNION "
+    "SELECT r.x, r.y, e.nx, e.ny FROM reach r JOIN edges e ON r.rx = e.x AND r.ry = e.y), "
+    "region AS (SELECT x, y, min({'a': rx, 'b': ry}) AS m FROM reach GROUP BY x, y), "
+    "sized AS (SELECT m, count(*) AS region_cells FROM region GROUP BY m) "
+    "SELECT c.cell_lat, c.cell_lng, c.accidents, r.m.a AS region_lat, r.m.b AS region_lng, s.region_cells "
+    "FROM cells c JOIN region r ON c.cell_lat = r.x AND c.cell_lng = r.y JOIN sized s ON r.m = s.m")

@@ -9,7 +9,7 @@ rows and repeated keys.
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_query
-from roadstar.plans import accidents, duckdb_sql as sql, reports, star_jobs, warehouse, weather
+from roadstar.plans import accidents, duckdb_sql as sql, reports, spatial, star_jobs, warehouse, weather
 from roadstar.streaming import jobs as streaming
 
 CASES = {
@@ -67,6 +67,7 @@ CASES = {
     "warehouse_refresh_start": (warehouse.warehouse_refresh_start, sql.WAREHOUSE_REFRESH_START_SQL),
     "surrogate_key_check": (warehouse.surrogate_key_check, sql.SURROGATE_KEY_CHECK_SQL),
     "fact_integrity_check": (warehouse.fact_integrity_check, sql.FACT_INTEGRITY_CHECK_SQL),
+    "hot_cell_regions": (spatial.hot_cell_regions, sql.HOT_CELL_REGIONS_SQL),
 }
 
 # Dimension queries whose ids are hashes: compare the natural columns.
