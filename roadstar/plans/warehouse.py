@@ -55,7 +55,7 @@ def reset_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) -> li
     """Drop the five warehouse tables and their staged copies if present; returns the databases listed.
 
     A refresh does not need this (it overwrites every table), but a user who
-    wants an empty warehouse, as the original DDL script left it, can call it.
+    wants an empty warehouse before loading, can call it.
     """
     databases = [d.name for d in spark.catalog.listDatabases()]
     if database in databases:
