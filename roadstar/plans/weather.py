@@ -152,29 +152,29 @@ def weather_log_read(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_weather_log(spark, source_dir)
 
 
-def weather_line_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+def weather_line_parse(spark: SparkSession, source_dir: str, day_first: bool = True) -> DataFrame:
     """Typed observations of every well-formed log line."""
-    return parse_lines(read_weather_log(spark, source_dir))
+    return parse_lines(read_weather_log(spark, source_dir), day_first=day_first)
 
 
-def weather_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+def weather_line_rejects(spark: SparkSession, source_dir: str, day_first: bool = True) -> DataFrame:
     """Log lines that cannot be parsed, with the first reason."""
-    return rejected_lines(read_weather_log(spark, source_dir))
+    return rejected_lines(read_weather_log(spark, source_dir), day_first=day_first)
 
 
-def weather_complete_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+def weather_complete_filter(spark: SparkSession, source_dir: str, day_first: bool = True) -> DataFrame:
     """Parsed observations without a '~' reading."""
-    return complete_observations(read_weather_log(spark, source_dir))
+    return complete_observations(read_weather_log(spark, source_dir), day_first=day_first)
 
 
-def weather_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def weather_dimension_job(spark: SparkSession, source_dir: str, day_first: bool = True) -> DataFrame:
     """The weather dimension: distinct complete observations with ids."""
-    return weather_dimension(read_weather_log(spark, source_dir))
+    return weather_dimension(read_weather_log(spark, source_dir), day_first=day_first)
 
 
-def weather_log_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+def weather_log_quality(spark: SparkSession, source_dir: str, day_first: bool = True) -> DataFrame:
     """What happens to the log's lines: kept, dropped for a missing reading, or rejected and why."""
-    return line_outcomes(read_weather_log(spark, source_dir))
+    return line_outcomes(read_weather_log(spark, source_dir), day_first=day_first)
 
 
 def conflicting_observations_job(spark: SparkSession, source_dir: str) -> DataFrame:

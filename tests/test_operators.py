@@ -1,6 +1,7 @@
 """Operators against brute-force versions on small rows the tests build (made up for the tests)."""
 
 import datetime as dt
+import os
 import random
 from collections import defaultdict
 
@@ -134,7 +135,6 @@ def test_csv_readers_round_trip(spark, scratch):
     row = ("A-1,Feed-M,201.0,2,2019-03-06 04:10:07.5,2019-03-06 07:00:00,39.7,-104.9,,,1.0,Crash on Main St,,"
            "Main St,R,01234,KDEN,False,False,True,False,False,False,False,False,False,False,False,True,False,"
            "Day,Day,Day,Day")
-    import os
     os.makedirs(folder, exist_ok=True)
     with open(f"{folder}/mainDataMountain.csv", "w") as fh:
         fh.write(header + "\n" + row + "\n")
@@ -146,3 +146,18 @@ def test_csv_readers_round_trip(spark, scratch):
     geo = read_zip_csv(spark, {"Mountain": f"{folder}/geoDataMountain.csv"}).first()
     assert (geo.zipcode, geo.city, geo.county, geo.state, geo.region) == \
         ("01234", "Denver", "Denver County", "CO", "Mountain")
+
+
+def test_nearest_join_with_one_hot_key(spark):
+    """One key holds most rows, packed into one day, with many left rows on the same second."""
+    rng = random.Random(11)
+    day = 19000 * 86400
+    left = [(i, "HOT", day + rng.choice([3600, 3600, 3600, rng.randrange(0, 86400)])) for i in range(1500)]
+    left += [(5000 + i, "COLD", day + rng.randrange(-86400, 2 * 86400)) for i in range(100)]
+    right = [(100000 + j, "HOT", day + rng.randrange(0, 86400, 60)) for j in range(400)]
+    right += [(200000, "HOT", day + 3600 - 120), (200001, "HOT", day + 3600 + 120)]  # a tie around the hot second
+    right += [(300000 + j, "COLD", day + rng.randrange(0, 86400, 900)) for j in range(5)]
+    ldf = spark.createDataFrame([(i, k, _ts(t)) for i, k, t in left], "lid long, key string, lt timestamp_ntz")
+    rdf = spark.createDataFrame([(i, k, _ts(t)) for i, k, t in right], "rid long, key string, rt timestamp_ntz")
+    got = nearest_join(ldf, rdf, "key", "lt", "rt").select("lid", "rid", "gap_seconds").collect()
+    assert sorted(tuple(r) for r in got) == _brute_nearest(left, right)
