@@ -55,7 +55,8 @@ def reset_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) -> li
     """Drop the five warehouse tables and their staged copies if present; returns the databases listed.
 
     A refresh does not need this (it overwrites every table), but a user who
-    wants an empty warehouse before loading, can call it.
+    wants an empty warehouse before loading can call it. Dropping forgets the
+    tables; their folders stay and are reused by the next load.
     """
     databases = [d.name for d in spark.catalog.listDatabases()]
     if database in databases:
@@ -65,12 +66,20 @@ def reset_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) -> li
     return databases
 
 
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """The folder of a warehouse table: `<table>` inside the database's folder."""
+    return spark.catalog.getDatabase(database).locationUri.rstrip("/") + "/" + table
+
+
 def ensure_table(spark: SparkSession, database: str, table: str, ddl: str,
                  partition_by: str | None = None) -> str:
     """Create `database.table` as an ORC table with the declared columns.
 
-    An existing table with other columns is dropped and recreated; one with
-    the declared columns is kept, and its content is replaced by the writer.
+    Tables live at a fixed folder inside the database's folder and are
+    declared with that location, so a later session, whose catalog may not
+    remember them, attaches to the same folder instead of failing on it. An
+    existing table with other columns is declared anew; one with the declared
+    columns is kept. Writers then replace or extend its content.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
@@ -79,10 +88,22 @@ def ensure_table(spark: SparkSession, database: str, table: str, ddl: str,
             return name
         spark.sql(f"DROP TABLE {name}")
     partitioning = f" PARTITIONED BY ({partition_by})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING ORC{partitioning}")
+    location = table_location(spark, database, table).replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING ORC{partitioning} LOCATION '{location}'")
+    if partition_by:
+        _recover_partitions(spark, name)
     return name
 
 
+def _recover_partitions(spark: SparkSession, name: str) -> None:
+    """Register partitions an earlier session left in the table's folder; a new folder has none."""
+    try:
+        spark.catalog.recoverPartitions(name)
+    except Exception as err:
+        if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
+            raise
+
+
 def overwrite_table(df: DataFrame, database: str, table: str, ddl: str) -> str:
     """Replace the content of a declared table with `df`, matching columns by name and casting."""
     name = ensure_table(df.sparkSession, database, table, ddl)
