@@ -81,3 +81,12 @@ def test_reset_then_refresh(spark, sf001):
     assert not spark.catalog.tableExists("wh_reset.f_facts")
     counts = {r.table_name: r.row_count for r in wh.refresh_warehouse(spark, sf001, "wh_reset", "start").collect()}
     assert counts["f_facts"] == star_jobs.facts_start(spark, sf001).count()
+
+
+def test_refresh_attaches_to_folders_the_catalog_forgot(spark, sf001):
+    first = {r.table_name: r.row_count for r in wh.refresh_warehouse(spark, sf001, "wh_forget", "start").collect()}
+    for table in first:
+        spark.sql(f"DROP TABLE wh_forget.{table}")
+        spark.sql(f"DROP TABLE IF EXISTS wh_forget.stage_{table}")
+    again = {r.table_name: r.row_count for r in wh.refresh_warehouse(spark, sf001, "wh_forget", "start").collect()}
+    assert again == first
