@@ -34,6 +34,7 @@ def with_geography(facts: DataFrame, place_dim: DataFrame) -> DataFrame:
 
 
 def by_weather_condition(facts: DataFrame) -> DataFrame:
+    """Accidents, severity and mean severity per weather condition (text exact, null a group)."""
     return facts.groupBy("weather_condition").agg(
         F.sum("accidents").alias("accidents"),
         F.sum("sum_severity").cast("long").alias("sum_severity"),
@@ -41,6 +42,7 @@ def by_weather_condition(facts: DataFrame) -> DataFrame:
 
 
 def by_hour_daylight(facts: DataFrame) -> DataFrame:
+    """Accidents and severity per hour of day and sunrise/sunset label."""
     return facts.groupBy(F.hour("time").alias("hour"), "sunrise_sunset").agg(
         F.sum("accidents").alias("accidents"),
         F.sum("sum_severity").cast("long").alias("sum_severity"),
@@ -48,6 +50,7 @@ def by_hour_daylight(facts: DataFrame) -> DataFrame:
 
 
 def monthly_by_state(geo_facts: DataFrame) -> DataFrame:
+    """Accidents and affected road length per state, year and month (null state a group)."""
     return geo_facts.groupBy("state", F.year("time").alias("year"), F.month("time").alias("month")).agg(
         F.sum("accidents").alias("accidents"), F.sum("sum_distance").alias("sum_distance"))
 
@@ -83,6 +86,7 @@ def top_places(geo_facts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def severity_by_temperature_band(facts: DataFrame) -> DataFrame:
+    """Accidents and mean severity per 10-degree band of the matched temperature."""
     band = (F.floor(F.col("temperature") / 10) * 10).cast("double")
     return facts.groupBy(band.alias("band_low")).agg(
         F.sum("accidents").alias("accidents"),
@@ -103,6 +107,7 @@ def quarterly_trend(geo_facts: DataFrame) -> DataFrame:
 
 
 def hotspot_recurrence(hot: DataFrame) -> DataFrame:
+    """Places that are hotspots in two or more distinct slots, with their largest count."""
     return hot.groupBy("zipcode", "street").agg(
         F.count_distinct("time").alias("hotspot_slots"), F.max("accidents").alias("max_accidents")
     ).where(F.col("hotspot_slots") >= 2)
@@ -116,11 +121,13 @@ def preview(hot: DataFrame, n: int = 20) -> DataFrame:
 
 
 def condition_temperature(star: DataFrame) -> DataFrame:
+    """Lookup rows per weather condition with their mean observation temperature."""
     return star.groupBy("weather_condition").agg(
         F.count(F.lit(1)).alias("accidents"), F.avg("temperature").alias("avg_temperature"))
 
 
 def tie_inflation(match: DataFrame, grain: str) -> DataFrame:
+    """Matched parts, match rows, tied parts and the largest tie of a nearest match."""
     per_part = match.groupBy("id", "time").agg(F.count(F.lit(1)).alias("k"))
     return per_part.agg(
         F.count(F.lit(1)).alias("matched_parts"),

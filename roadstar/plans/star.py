@@ -40,10 +40,12 @@ FACT_COLUMNS = FACT_KEYS + ["accidents", "sum_severity", "sum_distance", "sum_we
 
 
 def place_key(street: Column, zipcode: Column) -> Column:
+    """Surrogate id of a place, from its street and zip code."""
     return surrogate_key([(street, T.StringType()), (zipcode, T.StringType())])
 
 
 def sun_key(sunrise_sunset: Column, civil_twilight: Column) -> Column:
+    """Surrogate id of a daylight pair."""
     return surrogate_key([(sunrise_sunset, T.StringType()), (civil_twilight, T.StringType())])
 
 

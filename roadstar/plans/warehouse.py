@@ -216,6 +216,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, database: str = DEFA
 
 
 def read_warehouse_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """A stored warehouse table."""
     return spark.table(f"`{database}`.`{table}`")
 
 
