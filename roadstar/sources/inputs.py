@@ -1,6 +1,7 @@
 """Readers for the three raw inputs.
 
-Every reader declares its schema; nothing is inferred from the data. Region
+Every reader declares its schema, so nothing is guessed from the data (CSV
+inference is available as an option and is cast back to the declared types). Region
 selection is a filter on the `region` column, which Spark pushes down into the
 Parquet scan, or a choice of files for the per-region CSV layout.
 """
@@ -72,11 +73,15 @@ def read_weather_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(WEATHER_LOG_SCHEMA).parquet(table_path(source_dir, WEATHER_TABLE))
 
 
-def read_accident_csv(spark: SparkSession, paths_by_region: Mapping[str, str]) -> DataFrame:
+def read_accident_csv(spark: SparkSession, paths_by_region: Mapping[str, str],
+                      infer_schema: bool = False) -> DataFrame:
     """Accident reports from per-region CSV files with a header row.
 
-    The declared schema is applied by position, so header spellings do not
-    matter; each row is tagged with the region of its file.
+    By default the declared schema is applied by position, so header spellings
+    do not matter and nothing is guessed. With `infer_schema=True` Spark infers
+    types per file (an extra pass over the data) and the columns are then cast
+    to the declared types by position, so both ways give the same schema. Each
+    row is tagged with the region of its file.
     """
     csv_schema = T.StructType([
         T.StructField(header, dtype, True)
@@ -84,13 +89,17 @@ def read_accident_csv(spark: SparkSession, paths_by_region: Mapping[str, str]) -
     ])
     frames = []
     for region in _check_regions(paths_by_region):
-        raw = (spark.read.schema(csv_schema)
-               .option("header", True)
-               .option("enforceSchema", True)
-               .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-               .csv(paths_by_region[region]))
-        renamed = raw.toDF(*ACCIDENT_COLUMNS).withColumn("region", F.lit(region))
-        frames.append(renamed)
+        reader = spark.read.option("header", True) \
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        if infer_schema:
+            raw = reader.option("inferSchema", True).option("preferDate", False) \
+                .csv(paths_by_region[region])
+            raw = raw.select(*[F.col(f"`{c}`").cast(dtype).alias(name)
+                               for c, (name, dtype) in zip(raw.columns, ACCIDENT_FIELDS)])
+        else:
+            raw = reader.schema(csv_schema).option("enforceSchema", True).csv(paths_by_region[region]) \
+                .toDF(*ACCIDENT_COLUMNS)
+        frames.append(raw.withColumn("region", F.lit(region)))
     return _union_or_empty(spark, frames, ACCIDENT_REPORT_SCHEMA).withColumns({
         "start_time": cut_to_second(F.col("start_time")),
         "end_time": cut_to_second(F.col("end_time")),

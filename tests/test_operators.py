@@ -143,6 +143,9 @@ def test_csv_readers_round_trip(spark, scratch):
     acc = read_accident_csv(spark, {"Mountain": f"{folder}/mainDataMountain.csv"}).first()
     assert (acc.id, acc.zipcode, acc.severity, acc.start_time, acc.crossing, acc.region) == \
         ("A-1", "01234", 2, dt.datetime(2019, 3, 6, 4, 10, 7), True, "Mountain")
+    inferred = read_accident_csv(spark, {"Mountain": f"{folder}/mainDataMountain.csv"}, infer_schema=True)
+    assert inferred.schema == read_accident_csv(spark, {"Mountain": f"{folder}/mainDataMountain.csv"}).schema
+    assert inferred.first().severity == 2
     geo = read_zip_csv(spark, {"Mountain": f"{folder}/geoDataMountain.csv"}).first()
     assert (geo.zipcode, geo.city, geo.county, geo.state, geo.region) == \
         ("01234", "Denver", "Denver County", "CO", "Mountain")
