@@ -14,7 +14,8 @@ hashes of natural keys, so a rerun writes the same rows with the same ids.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -160,8 +161,11 @@ def promote(spark: SparkSession, database: str, tables: Iterable[str],
     for table in tables:
         if "id BIGINT" in ddl[table]:
             check_ids(spark.table(f"`{database}`.`{STAGE_PREFIX}{table}`"), table)
-    for table in tables:
-        overwrite_table(spark.table(f"`{database}`.`{STAGE_PREFIX}{table}`"), database, table, ddl[table])
+    _in_parallel({
+        table: (lambda t=table: overwrite_table(
+            spark.table(f"`{database}`.`{STAGE_PREFIX}{t}`"), database, t, ddl[t]))
+        for table in tables
+    })
 
 
 def table_counts(spark: SparkSession, database: str, tables: Iterable[str] = WAREHOUSE_TABLES) -> DataFrame:
@@ -174,21 +178,33 @@ def table_counts(spark: SparkSession, database: str, tables: Iterable[str] = WAR
     return out
 
 
+def _in_parallel(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent table writes as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def stage_warehouse(projected: DataFrame, zips: DataFrame, lines: DataFrame, database: str,
                     grain: str, include_facts: bool = True) -> list[str]:
     """Stage the four dimensions, then the facts computed against the staged dimensions.
 
-    Facts read the staged weather and place tables back from storage, so the
-    log is parsed once and every fact id is one the stored dimensions hold.
+    The dimensions do not depend on each other, so they are written as
+    concurrent jobs. Facts read the staged weather and place tables back from
+    storage, so the log is parsed once for them and every fact id is one the
+    stored dimensions hold.
     """
     parts = make_parts(projected, grain)
-    w_weather = stage(weather_dimension(lines), database, "w_weather")
-    w_place = stage(place_dimension(projected, zips), database, "w_place")
-    stage(time_dimension(parts), database, "w_time")
-    stage(sun_dimension(parts), database, "w_sun")
+    staged = _in_parallel({
+        "w_weather": lambda: stage(weather_dimension(lines), database, "w_weather"),
+        "w_place": lambda: stage(place_dimension(projected, zips), database, "w_place"),
+        "w_time": lambda: stage(time_dimension(parts), database, "w_time"),
+        "w_sun": lambda: stage(sun_dimension(parts), database, "w_sun"),
+    })
     tables = ["w_place", "w_time", "w_sun", "w_weather"]
     if include_facts:
-        stage(fact_rows(aggregate_facts(star_lookup(parts, w_weather, w_place))), database, "f_facts")
+        facts = fact_rows(aggregate_facts(star_lookup(parts, staged["w_weather"], staged["w_place"])))
+        stage(facts, database, "f_facts")
         tables.append("f_facts")
     return tables
 
