@@ -90,3 +90,12 @@ def test_refresh_attaches_to_folders_the_catalog_forgot(spark, sf001):
         spark.sql(f"DROP TABLE IF EXISTS wh_forget.stage_{table}")
     again = {r.table_name: r.row_count for r in wh.refresh_warehouse(spark, sf001, "wh_forget", "start").collect()}
     assert again == first
+
+
+def test_command_line_refresh_and_job(spark, sf001, scratch, capsys):
+    from roadstar.__main__ import main
+    main(["refresh", "--source", sf001, "--database", "wh_cli", "--grain", "slots"])
+    assert '"f_facts"' in capsys.readouterr().out
+    out = f"{scratch}/cli_hotspots"
+    main(["job", "hotspots_slots", "--source", sf001, "--output", out])
+    assert spark.read.parquet(out).count() == star_jobs.hotspots_slots(spark, sf001).count()
