@@ -161,7 +161,7 @@ def promote(spark: SparkSession, database: str, tables: Iterable[str],
     for table in tables:
         if "id BIGINT" in ddl[table]:
             check_ids(spark.table(f"`{database}`.`{STAGE_PREFIX}{table}`"), table)
-    _in_parallel({
+    in_parallel({
         table: (lambda t=table: overwrite_table(
             spark.table(f"`{database}`.`{STAGE_PREFIX}{t}`"), database, t, ddl[t]))
         for table in tables
@@ -178,7 +178,7 @@ def table_counts(spark: SparkSession, database: str, tables: Iterable[str] = WAR
     return out
 
 
-def _in_parallel(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def in_parallel(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     """Run independent table writes as concurrent Spark jobs; re-raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
@@ -195,7 +195,7 @@ def stage_warehouse(projected: DataFrame, zips: DataFrame, lines: DataFrame, dat
     stored dimensions hold.
     """
     parts = make_parts(projected, grain)
-    staged = _in_parallel({
+    staged = in_parallel({
         "w_weather": lambda: stage(weather_dimension(lines), database, "w_weather"),
         "w_place": lambda: stage(place_dimension(projected, zips), database, "w_place"),
         "w_time": lambda: stage(time_dimension(parts), database, "w_time"),
