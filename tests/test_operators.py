@@ -164,3 +164,15 @@ def test_nearest_join_with_one_hot_key(spark):
     rdf = spark.createDataFrame([(i, k, _ts(t)) for i, k, t in right], "rid long, key string, rt timestamp_ntz")
     got = nearest_join(ldf, rdf, "key", "lt", "rt").select("lid", "rid", "gap_seconds").collect()
     assert sorted(tuple(r) for r in got) == _brute_nearest(left, right)
+
+
+def test_surrogate_ids_survive_repartitioning(spark):
+    from roadstar.plans.weather import weather_dimension
+    # Made-up log lines in the layout the parser reads.
+    base = ("OBS 2019-{d}-03 14:53:00.0 filed by unit at field station id X{s} readings follow - air "
+            "temperature in degrees (F) {t}, dew point (F) 30.2, rel. humidity 55, wind (mph) 9, sky Condition: Fair")
+    lines = [(base.format(d=f"{d:02d}", s=s, t=t),) for d in range(1, 29) for s in ("AAA", "BBB") for t in ("41", "41.0")]
+    df = spark.createDataFrame(lines, "value string")
+    one = {tuple(r) for r in weather_dimension(df).collect()}
+    many = {tuple(r) for r in weather_dimension(df.repartition(7).orderBy(F.rand(3))).collect()}
+    assert one == many and len(one) == 28 * 2
