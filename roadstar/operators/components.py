@@ -27,8 +27,7 @@ def touching_pairs(cells: DataFrame, x: str = "cell_lat", y: str = "cell_lng") -
     return probes.join(targets, ["nx", "ny"])
 
 
-def grid_components(cells: DataFrame, x: str = "cell_lat", y: str = "cell_lng",
-                    max_rounds: int = 200) -> DataFrame:
+def grid_components(cells: DataFrame, x: str = "cell_lat", y: str = "cell_lng") -> DataFrame:
     """(x, y, label_x, label_y): each cell with the smallest (x, y) cell of its component."""
     spark = cells.sparkSession
     ensure_checkpoint_dir(spark)
@@ -36,7 +35,7 @@ def grid_components(cells: DataFrame, x: str = "cell_lat", y: str = "cell_lng",
     labels = edges.select(x, y).distinct().select(x, y, F.struct(F.col(x).alias("lx"), F.col(y).alias("ly"))
                                                   .alias("label"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         neighbour = edges.join(labels.select(F.col(x).alias("nx"), F.col(y).alias("ny"), "label"), ["nx", "ny"])
         step = neighbour.groupBy(x, y).agg(F.min("label").alias("label"))
         jump = step.alias("a").join(
@@ -48,4 +47,3 @@ def grid_components(cells: DataFrame, x: str = "cell_lat", y: str = "cell_lng",
         labels = nxt
         if changed == 0:
             return labels.select(x, y, F.col("label.lx").alias("label_x"), F.col("label.ly").alias("label_y"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -1,29 +1,33 @@
 """The stored warehouse: four dimensions and f_facts as ORC tables in a database.
 
-Writes are staged. Each table is first written to a staging table in the same
-database, ids are checked on the staged copy (positive, non-null, unique), and
-only when every table passes are the final tables overwritten from their
-staged copies. So an id collision fails the job before any final table
-changes, the heavy plans run once (the check reads the staged ORC, not the
-plan), and the staged tables cut the lineage of the copy step.
-
-A refresh is restart-safe: every final table is replaced with INSERT
-OVERWRITE, which also clears files a stopped write left behind, and ids are
-hashes of natural keys, so a rerun writes the same rows with the same ids.
+Every run writes its tables to folders of its own and checks ids there
+(positive, non-null, unique). Only when every table passes does it publish them,
+by one small record, written last, that names the folders. Readers follow the
+newest record of each table. So runs that overlap never touch each other's
+files, a run that stops or fails its checks leaves the warehouse as it was, and
+a result that is still being read keeps its files. Folders that no record's
+newest row names can be removed by the storage's own expiry rules once nobody
+reads them.
+
+Ids are hashes of natural keys, so a rerun writes the same rows with the same
+ids.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadstar import REGIONS
-from roadstar.plans.accidents import dedup_accidents, make_parts, project_accidents, zips_for
+from roadstar.plans.accidents import dedup_accidents, make_parts, parts_for, project_accidents, zips_for
 from roadstar.plans.star import (
     FACT_COLUMNS,
     aggregate_facts,
@@ -34,14 +38,21 @@ from roadstar.plans.star import (
     time_dimension,
 )
 from roadstar.plans.weather import classify_lines, weather_dimension
-from roadstar.schemas import WAREHOUSE_DDL, WAREHOUSE_TABLES
+from roadstar.schemas import ACCIDENT_REPORT_SCHEMA, WAREHOUSE_DDL, WAREHOUSE_TABLES
 from roadstar.sources.inputs import read_accident_reports, read_weather_log
 
 DEFAULT_DATABASE = "roadstar_warehouse"
+SESSION_DATABASE = "roadstar_session"  # its dimensions cover few regions, so they stay apart from the warehouse
 REJECTS_TABLE = "weather_rejects"
 REJECTS_DDL = "value STRING, reason STRING"
 ACCIDENT_STATE_TABLE = "accident_state"
-STAGE_PREFIX = "stage_"
+TABLES_DDL = {
+    **WAREHOUSE_DDL,
+    REJECTS_TABLE: REJECTS_DDL,
+    ACCIDENT_STATE_TABLE: ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in ACCIDENT_REPORT_SCHEMA.fields),
+}
+PUBLISHED = "_published"
+PUBLISHED_DDL = "published_at DOUBLE, run STRING, table_name STRING, folder STRING"
 
 
 class SurrogateKeyError(RuntimeError):
@@ -53,20 +64,25 @@ def _schema(ddl: str) -> T.StructType:
 
 
 def reset_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) -> list[str]:
-    """Drop the five warehouse tables and their staged copies if present; returns the databases listed.
+    """Forget the five warehouse tables if present; returns the databases listed.
 
-    A refresh does not need this (it overwrites every table), but a user who
-    wants an empty warehouse before loading can call it. Dropping forgets the
-    tables; their folders stay and are reused by the next load.
+    A refresh does not need this (it replaces every table), but a user who
+    wants an empty warehouse before loading can call it. Folders stay.
     """
     databases = [d.name for d in spark.catalog.listDatabases()]
     if database in databases:
         for table in WAREHOUSE_TABLES:
-            for name in (table, STAGE_PREFIX + table):
-                spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+            spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+        publish(spark, database, {table: None for table in WAREHOUSE_TABLES})
     return databases
 
 
+def database_folder(spark: SparkSession, database: str) -> str:
+    """The folder of a database, which is created if it is missing."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
+
+
 def table_location(spark: SparkSession, database: str, table: str) -> str:
     """The folder of a warehouse table: `<table>` inside the database's folder."""
     return spark.catalog.getDatabase(database).locationUri.rstrip("/") + "/" + table
@@ -146,32 +162,64 @@ def check_ids(df: DataFrame, table: str) -> None:
             f"{table}: {r['rows']} rows, {r['distinct_ids']} distinct ids, {r['bad_ids']} bad ids")
 
 
-def stage(df: DataFrame, database: str, table: str, ddl: dict[str, str] | None = None) -> DataFrame:
-    """Write `df` to the staging copy of `table` and return the staged table."""
-    ddl = ddl or WAREHOUSE_DDL
-    name = overwrite_table(df, database, STAGE_PREFIX + table, ddl[table])
-    return df.sparkSession.table(name)
-
-
-def promote(spark: SparkSession, database: str, tables: Iterable[str],
-            ddl: dict[str, str] | None = None) -> None:
-    """Check ids on every staged table, then overwrite the final tables from them."""
-    ddl = ddl or WAREHOUSE_DDL
-    tables = list(tables)
-    for table in tables:
-        if "id BIGINT" in ddl[table]:
-            check_ids(spark.table(f"`{database}`.`{STAGE_PREFIX}{table}`"), table)
-    in_parallel({
-        table: (lambda t=table: overwrite_table(
-            spark.table(f"`{database}`.`{STAGE_PREFIX}{t}`"), database, t, ddl[t]))
-        for table in tables
-    })
+def new_run(spark: SparkSession, database: str) -> str:
+    """A folder for the tables of one run, which no other run writes to."""
+    return f"{database_folder(spark, database)}/_runs/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, run: str, table: str) -> DataFrame:
+    """Write `df` as `table` to the run's folder, matching columns by name and casting; returns what was written."""
+    schema = _schema(TABLES_DDL[table])
+    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).write.orc(f"{run}/{table}")
+    return df.sparkSession.read.schema(schema).orc(f"{run}/{table}")
+
+
+def published_folders(spark: SparkSession, database: str) -> dict[str, str | None]:
+    """The folder that the newest record names for each table."""
+    try:
+        records = spark.read.schema(PUBLISHED_DDL).option("recursiveFileLookup", True) \
+            .parquet(f"{database_folder(spark, database)}/{PUBLISHED}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    newest = records.groupBy("table_name").agg(F.max_by(F.struct("folder"), F.struct("published_at", "run")).alias("at"))
+    return {r.table_name: r["at"].folder for r in newest.collect()}
+
+
+def publish(spark: SparkSession, database: str, folders: dict[str, str | None]) -> None:
+    """Make the tables' new folders current, all at once: the record is one file, and appears whole or not at all."""
+    now, run = time.time(), uuid.uuid4().hex
+    spark.createDataFrame([(now, run, table, folder) for table, folder in folders.items()], PUBLISHED_DDL) \
+        .coalesce(1).write.parquet(f"{database_folder(spark, database)}/{PUBLISHED}/{run}")
+    # The catalog's tables are for users of SQL; the jobs follow the record.
+    for table, folder in folders.items():
+        if folder:
+            name, location = f"`{database}`.`{table}`", folder.replace("'", "\\'")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({TABLES_DDL[table]}) USING ORC LOCATION '{location}'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+
+
+def promote(spark: SparkSession, database: str, run: str, tables: Iterable[str],
+            kept: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Check ids on every table of the run, then publish them; returns the tables as the run wrote them.
+
+    `kept` names folders of earlier runs that the new tables point to and that
+    must stay current with them.
+    """
+    written = {table: spark.read.schema(TABLES_DDL[table]).orc(f"{run}/{table}") for table in tables}
+    for table, df in written.items():
+        if "id" in df.columns and dict(df.dtypes)["id"] == "bigint":
+            check_ids(df, table)
+    publish(spark, database, (kept or {}) | {table: f"{run}/{table}" for table in written})
+    return written
 
 
-def table_counts(spark: SparkSession, database: str, tables: Iterable[str] = WAREHOUSE_TABLES) -> DataFrame:
+def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, row_count) of stored tables, as one union of counts."""
-    frames = [spark.table(f"`{database}`.`{t}`").agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(t).alias("table_name"), "row_count") for t in tables]
+    frames = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
+              for t, df in tables.items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -185,9 +233,14 @@ def in_parallel(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFram
         return {name: f.result() for name, f in futures.items()}
 
 
-def stage_warehouse(projected: DataFrame, zips: DataFrame, lines: DataFrame, database: str,
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Log lines that cannot be parsed, with the reason."""
+    return classify_lines(lines).where(F.col("reason").isNotNull()).select("value", "reason")
+
+
+def stage_warehouse(projected: DataFrame, zips: DataFrame, lines: DataFrame, run: str,
                     grain: str, include_facts: bool = True) -> list[str]:
-    """Stage the four dimensions, then the facts computed against the staged dimensions.
+    """Stage the four dimensions and the rejected log lines, then the facts computed against the staged dimensions.
 
     The dimensions do not depend on each other, so they are written as
     concurrent jobs. Facts read the staged weather and place tables back from
@@ -196,23 +249,29 @@ def stage_warehouse(projected: DataFrame, zips: DataFrame, lines: DataFrame, dat
     """
     parts = make_parts(projected, grain)
     staged = in_parallel({
-        "w_weather": lambda: stage(weather_dimension(lines), database, "w_weather"),
-        "w_place": lambda: stage(place_dimension(projected, zips), database, "w_place"),
-        "w_time": lambda: stage(time_dimension(parts), database, "w_time"),
-        "w_sun": lambda: stage(sun_dimension(parts), database, "w_sun"),
+        "w_weather": lambda: stage(weather_dimension(lines), run, "w_weather"),
+        "w_place": lambda: stage(place_dimension(projected, zips), run, "w_place"),
+        "w_time": lambda: stage(time_dimension(parts), run, "w_time"),
+        "w_sun": lambda: stage(sun_dimension(parts), run, "w_sun"),
+        REJECTS_TABLE: lambda: stage(rejected_lines(lines), run, REJECTS_TABLE),
     })
-    tables = ["w_place", "w_time", "w_sun", "w_weather"]
+    tables = ["w_place", "w_time", "w_sun", "w_weather", REJECTS_TABLE]
     if include_facts:
         facts = fact_rows(aggregate_facts(star_lookup(parts, staged["w_weather"], staged["w_place"])))
-        stage(facts, database, "f_facts")
+        stage(facts, run, "f_facts")
         tables.append("f_facts")
     return tables
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, database: str = DEFAULT_DATABASE,
-                      grain: str = "start", regions: Iterable[str] = REGIONS,
-                      include_facts: bool = True) -> DataFrame:
-    """Rebuild the warehouse from the raw inputs in `source_dir`; returns row counts per table.
+                      grain: str = "start", regions: Iterable[str] = REGIONS) -> DataFrame:
+    """Rebuild the warehouse from the raw inputs in `source_dir`; returns row counts per table."""
+    return table_counts(rebuild_tables(spark, source_dir, database, grain, regions))
+
+
+def rebuild_tables(spark: SparkSession, source_dir: str, database: str, grain: str,
+                   regions: Iterable[str] = REGIONS, include_facts: bool = True) -> dict[str, DataFrame]:
+    """Rebuild the warehouse from the raw inputs in `source_dir`; returns the tables this run stored.
 
     Rejected weather-log lines are written to the side table weather_rejects
     instead of failing the job. The narrow deduplicated accidents are
@@ -221,25 +280,28 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, database: str = DEFA
     projected = project_accidents(dedup_accidents(read_accident_reports(spark, source_dir, regions))) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     lines = read_weather_log(spark, source_dir)
+    run = new_run(spark, database)
     try:
-        tables = stage_warehouse(projected, zips_for(spark, source_dir), lines, database, grain, include_facts)
-        rejects = classify_lines(lines).where(F.col("reason").isNotNull()).select("value", "reason")
-        overwrite_table(rejects, database, REJECTS_TABLE, REJECTS_DDL)
-        promote(spark, database, tables)
+        tables = stage_warehouse(projected, zips_for(spark, source_dir), lines, run, grain, include_facts)
     finally:
         projected.unpersist()
-    return table_counts(spark, database, tables)
+    return {t: df for t, df in promote(spark, database, run, tables).items() if t in WAREHOUSE_TABLES}
 
 
 def read_warehouse_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """A stored warehouse table."""
-    return spark.table(f"`{database}`.`{table}`")
+    """A stored warehouse table, as last published."""
+    folder = published_folders(spark, database).get(table)
+    if folder is None:
+        raise LookupError(f"{database} holds no {table}")
+    return spark.read.schema(TABLES_DDL[table]).orc(folder)
 
 
 def facts_with_natural_keys(spark: SparkSession, database: str) -> DataFrame:
     """Stored f_facts translated back to natural values through the stored dimensions."""
+    folders = published_folders(spark, database)
+
     def t(name):
-        return read_warehouse_table(spark, database, name)
+        return spark.read.schema(TABLES_DDL[name]).orc(folders[name])
     f = t("f_facts")
     place = t("w_place").select(F.col("id").alias("place_id"), "street", "zipcode")
     sun = t("w_sun").select(F.col("id").alias("sun_id"), "sunrise_sunset", "civil_twilight")
@@ -260,17 +322,16 @@ def facts_with_natural_keys(spark: SparkSession, database: str) -> DataFrame:
 
 # Checks over a stored warehouse --------------------------------------------
 
-def surrogate_key_report(spark: SparkSession, database: str) -> DataFrame:
+def surrogate_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per stored table: rows, distinct ids and bad ids."""
-    frames = [id_problems(read_warehouse_table(spark, database, t)).select(F.lit(t).alias("table_name"), "*")
-              for t in WAREHOUSE_TABLES]
+    frames = [id_problems(tables[t]).select(F.lit(t).alias("table_name"), "*") for t in WAREHOUSE_TABLES]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
-def fact_integrity_report(spark: SparkSession, database: str) -> DataFrame:
+def fact_integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per fact key column: fact rows and how many do not resolve in their dimension.
 
     Each key column is left-joined to its dimension's ids with a marker; one
@@ -278,9 +339,9 @@ def fact_integrity_report(spark: SparkSession, database: str) -> DataFrame:
     resolve).
     """
     keys = (("time_id", "w_time"), ("place_id", "w_place"), ("sun_id", "w_sun"), ("weather_id", "w_weather"))
-    marked = read_warehouse_table(spark, database, "f_facts").select(*[k for k, _ in keys])
+    marked = tables["f_facts"].select(*[k for k, _ in keys])
     for col, dim in keys:
-        ids = read_warehouse_table(spark, database, dim).select(F.col("id").alias(col)).distinct() \
+        ids = tables[dim].select(F.col("id").alias(col)).distinct() \
             .withColumn(f"_ok_{col}", F.lit(True))
         marked = marked.join(ids, col, "left")
     counts = marked.agg(
@@ -294,47 +355,45 @@ def fact_integrity_report(spark: SparkSession, database: str) -> DataFrame:
 
 # Jobs over a source folder -------------------------------------------------
 
-def _load_one(spark: SparkSession, database: str, table: str, df: DataFrame) -> DataFrame:
-    stage(df, database, table)
-    promote(spark, database, [table])
-    return read_warehouse_table(spark, database, table)
+def _load(spark: SparkSession, database: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    run = new_run(spark, database)
+    for table, df in tables.items():
+        stage(df, run, table)
+    return promote(spark, database, run, tables)
 
 
 def weather_dimension_load(spark: SparkSession, source_dir: str,
                            database: str = DEFAULT_DATABASE) -> DataFrame:
     """Store the weather dimension in w_weather (rejected lines to weather_rejects); returns w_weather."""
     lines = read_weather_log(spark, source_dir)
-    rejects = classify_lines(lines).where(F.col("reason").isNotNull()).select("value", "reason")
-    overwrite_table(rejects, database, REJECTS_TABLE, REJECTS_DDL)
-    return _load_one(spark, database, "w_weather", weather_dimension(lines))
+    return _load(spark, database, {"w_weather": weather_dimension(lines), REJECTS_TABLE: rejected_lines(lines)})["w_weather"]
 
 
 def place_dimension_load(spark: SparkSession, source_dir: str, database: str = DEFAULT_DATABASE,
                          regions: Iterable[str] = REGIONS) -> DataFrame:
     """Store the place dimension in w_place; returns w_place."""
     projected = project_accidents(dedup_accidents(read_accident_reports(spark, source_dir, regions)))
-    return _load_one(spark, database, "w_place", place_dimension(projected, zips_for(spark, source_dir)))
+    return _load(spark, database, {"w_place": place_dimension(projected, zips_for(spark, source_dir))})["w_place"]
 
 
 def time_dimension_load(spark: SparkSession, source_dir: str, database: str = DEFAULT_DATABASE,
                         regions: Iterable[str] = REGIONS) -> DataFrame:
     """Store the start-grain time dimension in w_time; returns w_time."""
     projected = project_accidents(dedup_accidents(read_accident_reports(spark, source_dir, regions)))
-    return _load_one(spark, database, "w_time", time_dimension(make_parts(projected, "start")))
+    return _load(spark, database, {"w_time": time_dimension(make_parts(projected, "start"))})["w_time"]
 
 
 def sun_dimension_load(spark: SparkSession, source_dir: str, database: str = DEFAULT_DATABASE,
                        regions: Iterable[str] = REGIONS, grain: str = "start") -> DataFrame:
     """Store the daylight dimension in w_sun; returns w_sun."""
     projected = project_accidents(dedup_accidents(read_accident_reports(spark, source_dir, regions)))
-    return _load_one(spark, database, "w_sun", sun_dimension(make_parts(projected, grain)))
+    return _load(spark, database, {"w_sun": sun_dimension(make_parts(projected, grain))})["w_sun"]
 
 
 def fact_table_load(spark: SparkSession, source_dir: str, database: str = DEFAULT_DATABASE,
                     regions: Iterable[str] = REGIONS) -> DataFrame:
     """Refresh the start-grain warehouse (facts with the dimensions they point to); returns f_facts."""
-    refresh_warehouse(spark, source_dir, database, "start", regions)
-    return read_warehouse_table(spark, database, "f_facts")
+    return rebuild_tables(spark, source_dir, database, "start", regions)["f_facts"]
 
 
 def warehouse_refresh_start(spark: SparkSession, source_dir: str, database: str = DEFAULT_DATABASE,
@@ -349,21 +408,16 @@ def warehouse_refresh_slots(spark: SparkSession, source_dir: str, database: str
     return refresh_warehouse(spark, source_dir, database, "slots", regions)
 
 
-def hotspot_session(spark: SparkSession, source_dir: str, database: str = DEFAULT_DATABASE,
+def hotspot_session(spark: SparkSession, source_dir: str, database: str = SESSION_DATABASE,
                     regions: Iterable[str] = ("Mountain",), threshold: int = 3) -> DataFrame:
     """Interactive session: store the four slot-grain dimensions and return the hotspot cells.
 
     The hotspots are computed against the stored weather and place tables,
     which the session has just written.
     """
-    projected = project_accidents(dedup_accidents(read_accident_reports(spark, source_dir, regions)))
-    lines = read_weather_log(spark, source_dir)
-    tables = stage_warehouse(projected, zips_for(spark, source_dir), lines, database, "slots",
-                             include_facts=False)
-    promote(spark, database, tables)
-    w_weather = read_warehouse_table(spark, database, "w_weather")
-    w_place = read_warehouse_table(spark, database, "w_place")
-    facts = aggregate_facts(star_lookup(make_parts(projected, "slots"), w_weather, w_place))
+    stored = rebuild_tables(spark, source_dir, database, "slots", regions, include_facts=False)
+    parts = parts_for(spark, source_dir, "slots", regions)
+    facts = aggregate_facts(star_lookup(parts, stored["w_weather"], stored["w_place"]))
     return facts.where(F.col("accidents") > F.lit(threshold)).select(*FACT_COLUMNS)
 
 
@@ -371,17 +425,14 @@ def stored_table_roundtrip(spark: SparkSession, source_dir: str,
                            database: str = DEFAULT_DATABASE) -> DataFrame:
     """Write the weather dimension to w_weather with declared types and read it back."""
     dim = weather_dimension(read_weather_log(spark, source_dir))
-    overwrite_table(dim, database, "w_weather", WAREHOUSE_DDL["w_weather"])
-    return read_warehouse_table(spark, database, "w_weather")
+    return _load(spark, database, {"w_weather": dim})["w_weather"]
 
 
 def surrogate_key_check(spark: SparkSession, source_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Refresh the warehouse, then report rows, distinct ids and bad ids per stored table."""
-    refresh_warehouse(spark, source_dir, database, "start")
-    return surrogate_key_report(spark, database)
+    return surrogate_key_report(rebuild_tables(spark, source_dir, database, "start"))
 
 
 def fact_integrity_check(spark: SparkSession, source_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Refresh the warehouse, then count fact ids that do not resolve in each dimension."""
-    refresh_warehouse(spark, source_dir, database, "start")
-    return fact_integrity_report(spark, database)
+    return fact_integrity_report(rebuild_tables(spark, source_dir, database, "start"))

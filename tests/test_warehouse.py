@@ -1,5 +1,7 @@
 """Stored warehouse invariants: ids, resolution, repeatable refresh, restart, incremental merge."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ def refreshed(spark, sf001):
 
 
 def test_ids_positive_unique_and_facts_resolve(spark, refreshed):
-    for r in wh.surrogate_key_report(spark, "wh_test").collect():
+    tables = {t: wh.read_warehouse_table(spark, "wh_test", t) for t in refreshed}
+    for r in wh.surrogate_key_report(tables).collect():
         assert r.rows == r.distinct_ids and r.bad_ids == 0, r
-    for r in wh.fact_integrity_report(spark, "wh_test").collect():
+    for r in wh.fact_integrity_report(tables).collect():
         assert r.unresolved == 0 and r.fact_rows == refreshed["f_facts"], r
 
 
@@ -37,17 +40,51 @@ def test_refresh_after_a_stop_gives_the_same_warehouse(spark, sf001, refreshed):
 
 
 def test_collision_fails_before_publishing(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS wh_collide")
-    good = spark.createDataFrame([("Day", "Day", 5)], "sunrise_sunset string, civil_twilight string, id long")
-    wh.overwrite_table(good, "wh_collide", "w_sun", wh.WAREHOUSE_DDL["w_sun"])
-    bad = spark.createDataFrame([("Day", "Day", 1), ("Night", "Night", 1)],
-                                "sunrise_sunset string, civil_twilight string, id long")
-    wh.stage(bad, "wh_collide", "w_sun")
+    schema = "sunrise_sunset string, civil_twilight string, id long"
+    good, bad = wh.new_run(spark, "wh_collide"), wh.new_run(spark, "wh_collide")
+    wh.stage(spark.createDataFrame([("Day", "Day", 5)], schema), good, "w_sun")
+    wh.promote(spark, "wh_collide", good, ["w_sun"])
+    wh.stage(spark.createDataFrame([("Day", "Day", 1), ("Night", "Night", 1)], schema), bad, "w_sun")
     with pytest.raises(SurrogateKeyError):
-        wh.promote(spark, "wh_collide", ["w_sun"])
+        wh.promote(spark, "wh_collide", bad, ["w_sun"])
+    assert [tuple(r) for r in wh.read_warehouse_table(spark, "wh_collide", "w_sun").collect()] == [("Day", "Day", 5)]
     assert [tuple(r) for r in spark.table("wh_collide.w_sun").collect()] == [("Day", "Day", 5)]
 
 
+def test_runs_that_overlap_leave_one_whole_warehouse(spark, sf001, refreshed):
+    with ThreadPoolExecutor(3) as pool:
+        runs = [pool.submit(job, spark, sf001, "wh_overlap") for job in
+                (wh.warehouse_refresh_slots, wh.warehouse_refresh_slots, wh.time_dimension_load)]
+        first, second, times = [run.result() for run in runs]
+    assert {r.table_name: r.row_count for r in first.collect()} == refreshed
+    assert {r.table_name: r.row_count for r in second.collect()} == refreshed
+    assert rows_of(times.toPandas()) == rows_of(star_jobs.time_dimension_start(spark, sf001).toPandas())
+    assert rows_of(wh.facts_with_natural_keys(spark, "wh_overlap").toPandas()) == \
+        rows_of(star_jobs.facts_slots(spark, sf001).toPandas())
+
+
+def test_merge_stopped_at_any_table_changes_nothing_and_can_be_repeated(spark, sf001, monkeypatch):
+    zips = incremental.zips_for(spark, sf001)
+    incremental.load_first_batch(spark, incremental.read_accident_reports(spark, sf001, incremental.FIRST_BATCH), zips,
+                                 incremental.read_weather_log(spark, sf001), "wh_stop")
+    second = incremental.read_accident_reports(spark, sf001, incremental.SECOND_BATCH)
+    before = wh.published_folders(spark, "wh_stop")
+    stage = incremental.stage
+    for stopped in ("w_time", "f_facts", wh.ACCIDENT_STATE_TABLE):
+        def failing(df, run, table, stopped=stopped):
+            if table == stopped:
+                raise RuntimeError("stopped")
+            return stage(df, run, table)
+        monkeypatch.setattr(incremental, "stage", failing)
+        with pytest.raises(RuntimeError):
+            incremental.merge_batch(spark, second, zips, "wh_stop")
+        assert wh.published_folders(spark, "wh_stop") == before
+    monkeypatch.setattr(incremental, "stage", stage)
+    incremental.merge_batch(spark, second, zips, "wh_stop")
+    assert rows_of(wh.facts_with_natural_keys(spark, "wh_stop").toPandas()) == \
+        rows_of(star_jobs.facts_start(spark, sf001).toPandas())
+
+
 def test_roundtrip_keeps_rows_and_types(spark, sf001):
     back = wh.stored_table_roundtrip(spark, sf001, "wh_round")
     assert [f.dataType.simpleString() for f in back.schema.fields] == \
@@ -87,7 +124,6 @@ def test_refresh_attaches_to_folders_the_catalog_forgot(spark, sf001):
     first = {r.table_name: r.row_count for r in wh.refresh_warehouse(spark, sf001, "wh_forget", "start").collect()}
     for table in first:
         spark.sql(f"DROP TABLE wh_forget.{table}")
-        spark.sql(f"DROP TABLE IF EXISTS wh_forget.stage_{table}")
     again = {r.table_name: r.row_count for r in wh.refresh_warehouse(spark, sf001, "wh_forget", "start").collect()}
     assert again == first
 
