@@ -74,7 +74,7 @@ FROM doc_tokens JOIN vocabulary USING (token) GROUP BY doc ORDER BY doc
 """
 
 LONG_WORD = 64
-WORDS_AT_ONCE = 200_000
+WORDS_AT_ONCE = 50_000
 
 
 class BytePairCodec:

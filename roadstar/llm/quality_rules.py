@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.llm.inputs import read_table
+from roadstar.llm.inputs import read_table, text_bytes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_distinct_words", "n_capitals", "n_exclamations", "n_digits", "n_lines")
@@ -73,7 +73,7 @@ def count_text(text: bytes | None) -> tuple[int, ...]:
 def text_stats(text: str) -> Column:
     """The COUNTS of a text column as one struct."""
     def of(texts: pa.Array) -> pa.Array:
-        rows = [count_text(text) for text in texts.cast(pa.binary()).to_pylist()]
+        rows = [count_text(text) for text in text_bytes(texts)]
         columns = zip(*rows) if rows else [[] for _ in COUNTS]
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=list(COUNTS))
     # As a nondeterministic expression the plan holds it once, however often its fields are used.

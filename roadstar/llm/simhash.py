@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roadstar.llm.components import connected_components
 from roadstar.llm.grouped import deal_blocks, spanning_labels, whole_groups
-from roadstar.llm.inputs import read_table
+from roadstar.llm.inputs import read_table, text_bytes
 from roadstar.session import ensure_checkpoint_dir
 
 BITS = 64
@@ -56,7 +56,7 @@ def fingerprints(text: Column, shingle_words: int) -> Column:
     """The fingerprint of each text as a signed long."""
     @F.arrow_udf("bigint")
     def of(texts: pa.Array) -> pa.Array:
-        found = [fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()]
+        found = [fingerprint(text, shingle_words) for text in text_bytes(texts)]
         return pa.array(np.array(found, dtype=np.uint64).view(np.int64))
     return of(text)
 

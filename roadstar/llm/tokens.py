@@ -45,7 +45,7 @@ class PieceCache:
     stays bounded whatever the corpus holds.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterator[bytes]], most: int = 800_000):
+    def __init__(self, encode_new: Callable[[list[str]], Iterator[bytes]], most: int = 600_000):
         self.encode_new, self.most = encode_new, most
         self.after_space: dict[str, bytes] = {}  # ids of a piece together with the space before it
 
@@ -61,7 +61,7 @@ class PieceCache:
         return [start + b"".join(map(self.after_space.__getitem__, pieces)) for start, pieces in zip(starts, cut)]
 
 
-def in_slices(texts: list[str | None], most_chars: int = 4_000_000) -> Iterator[list[str]]:
+def in_slices(texts: list[str | None], most_chars: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in order, null as empty, in lists of about `most_chars` characters or a single longer text."""
     held, chars = [], 0
     for text in texts:
