@@ -40,8 +40,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, in the order of the mix."""
-    return mixed_documents(docs, weights=(3, 1, 2), share=1.5, max_passes=2)
+    """Documents as often as the mix takes them, in the order of the mix; its shards grow in number, not in size."""
+    return mixed_documents(docs, shards=max(64, docs.count() // 20_000), weights=(3, 1, 2), share=1.5, max_passes=2)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
