@@ -218,7 +218,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()),
                                               pa.array(list(map(len, texts)), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return (hosted.join(site_templates(hosted, min_pages, min_share), "host", "left")
+    # One host may have a third of all pages: they are dealt over many tasks, and each gets the host's short list.
+    deals = min(256, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    templates = site_templates(hosted, min_pages, min_share).withColumn(
+        "deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(deals - 1).cast("long"))))
+    dealt = hosted.withColumn("deal", F.pmod(F.xxhash64("page_id", "url"), F.lit(deals).cast("long")))
+    return (dealt.join(templates, ["host", "deal"], "left")
             .select("page_id", "url", "html", "templates")
             .mapInArrow(extract, "page_id bigint, url string, text string, n_chars bigint"))
 
