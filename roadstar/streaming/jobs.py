@@ -44,7 +44,9 @@ def stream_database(source_dir: str) -> str:
 
 
 def _digest(source_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    # A path with a scheme is whole already; only a local one depends on the working folder.
+    path = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
 def stream_folders(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
@@ -190,9 +192,9 @@ def streaming_nearest_weather(spark: SparkSession, source_dir: str,
     match_ddl = ("id STRING, time TIMESTAMP_NTZ, airport STRING, weather_time TIMESTAMP_NTZ, temperature DOUBLE, "
                  "humidity DOUBLE, weather_condition STRING, gap_seconds BIGINT")
     matches = ensure_table(spark, database, "stream_nearest_weather", match_ddl + ", batch_id BIGINT", "batch_id")
-    overwrite_table(weather_dimension(read_weather_log(spark, source_dir)), database, "w_weather",
+    overwrite_table(weather_dimension(read_weather_log(spark, source_dir)), database, "stream_match_weather",
                     WAREHOUSE_DDL["w_weather"])
-    weather = _fresh_table(spark, f"`{database}`.`w_weather`")
+    weather = _fresh_table(spark, f"`{database}`.`stream_match_weather`")
     stream = _cut_times(read_table_stream(spark, source_dir, ACCIDENT_TABLE, ACCIDENT_REPORT_SCHEMA))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
