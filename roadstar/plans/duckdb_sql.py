@@ -327,3 +327,94 @@ HOT_CELL_REGIONS_SQL = "WITH RECURSIVE " + _ACCIDENTS.strip("\n") + (
     "sized AS (SELECT m, count(*) AS region_cells FROM region GROUP BY m) "
     "SELECT c.cell_lat, c.cell_lng, c.accidents, r.m.a AS region_lat, r.m.b AS region_lng, s.region_cells "
     "FROM cells c JOIN region r ON c.cell_lat = r.x AND c.cell_lng = r.y JOIN sized s ON r.m = s.m")
+STATION_SILENCE_ALERTS_SQL = _with(_ACCIDENTS, _WEATHER) + """,
+pairs AS (
+  SELECT airport, lag(time) OVER (PARTITION BY airport ORDER BY time) AS a, time AS b
+  FROM (SELECT DISTINCT airport, time FROM wdim)
+)
+SELECT s.airport, a AS silence_start, b AS silence_end, (epoch(b) - epoch(a))::BIGINT AS silence_seconds,
+       count(p.id) AS parts, max(least(epoch(p.time) - epoch(a), epoch(b) - epoch(p.time)))::BIGINT AS max_match_seconds
+FROM pairs s LEFT JOIN parts_start p ON p.airport = s.airport AND p.time > a AND p.time < b
+WHERE epoch(b) - epoch(a) > 10800 GROUP BY ALL"""
+STATION_SLOT_PANEL_SQL = _with(_ACCIDENTS, _WEATHER) + """,
+slots AS (
+  SELECT airport, unnest(generate_series(time_bucket(INTERVAL 3 HOUR, min(time), TIMESTAMP '2000-01-01'), max(time),
+                                         INTERVAL 3 HOUR)) AS slot_start
+  FROM wdim GROUP BY airport
+)
+SELECT airport, slot_start,
+       (SELECT count(*) FROM parts_start p WHERE p.airport = s.airport AND p.time >= slot_start
+                                             AND p.time < slot_start + INTERVAL 3 HOUR) AS accidents,
+       count(w.time) AS observations, avg(temperature) AS avg_temperature, avg(humidity) AS avg_humidity
+FROM slots s LEFT JOIN (SELECT *, time_bucket(INTERVAL 3 HOUR, time, TIMESTAMP '2000-01-01') AS slot_start FROM wdim) w
+     USING (airport, slot_start)
+GROUP BY ALL"""
+HOTSPOT_WEATHER_LIFT_SQL = _ALL + """,
+hot AS (SELECT weather_condition AS c, count(*) AS n FROM facts_parts_slots WHERE accidents > 3 GROUP BY ALL),
+seen AS (SELECT weather_condition, count(*) AS observations FROM wdim GROUP BY ALL),
+shares AS (
+  SELECT weather_condition, coalesce(n, 0) AS hotspot_cells, observations,
+         coalesce(n, 0) / (SELECT nullif(sum(n), 0) FROM hot) AS hotspot_share,
+         observations / (SELECT count(*) FROM wdim) AS observation_share
+  FROM seen LEFT JOIN hot ON c IS NOT DISTINCT FROM weather_condition
+)
+SELECT *, hotspot_share / observation_share AS lift FROM shares"""
+PILEUP_INCIDENTS_SQL = _with(_ACCIDENTS) + """,
+marked AS (
+  SELECT zipcode, street, time, coalesce(epoch(time) - epoch(lag(time) OVER w) > 1800, true)::INT AS opens
+  FROM parts_start WHERE zipcode IS NOT NULL AND street IS NOT NULL
+  WINDOW w AS (PARTITION BY zipcode, street ORDER BY time)
+),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY zipcode, street ORDER BY time ROWS UNBOUNDED PRECEDING) AS run FROM marked
+)
+SELECT zipcode, street, min(time) AS first_time, max(time) AS last_time, count(*) AS accidents,
+       count(DISTINCT epoch(time)::BIGINT // 10800) AS slots
+FROM numbered GROUP BY zipcode, street, run HAVING count(*) > 3"""
+PEAK_CONCURRENT_ACCIDENTS_SQL = _with(_ACCIDENTS, _ZIPS) + """,
+spans AS (
+  SELECT z.state, epoch(start_time)::BIGINT AS a, epoch(end_time)::BIGINT AS b
+  FROM proj p JOIN zd z USING (zipcode) WHERE end_time > start_time
+),
+steps AS (
+  SELECT state, t, sum(s) AS s FROM (SELECT state, a AS t, 1 AS s FROM spans UNION ALL SELECT state, b, -1 FROM spans)
+  GROUP BY ALL
+),
+levels AS (
+  SELECT state, t, sum(s) OVER w AS n, lead(t) OVER w - t AS seconds FROM steps WINDOW w AS (PARTITION BY state ORDER BY t)
+),
+peaks AS (SELECT *, max(n) OVER (PARTITION BY state) AS most FROM levels)
+SELECT state, n::BIGINT AS peak_accidents, make_timestamp(min(t) * 1000000) AS peak_start,
+       sum(seconds)::BIGINT AS peak_seconds
+FROM peaks WHERE n = most GROUP BY ALL"""
+CROSS_FEED_DUPLICATES_SQL = _with(_ACCIDENTS) + """,
+pairs AS (
+  SELECT a.id, b.id AS other_id, abs(epoch(a.start_time)::BIGINT - epoch(b.start_time)::BIGINT) AS seconds_apart,
+         2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(b.start_lat - a.start_lat) / 2), 2)
+           + cos(radians(a.start_lat)) * cos(radians(b.start_lat)) * pow(sin(radians(b.start_lng - a.start_lng) / 2), 2))))
+           AS km_apart
+  FROM acc a JOIN acc b ON a.id < b.id AND a.source <> b.source
+   AND b.start_time BETWEEN a.start_time - INTERVAL 600 SECOND AND a.start_time + INTERVAL 600 SECOND
+)
+SELECT * FROM pairs WHERE km_apart <= 1"""
+PLACE_CONFORMANCE_SQL = _with(_ACCIDENTS, _ZIPS) + r""",
+zipped AS (
+  SELECT a.street, a.zipcode AS written, regexp_replace(trim(a.street, ' '), ' +', ' ', 'g') AS cleaned,
+         coalesce(x.zipcode, y.zipcode) AS zipcode, (x.zipcode IS NULL)::INT AS regained
+  FROM acc a LEFT JOIN zd x ON x.zipcode = a.zipcode
+  LEFT JOIN zd y ON y.zipcode = left(a.zipcode, 5) AND regexp_full_match(a.zipcode, '\d{5}-\d{4}')
+  WHERE a.street IS NOT NULL
+),
+counted AS (
+  SELECT zipcode, lower(cleaned) AS place, cleaned, count(*) AS n FROM zipped WHERE zipcode IS NOT NULL GROUP BY ALL
+),
+named AS (
+  SELECT *, row_number() OVER (PARTITION BY zipcode, place ORDER BY n DESC, cleaned) AS nth FROM counted
+),
+totals AS (
+  SELECT zipcode, lower(cleaned) AS place, count(*) AS accidents, count(DISTINCT (street, written)) AS spellings,
+         sum(regained)::BIGINT AS regained
+  FROM zipped WHERE zipcode IS NOT NULL GROUP BY ALL
+)
+SELECT zipcode, cleaned AS street, city, county, state, accidents, spellings, regained
+FROM totals JOIN (SELECT * FROM named WHERE nth = 1) USING (zipcode, place) JOIN zd USING (zipcode)"""

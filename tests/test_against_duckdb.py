@@ -9,7 +9,7 @@ rows and repeated keys.
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_query
-from roadstar.plans import accidents, duckdb_sql as sql, reports, spatial, star_jobs, warehouse, weather
+from roadstar.plans import accidents, duckdb_sql as sql, incidents, reports, spatial, star_jobs, stations, warehouse, weather
 from roadstar.streaming import jobs as streaming
 
 CASES = {
@@ -67,6 +67,13 @@ CASES = {
     "warehouse_refresh_start": (warehouse.warehouse_refresh_start, sql.WAREHOUSE_REFRESH_START_SQL),
     "surrogate_key_check": (warehouse.surrogate_key_check, sql.SURROGATE_KEY_CHECK_SQL),
     "fact_integrity_check": (warehouse.fact_integrity_check, sql.FACT_INTEGRITY_CHECK_SQL),
+    "station_silence_alerts": (stations.station_silence_alerts, sql.STATION_SILENCE_ALERTS_SQL),
+    "station_slot_panel": (stations.station_slot_panel, sql.STATION_SLOT_PANEL_SQL),
+    "hotspot_weather_lift": (stations.hotspot_weather_lift, sql.HOTSPOT_WEATHER_LIFT_SQL),
+    "pileup_incidents": (incidents.pileup_incidents, sql.PILEUP_INCIDENTS_SQL),
+    "peak_concurrent_accidents": (incidents.peak_concurrent_accidents, sql.PEAK_CONCURRENT_ACCIDENTS_SQL),
+    "cross_feed_duplicates": (incidents.cross_feed_duplicates, sql.CROSS_FEED_DUPLICATES_SQL),
+    "place_conformance": (incidents.place_conformance, sql.PLACE_CONFORMANCE_SQL),
     "hot_cell_regions": (spatial.hot_cell_regions, sql.HOT_CELL_REGIONS_SQL),
 }
 
