@@ -38,8 +38,11 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
-LEDGER = ("blob string, rules string, "
-          "spans array<struct<start: int, rule: int, kind: string, end: int>>")
+SPANS = "array<struct<start: int, rule: int, kind: string, end: int>>"
+LEDGER = f"blob string, rules string, spans {SPANS}"
+
+#: Over how many tasks the rows of one content are dealt when findings are joined back.
+DEALS = 32
 
 
 def rules_version(rules: tuple[Rule, ...]) -> str:
@@ -53,8 +56,6 @@ def _rule_spans(text: Column, number: int, rule: Rule) -> Column:
     steps = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("secret"))
-    spans = "array<struct<start: int, rule: int, kind: string, end: int>>"
-
     def step(done: Column, at: Column) -> Column:
         start = done["at"] + F.length(at["gap"])
         end = start + F.coalesce(F.length(at["match"]), F.lit(0))
@@ -64,7 +65,7 @@ def _rule_spans(text: Column, number: int, rule: Rule) -> Column:
         return F.struct(end.alias("at"),
                         F.when(counts, F.concat(done["spans"], found)).otherwise(done["spans"]).alias("spans"))
 
-    none = F.array().cast(spans)
+    none = F.array().cast(SPANS)
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
     return F.when(text.rlike(rule.pattern), F.aggregate(steps, start, step)["spans"]).otherwise(none)
 
@@ -98,22 +99,34 @@ def scan_new_versions(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...]
     """
     spark = docs.sparkSession
     contents = docs.select(content_address(F.col("text")).alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
-    unseen = contents.join(read_ledger(spark, ledger_dir, rules).select("blob"), "blob", "left_anti")
-    (unseen.dropDuplicates(["blob"])
-     .select("blob", F.lit(rules_version(rules)).alias("rules"), find_spans(F.col("text"), rules).alias("spans"))
+    unseen = contents.dropDuplicates(["blob"]).join(read_ledger(spark, ledger_dir, rules).select("blob"), "blob", "left_anti")
+    (unseen.select("blob", F.lit(rules_version(rules)).alias("rules"), find_spans(F.col("text"), rules).alias("spans"))
      .write.mode("append").parquet(ledger_dir))
     return read_ledger(spark, ledger_dir, rules)
 
 
+def _join_findings(rows: DataFrame, blob: Column, ledger: DataFrame) -> DataFrame:
+    """All `rows`, with the spans of their content as `secret_spans`, null where there are none.
+
+    A content with findings stands in the join once for every deal, so the
+    rows that share it meet it in many tasks.
+    """
+    found = ledger.where(F.size("spans") > 0).select(
+        F.col("blob").alias("secret_blob"), F.col("spans").alias("secret_spans"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(DEALS - 1).cast("long"))).alias("secret_deal"))
+    deal = F.pmod(F.xxhash64(rows["doc_id"]), F.lit(DEALS).cast("long"))
+    return rows.join(found, (blob == found["secret_blob"]) & (deal == found["secret_deal"]), "left")
+
+
 def scan_secrets(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """(doc_id, spans) for every row of `docs`, scanning only what the ledger in `ledger_dir` lacks.
 
     A null text counts as empty and has no spans. Only doc_id and text are
     read, so other columns may have any name; repeated rows stay repeated.
     """
-    ledger = scan_new_versions(docs, ledger_dir, rules)
-    return (docs.select("doc_id", content_address(F.col("text")).alias("blob"))
-            .join(ledger, "blob").select("doc_id", "spans"))
+    rows = docs.select("doc_id", content_address(F.col("text")).alias("blob"))
+    found = _join_findings(rows, rows["blob"], scan_new_versions(docs, ledger_dir, rules))
+    return found.select("doc_id", F.coalesce("secret_spans", F.array().cast(SPANS)).alias("spans"))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
@@ -130,11 +143,9 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
 def redact_documents(docs: DataFrame, ledger_dir: str) -> DataFrame:
     """All documents with their columns, secrets in the text replaced; texts without any stay as they are."""
-    ledger = scan_new_versions(docs, ledger_dir).where(F.size("spans") > 0).withColumnsRenamed(
-        {"blob": "secret_blob", "spans": "secret_spans"})
+    found = _join_findings(docs, content_address(docs["text"]), scan_new_versions(docs, ledger_dir))
     text = F.when(F.col("secret_spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("secret_spans")))
-    joined = docs.join(ledger, content_address(docs["text"]) == ledger["secret_blob"], "left")
-    return joined.withColumn("text", text).select(*docs.columns)
+    return found.withColumn("text", text).select(*docs.columns)
 
 
 def new_ledger_dir(spark: SparkSession) -> str:
