@@ -37,14 +37,14 @@ def balanced_shards(docs: DataFrame, shards: int, overhead: int = 16) -> DataFra
     totals = placed.groupBy("part").agg(F.sum("size").alias("part_size"), F.count(F.lit(1)).alias("part_rows"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("bytes_before"),
-                            F.coalesce(F.sum("part_rows").over(before), F.lit(0)).alias("rows_before"))
-    total = totals.agg(F.sum("part_size").alias("total"))
+                            F.coalesce(F.sum("part_rows").over(before), F.lit(0)).alias("rows_before"),
+                            F.sum("part_size").over(Window.partitionBy()).alias("total"))
 
     inside = Window.partitionBy("part").orderBy(*order)
     start = F.col("bytes_before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     ranked = (placed.join(offsets, "part")
-              .select(*order, start.alias("start"), (F.col("rows_before") + F.row_number().over(inside)).alias("rank")))
-    cut = ranked.join(total, F.lit(True)).withColumn(
+              .select(*order, "total", start.alias("start"), (F.col("rows_before") + F.row_number().over(inside)).alias("rank")))
+    cut = ranked.withColumn(
         "shard", F.floor((2 * F.col("start") + F.col("size")) * F.lit(shards).cast("decimal(10,0)")
                          / (2 * F.col("total"))).cast("int"))
     firsts = cut.groupBy("shard").agg(F.min("rank").alias("first_rank"))
