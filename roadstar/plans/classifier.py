@@ -4,8 +4,9 @@ Training rows are the start-grain star rows (one per accident part and matched
 observation) with a known severity. The split into training and held-out rows
 is by a hash of the accident id, so it is repeatable and an accident never
 lands on both sides. The model is a Spark ML pipeline: categorical columns
-are indexed and one-hot encoded, missing readings are imputed with an
-indicator, and a multinomial logistic regression is fitted, all distributed.
+are hashed to a fixed number of features, however many values they have,
+missing readings are imputed with an indicator, and a multinomial logistic
+regression is fitted, all distributed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from roadstar import REGIONS
 from roadstar.plans.star import star_inputs
 
 CATEGORICAL = ["weather_condition", "sunrise_sunset", "civil_twilight", "hour_text"]
+HASHED_FEATURES = 1024
 HELD_OUT_PERCENT = 20
 
 
@@ -45,15 +47,13 @@ def feature_rows(star: DataFrame) -> DataFrame:
 
 
 def severity_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="categories", numFeatures=HASHED_FEATURES)
     numeric = ["temperature", "humidity", "temperature_missing", "humidity_missing",
                "is_intersection", "is_traffic_signal", "distance"]
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in CATEGORICAL], outputCol="features")
+    assembler = VectorAssembler(inputCols=[*numeric, "categories"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                                family="multinomial")
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[hasher, assembler, model])
 
 
 def train(rows: DataFrame) -> PipelineModel:

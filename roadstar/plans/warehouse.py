@@ -129,11 +129,12 @@ def overwrite_table(df: DataFrame, database: str, table: str, ddl: str) -> str:
     return name
 
 
-def overwrite_partition(df: DataFrame, database: str, table: str, ddl: str, partition_by: str) -> str:
-    """Replace only the partitions of `table` that `df` holds rows for (dynamic partition overwrite)."""
-    name = ensure_table(df.sparkSession, database, table, ddl, partition_by)
+def overwrite_partition(df: DataFrame, database: str, table: str, ddl: str, partition_by: str, value: int) -> str:
+    """Replace the one partition of `table` where `partition_by` is `value`; `ddl` declares the other columns."""
+    name = ensure_table(df.sparkSession, database, table, f"{ddl}, {partition_by} BIGINT", partition_by)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in _schema(ddl).fields]
-    df.select(*cols).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    df.sparkSession.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_by} = {int(value)}) SELECT * FROM {{rows}}",
+                        rows=df.select(*cols))
     return name
 
 

@@ -6,9 +6,9 @@ checkpoint folder), and writes with an idempotent sink, so a stop and restart
 at any point neither loses rows nor writes any twice:
 
 * file sinks keep a commit log and only committed files are read back;
-* foreachBatch sinks replace only the table partition of their batch id, or
-  replace a whole table from the complete aggregate, or append after an
-  anti-join on ids, so a replayed batch rewrites the same output.
+* foreachBatch sinks write what their batch changed as the table partition of
+  its batch id, so a replayed batch rewrites the same output. Counts only grow,
+  so the largest one stored for a key is the newest.
 
 Late rows are never dropped: the deduplicating and counting operators run
 without a watermark, which is what "every row counts however late" requires.
@@ -92,8 +92,7 @@ def _write_batch(df: DataFrame, database: str, table: str, ddl: str, batch_id: i
 
     A replayed batch rewrites its own partition, so output is never doubled.
     """
-    rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    overwrite_partition(rows, database, table, ddl + ", batch_id BIGINT", "batch_id")
+    overwrite_partition(df, database, table, ddl, "batch_id", batch_id)
 
 
 def accident_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,66 +116,57 @@ def streaming_slot_counts(spark: SparkSession, source_dir: str, database: str |
     """Running count of distinct accidents per station and 3-hour window of start time.
 
     Distinct (station, window, id) triples are kept in state, then counted per
-    (station, window); each batch replaces the stored counts with the
-    complete aggregate, so late rows always count and a replay is harmless.
+    (station, window), however late they arrive. Each batch stores the counts
+    it changed.
     """
     database = database or stream_database(source_dir)
-    checkpoint, _ = stream_folders(spark, "slot_counts", source_dir)
-    table = f"`{database}`.`stream_slot_counts`"
-    ddl = "airport_code STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, accidents BIGINT"
-    ensure_table(spark, database, "stream_slot_counts", ddl)
+    checkpoint, _ = stream_folders(spark, "window_counts", source_dir)
+    ddl = "airport_code STRING, window_start TIMESTAMP_NTZ, accidents BIGINT"
+    table = ensure_table(spark, database, "stream_window_counts", ddl + ", batch_id BIGINT", "batch_id")
     stream = _cut_times(read_table_stream(spark, source_dir, ACCIDENT_TABLE, ACCIDENT_REPORT_SCHEMA)) \
         .where(F.col("start_time").isNotNull()) \
         .withColumn("window_start", _slot_start("start_time"))
     counts = stream.dropDuplicates(["airport_code", "window_start", "id"]) \
         .groupBy("airport_code", "window_start").agg(F.count(F.lit(1)).alias("accidents"))
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("window_end", F.timestamp_add("HOUR", F.lit(3), F.col("window_start")))
-        overwrite_table(out, database, "stream_slot_counts", ddl)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, database, "stream_window_counts", ddl, batch_id)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
-    return _fresh_table(spark, table).select("airport_code", "window_start", "window_end", "accidents")
+    _run(counts.writeStream.outputMode("update").foreachBatch(on_batch), checkpoint)
+    return _fresh_table(spark, table).groupBy("airport_code", "window_start").agg(F.max("accidents").alias("accidents")) \
+        .select("airport_code", "window_start",
+                F.timestamp_add("HOUR", F.lit(3), F.col("window_start")).alias("window_end"), "accidents")
 
 
 def streaming_hotspot_alerts(spark: SparkSession, source_dir: str, database: str | None = None,
                              threshold: int = 3) -> DataFrame:
     """One alert per (zip, street, 3-hour slot) when its distinct accidents first exceed the threshold.
 
-    Counts per cell run in update mode; each batch appends the cells that
-    newly cross the threshold and are not yet alerted (an anti-join against
-    the alert table, so a replayed batch alerts nothing twice), and keeps the
-    latest count of every cell. The result pairs each alert with its cell's
-    count over everything streamed.
+    Each batch stores the changed counts above the threshold, and as alerts
+    those of their cells that were not above it in an earlier batch. The result pairs
+    each alert with its cell's count over everything streamed.
     """
     database = database or stream_database(source_dir)
-    checkpoint, _ = stream_folders(spark, "hotspot_alerts", source_dir)
-    alert_ddl = "zipcode STRING, street STRING, slot_start TIMESTAMP_NTZ, alert_batch BIGINT"
-    count_ddl = "zipcode STRING, street STRING, slot_start TIMESTAMP_NTZ, accidents BIGINT"
-    alerts_name = ensure_table(spark, database, "stream_hotspot_alerts", alert_ddl)
-    counts_name = ensure_table(spark, database, "stream_cell_counts", count_ddl)
+    checkpoint, _ = stream_folders(spark, "cell_alerts", source_dir)
     cell = ["zipcode", "street", "slot_start"]
+    alert_ddl = "zipcode STRING, street STRING, slot_start TIMESTAMP_NTZ"
+    count_ddl = alert_ddl + ", accidents BIGINT"
+    alerts = ensure_table(spark, database, "stream_hotspot_alerts", alert_ddl + ", batch_id BIGINT", "batch_id")
+    busy = ensure_table(spark, database, "stream_hotspot_counts", count_ddl + ", batch_id BIGINT", "batch_id")
     stream = _cut_times(read_table_stream(spark, source_dir, ACCIDENT_TABLE, ACCIDENT_REPORT_SCHEMA)) \
         .where(F.col("zipcode").isNotNull() & F.col("street").isNotNull() & F.col("start_time").isNotNull()) \
         .withColumn("slot_start", _slot_start("start_time"))
     counts = stream.dropDuplicates(cell + ["id"]).groupBy(*cell).agg(F.count(F.lit(1)).alias("accidents"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        stored_alerts = _fresh_table(spark, alerts_name).select(*cell)
-        fresh = batch.where(F.col("accidents") > F.lit(threshold)).select(*cell) \
-            .join(stored_alerts, cell, "left_anti").withColumn("alert_batch", F.lit(batch_id).cast("long"))
-        fresh.write.insertInto(alerts_name)
-        kept = _fresh_table(spark, counts_name).join(batch.select(*cell), cell, "left_anti")
-        overwrite_table(kept.unionByName(batch.select(*cell, "accidents")), database, "stage_cell_counts",
-                        count_ddl)
-        overwrite_table(_fresh_table(spark, f"`{database}`.`stage_cell_counts`"), database, "stream_cell_counts",
-                        count_ddl)
-        batch.unpersist()
+        _write_batch(batch.where(F.col("accidents") > threshold), database, "stream_hotspot_counts", count_ddl, batch_id)
+        stored = _fresh_table(spark, busy)
+        now, before = (stored.where(c).select(*cell) for c in (F.col("batch_id") == batch_id, F.col("batch_id") < batch_id))
+        _write_batch(now.join(before, cell, "left_anti"), database, "stream_hotspot_alerts", alert_ddl, batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(on_batch), checkpoint)
-    return _fresh_table(spark, alerts_name).join(_fresh_table(spark, counts_name), cell) \
-        .select(*cell, "accidents")
+    newest = _fresh_table(spark, busy).groupBy(*cell).agg(F.max("accidents").alias("accidents"))
+    return _fresh_table(spark, alerts).select(*cell).join(newest, cell).select(*cell, "accidents")
 
 
 def streaming_nearest_weather(spark: SparkSession, source_dir: str,
@@ -210,24 +200,26 @@ def weather_log_stream_load(spark: SparkSession, source_dir: str,
                             database: str | None = None) -> DataFrame:
     """Stream the weather log into w_weather, each observation once; rejects to weather_rejects_stream.
 
-    New observations are appended after an anti-join on their id against the
-    stored table, so repeats, late copies and replayed batches add nothing,
-    and an id never changes once written.
+    The observations seen are kept in the stream's state by all their values,
+    so repeats and late copies add nothing, and a batch writes only what is
+    new. Rejected lines are a stream of their own over the same log.
     """
     database = database or stream_database(source_dir)
-    checkpoint, _ = stream_folders(spark, "weather_log", source_dir)
-    table = ensure_table(spark, database, "w_weather", WAREHOUSE_DDL["w_weather"])
-    stream = read_table_stream(spark, source_dir, WEATHER_TABLE, WEATHER_LOG_SCHEMA)
-
-    def on_batch(lines: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(lines)
-        _write_batch(classified.where(F.col("reason").isNotNull()).select("value", "reason"),
-                     database, "weather_rejects_stream", "value STRING, reason STRING", batch_id)
-        complete = classified.where(
-            F.col("reason").isNull() & (F.col("temperature_text") != "~") & (F.col("humidity_text") != "~"))
-        obs = complete.select(*OBSERVATION_COLUMNS).distinct().withColumn("id", observation_key())
-        fresh = obs.join(_fresh_table(spark, table).select("id"), "id", "left_anti")
-        fresh.select(*OBSERVATION_COLUMNS, "id").write.insertInto(table)
-
-    _run(stream.writeStream.foreachBatch(on_batch), checkpoint)
-    return _fresh_table(spark, table)
+    table = ensure_table(spark, database, "w_weather", WAREHOUSE_DDL["w_weather"] + ", batch_id BIGINT", "batch_id")
+    classified = classify_lines(read_table_stream(spark, source_dir, WEATHER_TABLE, WEATHER_LOG_SCHEMA))
+    complete = classified.where(
+        F.col("reason").isNull() & (F.col("temperature_text") != "~") & (F.col("humidity_text") != "~"))
+    # Adding zero makes -0.0 and 0.0 one value.
+    readings = {c: F.col(c) + F.lit(0.0) for c in ("temperature", "humidity")}
+    fresh = complete.select(*OBSERVATION_COLUMNS).withColumns(readings).dropDuplicates(OBSERVATION_COLUMNS)
+    rejected = classified.where(F.col("reason").isNotNull()).select("value", "reason")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.withColumn("id", observation_key()), database, "w_weather", WAREHOUSE_DDL["w_weather"], batch_id)
+
+    def store_rejected(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, database, "weather_rejects_stream", "value STRING, reason STRING", batch_id)
+
+    _run(fresh.writeStream.foreachBatch(store), stream_folders(spark, "observations", source_dir)[0])
+    _run(rejected.writeStream.foreachBatch(store_rejected), stream_folders(spark, "rejected_lines", source_dir)[0])
+    return _fresh_table(spark, table).drop("batch_id")

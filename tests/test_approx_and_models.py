@@ -55,3 +55,17 @@ def test_classifier_is_no_worse_than_the_majority_class(spark):
     accuracy = preds.where(F.col("severity") == F.col("predicted_severity")).count() / n
     majority = preds.groupBy("severity").count().agg(F.max("count")).first()[0] / n
     assert accuracy >= majority - 0.02
+
+
+def test_classifier_finds_a_planted_signal(spark):
+    # Made up: severity follows the weather alone, in equal shares.
+    rows = spark.range(2000).select(
+        F.col("id").cast("string").alias("id"), F.lit("2020-01-01 00:00:00").cast("timestamp_ntz").alias("time"),
+        (F.col("id") % 4 + 1).cast("int").alias("severity"), F.lit(50.0).alias("temperature"), F.lit(None).cast("double").alias("humidity"),
+        F.lit(False).alias("is_intersection"), F.lit(False).alias("is_traffic_signal"), F.lit(0.0).alias("distance"),
+        F.element_at(F.array(*map(F.lit, ("Clear", "Rain", "Snow", "Fog"))), (F.col("id") % 4 + 1).cast("int")).alias("weather_condition"),
+        F.lit("Day").alias("sunrise_sunset"), F.lit("Day").alias("civil_twilight"))
+    features = classifier.feature_rows(rows)
+    found = classifier.held_out_predictions(classifier.train(features), features)
+    assert found.count() > 300
+    assert found.where("severity = predicted_severity").count() == found.count()

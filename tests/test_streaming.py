@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
-from roadstar.plans import accidents, star_jobs, weather
+from conftest import duck_query, rows_of
+from roadstar.plans import accidents, duckdb_sql, star_jobs, weather
 from roadstar.sources.inputs import read_accident_reports, read_weather_log
 from roadstar.streaming import jobs
 
@@ -73,3 +73,25 @@ def test_streaming_nearest_weather_equals_batch(spark, sf001):
     got = jobs.streaming_nearest_weather(spark, sf001).toPandas()
     want = star_jobs.nearest_weather_match_start(spark, sf001).toPandas()
     assert rows_of(got) == rows_of(want)
+
+
+def test_batch_that_stops_after_writing_is_repeated_without_harm(spark, sf001, scratch, monkeypatch):
+    folder = f"{scratch}/stopped_src"
+    os.makedirs(folder)
+    for table in ("accident_reports", "weather_log"):
+        pq.write_table(pq.read_table(f"{sf001}/{table}.parquet"), f"{folder}/{table}.parquet")
+    whole = jobs._write_batch
+
+    def write_and_stop(*args):
+        whole(*args)
+        raise RuntimeError("stopped for the test")
+
+    for job in (jobs.streaming_hotspot_alerts, jobs.weather_log_stream_load):
+        monkeypatch.setattr(jobs, "_write_batch", write_and_stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            job(spark, folder)
+        monkeypatch.setattr(jobs, "_write_batch", whole)
+    assert rows_of(jobs.streaming_hotspot_alerts(spark, folder).toPandas()) == rows_of(
+        duck_query(sf001, duckdb_sql.STREAMING_HOTSPOT_ALERTS_SQL))
+    assert rows_of(jobs.weather_log_stream_load(spark, folder).toPandas()) == rows_of(
+        weather.weather_dimension_job(spark, sf001).toPandas())
