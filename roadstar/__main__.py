@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--database", default=warehouse.DEFAULT_DATABASE)
     refresh.add_argument("--grain", choices=("start", "slots"), default="start")
     refresh.add_argument("--regions", nargs="+", default=list(REGIONS), choices=REGIONS)
+    refresh.add_argument("--files", action="store_true", help="the source holds regional CSV files and a text log")
     job = sub.add_parser("job", help="run one report and write it as Parquet")
     job.add_argument("name", choices=sorted(JOBS))
     job.add_argument("--source", required=True)
@@ -45,7 +46,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"roadstar-{args.command}").getOrCreate()
     if args.command == "refresh":
-        counts = warehouse.refresh_warehouse(spark, args.source, args.database, args.grain, args.regions)
+        rebuild = warehouse.refresh_from_files if args.files else warehouse.refresh_warehouse
+        counts = rebuild(spark, args.source, args.database, args.grain, args.regions)
         print(json.dumps({r.table_name: r.row_count for r in counts.collect()}))
     else:
         JOBS[args.name](spark, args.source).write.parquet(args.output)

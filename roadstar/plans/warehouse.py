@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadstar import REGIONS
-from roadstar.plans.accidents import dedup_accidents, make_parts, parts_for, project_accidents, zips_for
+from roadstar.plans.accidents import dedup_accidents, dedup_zips, make_parts, parts_for, project_accidents, zips_for
 from roadstar.plans.star import (
     FACT_COLUMNS,
     aggregate_facts,
@@ -39,7 +39,7 @@ from roadstar.plans.star import (
 )
 from roadstar.plans.weather import classify_lines, weather_dimension
 from roadstar.schemas import ACCIDENT_REPORT_SCHEMA, WAREHOUSE_DDL, WAREHOUSE_TABLES
-from roadstar.sources.inputs import read_accident_reports, read_weather_log
+from roadstar.sources.inputs import read_accident_reports, read_raw_files, read_weather_log
 
 DEFAULT_DATABASE = "roadstar_warehouse"
 SESSION_DATABASE = "roadstar_session"  # its dimensions cover few regions, so they stay apart from the warehouse
@@ -270,20 +270,33 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, database: str = DEFA
     return table_counts(rebuild_tables(spark, source_dir, database, grain, regions))
 
 
+def refresh_from_files(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE,
+                       grain: str = "start", regions: Iterable[str] = REGIONS) -> DataFrame:
+    """Rebuild the warehouse from regional CSV files and a text log; returns row counts per table."""
+    reports, zips, lines = read_raw_files(spark, folder, regions)
+    return table_counts(rebuild_from(reports, dedup_zips(zips), lines, database, grain))
+
+
 def rebuild_tables(spark: SparkSession, source_dir: str, database: str, grain: str,
                    regions: Iterable[str] = REGIONS, include_facts: bool = True) -> dict[str, DataFrame]:
-    """Rebuild the warehouse from the raw inputs in `source_dir`; returns the tables this run stored.
+    """Rebuild the warehouse from the raw tables in `source_dir`; returns the tables this run stored."""
+    return rebuild_from(read_accident_reports(spark, source_dir, regions), zips_for(spark, source_dir),
+                        read_weather_log(spark, source_dir), database, grain, include_facts)
+
+
+def rebuild_from(reports: DataFrame, zips: DataFrame, lines: DataFrame, database: str, grain: str,
+                 include_facts: bool = True) -> dict[str, DataFrame]:
+    """Rebuild the warehouse from raw reports, one gazetteer row per zip code and log lines.
 
     Rejected weather-log lines are written to the side table weather_rejects
     instead of failing the job. The narrow deduplicated accidents are
     persisted for the duration of the refresh because four tables read them.
     """
-    projected = project_accidents(dedup_accidents(read_accident_reports(spark, source_dir, regions))) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    lines = read_weather_log(spark, source_dir)
+    spark = reports.sparkSession
+    projected = project_accidents(dedup_accidents(reports)).persist(StorageLevel.MEMORY_AND_DISK)
     run = new_run(spark, database)
     try:
-        tables = stage_warehouse(projected, zips_for(spark, source_dir), lines, run, grain, include_facts)
+        tables = stage_warehouse(projected, zips, lines, run, grain, include_facts)
     finally:
         projected.unpersist()
     return {t: df for t, df in promote(spark, database, run, tables).items() if t in WAREHOUSE_TABLES}

@@ -32,6 +32,12 @@ ACCIDENT_TABLE = "accident_reports"
 ZIP_TABLE = "zip_places"
 WEATHER_TABLE = "weather_log"
 
+#: Quoted fields may hold quotes (doubled), commas and line breaks. An empty field is null; a quoted empty one is
+#: empty text, which Spark can only tell apart through a mark of its own.
+EMPTY_TEXT = "\u0001empty\u0001"
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "emptyValue": EMPTY_TEXT,
+               "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+
 
 def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
@@ -89,8 +95,7 @@ def read_accident_csv(spark: SparkSession, paths_by_region: Mapping[str, str],
     ])
     frames = []
     for region in _check_regions(paths_by_region):
-        reader = spark.read.option("header", True) \
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        reader = spark.read.options(**CSV_OPTIONS)
         if infer_schema:
             raw = reader.option("inferSchema", True).option("preferDate", False) \
                 .csv(paths_by_region[region])
@@ -99,7 +104,7 @@ def read_accident_csv(spark: SparkSession, paths_by_region: Mapping[str, str],
         else:
             raw = reader.schema(csv_schema).option("enforceSchema", True).csv(paths_by_region[region]) \
                 .toDF(*ACCIDENT_COLUMNS)
-        frames.append(raw.withColumn("region", F.lit(region)))
+        frames.append(_restore_empty_text(raw).withColumn("region", F.lit(region)))
     return _union_or_empty(spark, frames, ACCIDENT_REPORT_SCHEMA).withColumns({
         "start_time": cut_to_second(F.col("start_time")),
         "end_time": cut_to_second(F.col("end_time")),
@@ -110,8 +115,7 @@ def read_zip_csv(spark: SparkSession, paths_by_region: Mapping[str, str]) -> Dat
     """Gazetteer rows from per-region CSV files, read by header name as text."""
     frames = []
     for region in _check_regions(paths_by_region):
-        raw = (spark.read.option("header", True).option("inferSchema", False)
-               .csv(paths_by_region[region]))
+        raw = _restore_empty_text(spark.read.options(**CSV_OPTIONS).csv(paths_by_region[region]))
         by_lower = {c.lower(): c for c in raw.columns}
         cols = [
             (F.col(f"`{by_lower[h.lower()]}`") if h.lower() in by_lower else F.lit(None))
@@ -127,6 +131,26 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_raw_files(spark: SparkSession, folder: str,
+                   regions: Iterable[str] = REGIONS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(accident reports, gazetteer, log lines) from raw files.
+
+    `folder` holds accidents_<region>.csv and zips_<region>.csv for every
+    region, and weather.txt; each may be a folder of files. The gazetteer is
+    always read whole. A file with line breaks inside fields cannot be split
+    among tasks, so large regions should come as many files.
+    """
+    base = folder.rstrip("/")
+    return (read_accident_csv(spark, {r: f"{base}/accidents_{r}.csv" for r in regions}),
+            read_zip_csv(spark, {r: f"{base}/zips_{r}.csv" for r in REGIONS}),
+            read_log_text(spark, f"{base}/weather.txt"))
+
+
+def _restore_empty_text(df: DataFrame) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.replace(EMPTY_TEXT, "", subset=texts) if texts else df
+
+
 def _union_or_empty(spark: SparkSession, frames: list[DataFrame], schema: T.StructType) -> DataFrame:
     if not frames:
         return spark.createDataFrame([], schema)
