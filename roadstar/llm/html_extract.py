@@ -1,8 +1,8 @@
 """Main text of web pages: marked-up furniture goes, and so do blocks that a site repeats on its pages.
 
 A page is read into elements. Menus, footers, adverts, comments and the like
-are known by their tag, role, class or id; if the page marks its article, only
-that is kept. What is left may still hold furniture that nothing marks: every
+are known by their tag, role, class or id, unless they surround the page's
+article; if the page marks its article, only that is kept. What is left may still hold furniture that nothing marks: every
 element subtree is hashed, Spark counts on how many different pages of a host
 each hash occurs, and subtrees found on many of them are deleted.
 """
@@ -40,6 +40,8 @@ FURNITURE_WORDS = frozenset(
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split())
+#: Furniture that never surrounds a whole page; a form or an element with a telling class may.
+PARTS = FURNITURE_TAGS - {"form", "head"}
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr tbody".split()) | INLINE
 #: A start tag of the key ends an open element of the value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -64,17 +66,54 @@ class Page:
     """The text pieces of a page that no marked furniture holds, and the element subtrees around them."""
 
     def __init__(self, html: str):
-        self.parents, self.tags, self.digests, self.in_article = [0], [""], [0], [False]
-        self.pieces: list[tuple[int, str]] = []  # (element, text); block edges are spaces
-        self._read(html)
+        spared: set[int] = set()
+        self._read(html, spared)
+        for tag in ("main", "article"):  # an article may lie in furniture inside the main element
+            if self.hidden_articles and (around := self._around_hidden(tag)):
+                spared |= around
+                self._read(html, spared)
+        self._keep_article()
+
+    def _keep_article(self) -> None:
         if any(self.in_article[element] for element, _ in self.pieces):
             self.pieces = [piece for piece in self.pieces if self.in_article[piece[0]]]
 
-    def _read(self, html: str) -> None:
+    def _around_hidden(self, tag: str) -> set[int]:
+        """The page's main element or article, if furniture hides it, and the elements around it.
+
+        A main element always counts. An article may also be a teaser in a
+        box, so it needs more text than all that is kept without it; so does
+        nothing inside a menu, an aside and the like, unless the rest is empty.
+        """
+        kept = [text for element, text in self.pieces if self.in_article[element]]
+        if not any(map(str.strip, kept)):
+            kept = [text for _, text in self.pieces]
+        kept_chars = sum(len(text.strip()) for text in kept)
+        found, most = set(), 0
+        for element in self.hidden_articles:
+            around, at = {element}, self.parents[element]
+            while at:
+                around.add(at)
+                at = self.parents[at]
+            tags = {self.tags[at] for at in around - {element}}
+            if (self.tags[element] == "article") != (tag == "article") or "article" in tags or self.chars[element] <= most:
+                continue
+            if not kept_chars or tags.isdisjoint(PARTS) and (tag == "main" or self.chars[element] > kept_chars):
+                found, most = around, self.chars[element]
+        return found
+
+    def _read(self, html: str, spared: set[int]) -> None:
+        """Read the page anew; the elements in `spared` are no furniture."""
+        self.parents, self.tags, self.digests, self.in_article = [0], [""], [0], [False]
+        self.pieces: list[tuple[int, str]] = []  # (element, text); block edges are spaces
+        self.hidden_articles: list[int] = []
+        self.chars = [0]  # text in each element, hidden or not
         open_elements, hashers = [0], [xxhash.xxh64()]
         hidden_from = 0  # depth at which furniture began, or 0
 
         def text(raw: str) -> None:
+            if self.hidden_articles and self.tags[open_elements[-1]] not in RAW:
+                self.chars[open_elements[-1]] += len(raw.strip())
             if raw and not hidden_from:
                 value = unescape(raw) if "&" in raw else raw
                 self.pieces.append((open_elements[-1], value))
@@ -89,6 +128,7 @@ class Page:
             while len(open_elements) > depth:
                 element = open_elements.pop()
                 digest = hashers.pop().intdigest()
+                self.chars[open_elements[-1]] += self.chars[element]
                 self.digests[element] = digest
                 if not hidden_from:
                     hashers[-1].update(f"<{self.tags[element]} {digest}>")
@@ -122,9 +162,13 @@ class Page:
             self.parents.append(open_elements[-1])
             self.tags.append(tag)
             self.digests.append(0)
-            self.in_article.append(inside or tag in ("article", "main") or 'role="main"' in token[3])
-            if not hidden_from and _is_furniture(tag, token[3], inside):
+            self.chars.append(0)
+            marked = tag in ("article", "main") or 'role="main"' in token[3]
+            self.in_article.append(inside or marked)
+            if not hidden_from and len(self.tags) - 1 not in spared and _is_furniture(tag, token[3], inside):
                 hidden_from = len(open_elements)
+            if hidden_from and marked and not (tag == "article" and _is_furniture(tag, token[3], inside)):
+                self.hidden_articles.append(len(self.tags) - 1)
             open_elements.append(len(self.tags) - 1)
             hashers.append(xxhash.xxh64())
             if tag in RAW:

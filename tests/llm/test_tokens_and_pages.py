@@ -114,6 +114,18 @@ def test_marked_furniture_goes_and_text_is_joined():
         html_extract.Page(odd).text()
 
 
+def test_furniture_around_the_article_is_kept():
+    article = "<div class=sidebar>links</div><article><h1>H</h1><p>The text of this page</p></article>"
+    for page in ("<nav>n</nav><div class='layout has-sidebar'>{}</div><footer>f</footer>", "<form action=/>Go{}</form>",
+                 "<form><div class='layout has-sidebar'><main>{}</main></div></form>", "<main><div class=has-sidebar>{}</div></main>",
+                 "<form><div role=\"main\" class=with-sidebar>{}</div></form>", "<div class=no-ads>{}</div><article>tip</article>"):
+        assert html_extract.Page(page.format(article)).text().startswith("H The text of this page"), page
+    teaser = "<div class=related><article>Read this too</article></div><aside><article>And this long one as well</article></aside>"
+    for page in ("<main>A text of its own, {}</main>", "<div>A text of its own, {}</div>", "<article>A text of its own, {}</article>"):
+        assert html_extract.Page(page.format("") + teaser).text() == "A text of its own,"
+        assert html_extract.Page(page.format(teaser)).text() == "A text of its own,"
+
+
 def test_blocks_repeated_on_a_host_are_deleted(spark):
     words = "one two three four five six seven eight nine ten eleven twelve thirteen".split()
     page = "<body><div><span>Join our club</span></div><p>Article {0} of this site</p>{1}</body>"
