@@ -75,7 +75,8 @@ class Page:
         self._keep_article()
 
     def _keep_article(self) -> None:
-        if any(self.in_article[element] for element, _ in self.pieces):
+        """Only the pieces of the article, if it has any text."""
+        if any(self.in_article[element] and text.strip() for element, text in self.pieces):
             self.pieces = [piece for piece in self.pieces if self.in_article[piece[0]]]
 
     def _around_hidden(self, tag: str) -> set[int]:

@@ -126,6 +126,11 @@ def test_furniture_around_the_article_is_kept():
         assert html_extract.Page(page.format(teaser)).text() == "A text of its own,"
 
 
+def test_an_article_without_text_does_not_replace_the_page():
+    for empty in ("<article><img src=x></article>", "<main>\n<br> </main>", "<main><p>&nbsp;</p></main>", "<article></article>"):
+        assert html_extract.Page(f"{empty}<div>The text beside it</div>").text() == "The text beside it"
+
+
 def test_blocks_repeated_on_a_host_are_deleted(spark):
     words = "one two three four five six seven eight nine ten eleven twelve thirteen".split()
     page = "<body><div><span>Join our club</span></div><p>Article {0} of this site</p>{1}</body>"
