@@ -44,28 +44,29 @@ SELECT x >> 40 AS word, x & 1048575 AS token FROM tokens WHERE NOT live ORDER BY
 """
 
 # For long words: if no merge with the lowest token has a lower rank (`steady`), all its pairs are contracted in one
-# step. Of pairs that overlap in a row, every second one counts, from the left.
+# step. Of pairs that overlap in a row, every second one counts, from the left. Here the offset has 32 bits, more than
+# any text needs, and the word 11.
 CONTRACT_LONG = """
 WITH RECURSIVE tokens(x, live) AS (
-    SELECT (word << 40) | (pos << 20) | token, true FROM word_bytes
+    SELECT (word << 52) | (pos << 20) | token, true FROM word_bytes
   UNION ALL
     (WITH pairs AS MATERIALIZED (
         SELECT here.x, here.place, merges.rank, merges.steady,
-               min(merges.rank) OVER (PARTITION BY here.x >> 40) AS lowest
+               min(merges.rank) OVER (PARTITION BY here.x >> 52) AS lowest
         FROM (SELECT x, lead(x) OVER (ORDER BY x) AS next, row_number() OVER (ORDER BY x) AS place
               FROM tokens WHERE live) AS here
-        LEFT JOIN merges ON here.next >> 40 = here.x >> 40
+        LEFT JOIN merges ON here.next >> 52 = here.x >> 52
                         AND merges.pair = ((here.x & 1048575) << 20 | (here.next & 1048575))),
       runs AS MATERIALIZED (
         SELECT *, place - coalesce(max(CASE WHEN rank = lowest THEN NULL ELSE place END) OVER upto, 0) AS in_run,
-               count(CASE WHEN rank = lowest THEN 1 END) OVER (PARTITION BY x >> 40 ORDER BY x) AS nth
+               count(CASE WHEN rank = lowest THEN 1 END) OVER (PARTITION BY x >> 52 ORDER BY x) AS nth
         FROM pairs WINDOW upto AS (ORDER BY x)),
       chosen AS MATERIALIZED (
         SELECT *, coalesce(rank = lowest AND (nth = 1 OR steady AND in_run % 2 = 1), false) AS contracts FROM runs)
     SELECT CASE WHEN contracts THEN ((x >> 20) << 20) | rank ELSE x END, lowest IS NOT NULL
     FROM (SELECT *, lag(contracts, 1, false) OVER (ORDER BY x) AS absorbed FROM chosen)
     WHERE NOT absorbed))
-SELECT x >> 40 AS word, x & 1048575 AS token FROM tokens WHERE NOT live ORDER BY x
+SELECT x >> 52 AS word, x & 1048575 AS token FROM tokens WHERE NOT live ORDER BY x
 """
 
 DECODE = """
@@ -75,6 +76,7 @@ FROM doc_tokens JOIN vocabulary USING (token) GROUP BY doc ORDER BY doc
 
 LONG_WORD = 64
 WORDS_AT_ONCE = 50_000
+LONG_WORDS_AT_ONCE = 2_000
 
 
 class BytePairCodec:
@@ -129,9 +131,9 @@ class BytePairCodec:
                 ids[word] = known
             else:
                 (short if len(data) < LONG_WORD else long).append(word)
-        for words, sql in ((short, CONTRACT), (long, CONTRACT_LONG)):
-            for start in range(0, len(words), WORDS_AT_ONCE):
-                some = words[start:start + WORDS_AT_ONCE]
+        for words, sql, most in ((short, CONTRACT, WORDS_AT_ONCE), (long, CONTRACT_LONG, LONG_WORDS_AT_ONCE)):
+            for start in range(0, len(words), most):
+                some = words[start:start + most]
                 ids.update(zip(some, self.contract([word.encode() for word in some], sql)))
         return (b"".join(map(ids.__getitem__, words)) for words in split)
 

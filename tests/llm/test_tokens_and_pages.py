@@ -34,6 +34,17 @@ def test_ids_match_and_decode_to_the_text(ranks, encoding):
     assert codec.decode(encoded) == [t.encode() for t in texts]
 
 
+def test_runs_of_over_a_million_bytes(ranks, encoding):
+    codec = byte_bpe.BytePairCodec(ranks)
+    for sign in "-a ":
+        run, other = sign * ((1 << 20) + 77), "=-" * 50  # the other word shares the run's query
+        encoded = codec.encode([run, other])
+        # The run is one word, too long for the library's own splitting.
+        assert encoded[0] == np.array(encoding._encode_single_piece(run), dtype="<u4").tobytes()
+        assert encoded[1] == np.array(encoding.encode_ordinary(other), dtype="<u4").tobytes()
+        assert codec.decode(encoded) == [run.encode(), other.encode()]
+
+
 def test_tokenised_documents(spark, ranks, encoding):
     texts = [None, *odd_texts(30)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
