@@ -3,8 +3,9 @@
 A page is read into elements. Menus, footers, adverts, comments and the like
 are known by their tag, role, class or id, unless they surround the page's
 article; if the page marks its article, only that is kept. What is left may still hold furniture that nothing marks: every
-element subtree is hashed, Spark counts on how many different pages of a host
-each hash occurs, and subtrees found on many of them are deleted.
+element subtree is hashed, Spark counts on how many different pages of a host,
+and of each section of it, each hash occurs, and subtrees found on many of them
+are deleted.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from html import unescape
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstar.llm.inputs import read_table
@@ -221,56 +222,82 @@ def _signed(digest: int) -> int:
 
 
 def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """(host, templates): hashes of subtrees on at least `min_pages` and `min_share` of a host's different pages.
+    """(host, section, templates): hashes of subtrees on at least `min_pages` and `min_share` of the different pages.
 
-    Pages with the same text count once, so copies of an article do not make it
-    a template. A host's list is at most 1/`min_share` times as long as its
-    pages have subtrees on average.
+    They are counted over each host, with an empty section, and over each of
+    its sections, whose lists leave out what the host's list has. Pages with
+    the same text count once, so copies of an article do not make it a
+    template. A list is at most 1/`min_share` times as long as its pages have
+    subtrees on average.
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             read = [Page(html or "") for html in batch["html"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["host"], pa.array([_signed(xxhash.xxh64_intdigest(page.text())) for page in read], pa.int64()),
+                [batch["host"], batch["section"],
+                 pa.array([_signed(xxhash.xxh64_intdigest(page.text())) for page in read], pa.int64()),
                  pa.array([list(map(_signed, page.subtrees())) for page in read], pa.list_(pa.int64()))],
-                ["host", "page", "subtrees"])
-
-    hashed = (pages.where("host <> ''").select("host", "html")
-              .mapInArrow(hashes, "host string, page bigint, subtrees array<bigint>"))
-    # The hash 0 stands for the page itself, so one count gives the pages of a host as well.
-    counts = (hashed.select("host", "page", F.explode(F.array_append("subtrees", F.lit(0).cast("long"))).alias("subtree"))
-              .distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages))
-    per_host = counts.groupBy("host").agg(
-        F.max(F.when(F.col("subtree") == 0, F.col("pages"))).alias("all_pages"))
-    return (counts.where("subtree <> 0").join(per_host, "host").where(F.col("pages") >= min_share * F.col("all_pages"))
-            .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
+                ["host", "section", "page", "subtrees"])
+
+    hashed = (pages.where("host <> ''").select("host", "section", "html")
+              .mapInArrow(hashes, "host string, section string, page bigint, subtrees array<bigint>"))
+    # The hash 0 stands for the page itself, so one count gives the pages of a host or section as well.
+    counts = (hashed.select("host", F.explode(F.array(F.lit(""), "section")).alias("section"), "page", "subtrees")
+              .select("host", "section", "page", F.explode(F.array_append("subtrees", F.lit(0).cast("long"))).alias("subtree"))
+              .distinct().groupBy("host", "section", "subtree").agg(F.count(F.lit(1)).alias("pages"))
+              .where(F.col("pages") >= min_pages))
+    sizes = counts.where("subtree = 0").select("host", "section", F.col("pages").alias("all_pages"))
+    first_section = F.min("section").over(Window.partitionBy("host", "subtree"))
+    return (counts.where("subtree <> 0").join(sizes, ["host", "section"])
+            .where(F.col("pages") >= min_share * F.col("all_pages"))
+            .withColumn("first_section", first_section).where("section = '' or first_section <> ''")
+            .groupBy("host", "section").agg(F.collect_list("subtree").alias("templates")))
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of pages that follow the templates of their host and section."""
+    at, of_host, of_section = ("", 0, ""), frozenset(), frozenset()
+    for batch in batches:
+        rows, texts = [], []
+        places = zip(*(batch[name].to_pylist() for name in ("host", "deal", "section")))
+        for row, (place, templates, html) in enumerate(zip(places, batch["templates"].to_pylist(), batch["html"].to_pylist())):
+            if place[:2] != at[:2]:
+                of_host = of_section = frozenset()
+            elif place != at:
+                of_section = of_host
+            at = place
+            if templates is None:
+                rows.append(row)
+                texts.append(Page(html or "").text(of_section))
+            else:
+                of_section = of_host | {template % (1 << 64) for template in templates}
+                of_host = of_host if place[2] else of_section
+        yield pa.RecordBatch.from_arrays(
+            [batch["page_id"].take(pa.array(rows, pa.int64())), batch["url"].take(pa.array(rows, pa.int64())),
+             pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.5) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of page_id, url and html.
 
     A null or empty page, and one without an article, gives an empty text.
-    Pages without a readable host lose marked furniture only. Other columns
-    are not read; repeated rows stay repeated.
+    Pages without a readable host lose marked furniture only. The section of a
+    page is the first folder of its path. Other columns are not read; repeated
+    rows stay repeated.
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit(""))
-    hosted = pages.select("page_id", "url", "html", host.alias("host"))
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [Page(html or "").text(frozenset(t % (1 << 64) for t in templates or ()))
-                     for html, templates in zip(batch["html"].to_pylist(), batch["templates"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()),
-                                              pa.array(list(map(len, texts)), pa.int64())], ["page_id", "url", "text", "n_chars"])
+    folder = F.coalesce(F.regexp_extract("url", r"^[^/?#]*://[^/?#]*/([^/?#]+)/", 1), F.lit(""))
+    hosted = pages.select("page_id", "url", "html", host.alias("host"), F.concat(F.lit("/"), folder).alias("section"))
 
-    # One host may have a third of all pages: they are dealt over many tasks, and each gets the host's short list.
+    # One host may have a third of all pages: they are dealt over many tasks, and each gets the host's short lists. Lists
+    # and pages are sorted together, so the pages move once for the lists of both host and section.
     deals = min(256, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     templates = site_templates(hosted, min_pages, min_share).withColumn(
         "deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(deals - 1).cast("long"))))
     dealt = hosted.withColumn("deal", F.pmod(F.xxhash64("page_id", "url"), F.lit(deals).cast("long")))
-    return (dealt.join(templates, ["host", "deal"], "left")
-            .select("page_id", "url", "html", "templates")
-            .mapInArrow(extract, "page_id bigint, url string, text string, n_chars bigint"))
+    return (dealt.unionByName(templates, allowMissingColumns=True).repartition("host", "deal")
+            .sortWithinPartitions("host", "deal", "section", F.col("templates").isNull())
+            .mapInArrow(_extract, "page_id bigint, url string, text string, n_chars bigint"))
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

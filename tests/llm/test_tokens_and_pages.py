@@ -155,3 +155,16 @@ def test_blocks_repeated_on_a_host_are_deleted(spark):
         assert got[i].text == f"Article {w} of this site" + " a licence" * (i < 5)
     assert got[100].text == "Join our club Article copy of this site" and got[200].text.startswith("Join our club")
     assert (got[201].text, got[201].n_chars, got[202].text) == ("", 0, "")
+
+
+def test_blocks_repeated_in_a_section_are_deleted(spark):
+    page = "<body><div>All of this site</div>{}<p>Page {} of {}</p></body>"
+    rows = [(100 * n + i, f"https://a.example/{part}{i}.html", page.format(f"<div>More from {part}</div>" * (i < 11), i, part))
+            for n, part in enumerate(["news/", "sport/", "", "films/"]) for i in range(12)]
+    rows += [(900 + i, f"https://b.example/news/{i}", page.format("<div>More from news/</div>", i, "b")) for i in range(5)]
+    got = {r.page_id: r.text for r in html_extract.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(got) == len(rows)
+    for n, part in enumerate(["news/", "sport/", "", "films/"]):
+        assert [got[100 * n + i] for i in range(12)] == [f"Page {i} of {part}".strip() for i in range(12)]
+    assert got[900] == "All of this site More from news/ Page 0 of b"
