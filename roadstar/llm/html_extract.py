@@ -44,6 +44,9 @@ INLINE = frozenset(
 #: Furniture that never surrounds a whole page; a form or an element with a telling class may.
 PARTS = FURNITURE_TAGS - {"form", "head"}
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr tbody".split()) | INLINE
+#: Prose that may be a notice; headings and cells are labels, which good pages repeat.
+PASSAGES = frozenset("p li blockquote pre".split())
+LABELS = PROSE - PASSAGES
 #: A start tag of the key ends an open element of the value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
@@ -196,13 +199,17 @@ class Page:
             return " ".join("".join(text for _, text in self.pieces).split())
         gone = [False] * len(self.tags)
         for element in range(1, len(self.tags)):  # parents come before their children
-            gone[element] = gone[self.parents[element]] or self._removable(element) and self.digests[element] in templates
+            gone[element] = gone[self.parents[element]] or self._removable(element) and self._hash(element) in templates
         return " ".join("".join(text for element, text in self.pieces if not gone[element]).split())
 
     def _removable(self, element: int) -> bool:
-        """Anything a page does not mark as its article, and inside an article all but the article and its prose."""
+        """Anything a page does not mark as its article, and inside an article whole passages and all that is not prose."""
         return self.tags[element] not in ("html", "body", "article", "main") and not (
-            self.in_article[element] and self.tags[element] in PROSE)
+            self.in_article[element] and self.tags[element] in LABELS)
+
+    def _hash(self, element: int) -> int:
+        """The digest, with its lowest bit set for a passage of an article and for nothing else."""
+        return self.digests[element] >> 1 << 1 | (self.in_article[element] and self.tags[element] in PASSAGES)
 
     def subtrees(self) -> set[int]:
         """Hashes of the removable subtrees that hold text."""
@@ -212,7 +219,7 @@ class Page:
                 while element and element not in seen:
                     seen.add(element)
                     if self._removable(element):
-                        found.add(self.digests[element])
+                        found.add(self._hash(element))
                     element = self.parents[element]
         return found
 
@@ -221,11 +228,13 @@ def _signed(digest: int) -> int:
     return digest - (1 << 64) if digest >> 63 else digest
 
 
-def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def site_templates(pages: DataFrame, min_pages: int, min_share: float, min_passage_share: float) -> DataFrame:
     """(host, section, templates): hashes of subtrees on at least `min_pages` and `min_share` of the different pages.
 
     They are counted over each host, with an empty section, and over each of
-    its sections, whose lists leave out what the host's list has. Pages with
+    its sections, whose lists leave out what the host's list has. Passages of
+    articles may be quoted on many pages, so they are counted over the host
+    only and must be on `min_passage_share` of its pages. Pages with
     the same text count once, so copies of an article do not make it a
     template. A list is at most 1/`min_share` times as long as its pages have
     subtrees on average.
@@ -241,15 +250,16 @@ def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFr
 
     hashed = (pages.where("host <> ''").select("host", "section", "html")
               .mapInArrow(hashes, "host string, section string, page bigint, subtrees array<bigint>"))
+    passage = F.col("subtree").bitwiseAND(F.lit(1)) == 1
     # The hash 0 stands for the page itself, so one count gives the pages of a host or section as well.
     counts = (hashed.select("host", F.explode(F.array(F.lit(""), "section")).alias("section"), "page", "subtrees")
               .select("host", "section", "page", F.explode(F.array_append("subtrees", F.lit(0).cast("long"))).alias("subtree"))
-              .distinct().groupBy("host", "section", "subtree").agg(F.count(F.lit(1)).alias("pages"))
+              .where((F.col("section") == "") | ~passage).distinct().groupBy("host", "section", "subtree").agg(F.count(F.lit(1)).alias("pages"))
               .where(F.col("pages") >= min_pages))
     sizes = counts.where("subtree = 0").select("host", "section", F.col("pages").alias("all_pages"))
     first_section = F.min("section").over(Window.partitionBy("host", "subtree"))
     return (counts.where("subtree <> 0").join(sizes, ["host", "section"])
-            .where(F.col("pages") >= min_share * F.col("all_pages"))
+            .where(F.col("pages") >= F.when(passage, min_passage_share).otherwise(min_share) * F.col("all_pages"))
             .withColumn("first_section", first_section).where("section = '' or first_section <> ''")
             .groupBy("host", "section").agg(F.collect_list("subtree").alias("templates")))
 
@@ -277,7 +287,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.5) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.5,
+                      min_passage_share: float = 0.9) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of page_id, url and html.
 
     A null or empty page, and one without an article, gives an empty text.
@@ -292,7 +303,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
     # One host may have a third of all pages: they are dealt over many tasks, and each gets the host's short lists. Lists
     # and pages are sorted together, so the pages move once for the lists of both host and section.
     deals = min(256, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    templates = site_templates(hosted, min_pages, min_share).withColumn(
+    templates = site_templates(hosted, min_pages, min_share, min_passage_share).withColumn(
         "deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(deals - 1).cast("long"))))
     dealt = hosted.withColumn("deal", F.pmod(F.xxhash64("page_id", "url"), F.lit(deals).cast("long")))
     return (dealt.unionByName(templates, allowMissingColumns=True).repartition("host", "deal")

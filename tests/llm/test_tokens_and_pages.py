@@ -168,3 +168,12 @@ def test_blocks_repeated_in_a_section_are_deleted(spark):
     for n, part in enumerate(["news/", "sport/", "", "films/"]):
         assert [got[100 * n + i] for i in range(12)] == [f"Page {i} of {part}".strip() for i in range(12)]
     assert got[900] == "All of this site More from news/ Page 0 of b"
+
+
+def test_notices_in_nearly_all_articles_of_a_host_are_deleted(spark):
+    page = "<article><h2>Story</h2><p>Page {}</p>{}{}<ul><li>All rights reserved</ul></article>"
+    rows = [(i, f"https://a.example/{i}", page.format(i, "<p>Join our club</p>" * (i > 0), "<p>A quote</p>" * (i < 15)))
+            for i in range(20)]
+    got = {r.page_id: r.text for r in html_extract.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story Page {i}" + " A quote" * (i < 15) for i in range(20)}
