@@ -31,13 +31,26 @@ class Rule:
     min_chars: int = 1
 
 
-RULES = (
+BASE_RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     # A run too short to count can hold no longer one, so the length can stand in the pattern.
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+#: The base rules come first, so a span's rule number tells whether it is one of theirs.
+RULES = BASE_RULES + (
+    # Up to the end mark; if that is missing, as far as the lines of the key go.
+    Rule("private_key", r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+                        r"(?:[\s\S]{0,50000}?-----END [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----|(?:\s{1,4}[A-Za-z0-9+/=]{16,}){0,1000})"),
+    # GitHub, GitLab, Slack, Stripe, Google, npm, PyPI, Hugging Face, SendGrid, model providers, temporary AWS keys.
+    Rule("provider_token", r"(?<![A-Za-z0-9_])(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,}|glpat-[A-Za-z0-9_-]{20,}"
+                           r"|xox[abeoprs]-[A-Za-z0-9-]{10,}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35}"
+                           r"|npm_[A-Za-z0-9]{36}|pypi-[A-Za-z0-9_-]{50,}|hf_[A-Za-z0-9]{30,}"
+                           r"|SG\.[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,}|sk-[A-Za-z0-9_-]{32,}|ASIA[A-Z0-9]{16})"),
+    Rule("url_password", r"""[A-Za-z][A-Za-z0-9+.-]{0,30}://[^\s/?#:@"'<>]*:[^\s/?#"'<>]+@"""),
+)
+
 SPANS = "array<struct<start: int, rule: int, kind: string, end: int>>"
 LEDGER = f"blob string, rules string, spans {SPANS}"
 
@@ -154,12 +167,15 @@ def new_ledger_dir(spark: SparkSession) -> str:
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Secrets in every document: counts by kind, the spans, and a digest of them."""
+    """Secrets in every document: counts and a digest of the base rules' spans, and the spans of all rules."""
     found = scan_secrets(read_table(spark, source_dir, "documents"), new_ledger_dir(spark))
-    spans = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    counts = [count(rule.kind) for rule in RULES]
-    return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+    counts = [count(rule.kind) for rule in BASE_RULES]
+    base = F.filter("spans", lambda s: s["rule"] < len(BASE_RULES))
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -1,5 +1,6 @@
 """Quality rules, secret scans, the source mix and shards, on made-up rows."""
 
+import hashlib
 import random
 import re
 import zlib
@@ -96,6 +97,26 @@ def test_spans_ledger_and_redaction(spark, tmp_path):
         assert clean[i] == (want + text[at:] if text else text)
 
 
+def test_keys_provider_tokens_and_passwords_in_urls(spark, tmp_path):
+    # Made up to look like credentials.
+    key = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\n" + "MIIEow+/Gh\n" * 900 + "-----END RSA PRIVATE KEY-----"
+    cut = "-----BEGIN PRIVATE KEY-----\n" + ("Qz+/" * 16 + "\n") * 9 + "Qz+/" * 16
+    secrets = {"private_key": [key, cut], "provider_token": ["ghp_" + "aB3" * 12, "xoxb-" + "12345-" * 3 + "Zz", "glpat-" + "x_Y9" * 5],
+               "url_password": ["postgres://me:p@ss:w0rd@", "redis://:hunter22@"]}
+    cases = [(kind, secret) for kind, some in secrets.items() for secret in some]
+    plain = ["https://a.example:80/x@y", "-----BEGIN PUBLIC KEY-----", "ghp_short", "me:you@a.example"]
+    texts = [f"é {secret} and on" for _, secret in cases] + plain
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in secret_scan.document_secrets(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        want = f"{cases[i][0]}:2:{2 + len(cases[i][1])}" if i < len(cases) else ""
+        assert (got[i].spans, got[i].n_assign, got[i].n_access, got[i].n_hex) == (want, 0, 0, 0), text[:60]
+        assert got[i].base_sha256 == hashlib.sha256(b"").hexdigest()
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    clean = {r.doc_id: r.text for r in secret_scan.redact_documents(docs, str(tmp_path / "ledger")).collect()}
+    assert clean == {i: "é [secret] and on" if i < len(cases) else text for i, text in enumerate(texts)}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(7)
     rows = [(i, " ".join("w" * rng.randrange(1, 200)), rng.choice(["a", "b", "b", "b", "b", "Z", "é", None]), i)
