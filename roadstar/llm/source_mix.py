@@ -183,14 +183,16 @@ def mixed_documents(docs: DataFrame, shards: int = 64, seed: int = 11, **targets
     """The documents as the mix takes them, with their columns: whole texts, shard by shard, shuffled inside each.
 
     A document comes once for each pass that takes at least half of it. The
-    rows of a doc_id that occurs more than once are taken together.
+    rows of a doc_id that occurs more than once in a source are taken
+    together, and so are those of a source without a doc_id.
     """
     mix = mix_sources(docs, shards=shards, seed=seed, **targets)
-    draws = (mix.dropDuplicates(["doc_id"]).select("doc_id", "size", F.explode("draws").alias("draw"))
+    draws = (mix.dropDuplicates(["doc_id", "source"]).select("doc_id", "source", "size", F.explode("draws").alias("draw"))
              .where("2 * draw.words >= size")
-             .select("doc_id", F.col("draw.shard").alias("mix_shard"),
+             .select(F.col("doc_id").alias("mix_doc_id"), F.col("source").alias("mix_source"), F.col("draw.shard").alias("mix_shard"),
                      F.xxhash64(F.lit(seed + 2), "doc_id", "draw.pass").alias("mix_place")))
-    return (docs.join(draws, "doc_id").repartition("mix_shard").sortWithinPartitions("mix_shard", "mix_place")
+    same = docs["doc_id"].eqNullSafe(draws["mix_doc_id"]) & docs["source"].eqNullSafe(draws["mix_source"])
+    return (docs.join(draws, same).repartition("mix_shard").sortWithinPartitions("mix_shard", "mix_place")
             .select(*docs.columns))
 
 

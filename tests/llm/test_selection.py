@@ -150,6 +150,13 @@ def test_mix_meets_its_targets(spark):
     assert source_mix.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_are_mixed_too(spark):
+    rows = [(None, "a b c", "x"), (None, "d e", None), (1, "f g", "x"), (1, "h", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = source_mix.mixed_documents(docs, shards=2, weights=(1,), share=2, max_passes=2)  # every source twice
+    assert sorted(map(repr, map(tuple, out.collect()))) == sorted(map(repr, rows * 2))
+
+
 def test_quota_tree_deals_all_blocks_evenly(spark):
     quotas = spark.createDataFrame([(0, 4000), (1, 37), (2, 0), (3, 963)], "source_no int, quota long")
     ends = {r.source_no: r.shard_ends for r in source_mix.deal_quotas(quotas, 10, seed=1).collect()}
