@@ -103,6 +103,14 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, block_rows: int =
             .mapInArrow(_close_pairs(max_distance), "a bigint, b bigint").distinct())
 
 
+def _linked_prints(docs: DataFrame, shingle_words: int, max_distance: int, *columns: Column) -> tuple[DataFrame, ...]:
+    """Each document's fingerprint `fp` with `columns`, the smallest doc_id of every fingerprint, and their links."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    printed = docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fp"), *columns).checkpoint()
+    distinct = printed.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    return printed, distinct, link_fingerprints(distinct.select("fp"), max_distance)
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """(doc_id, fp, component_id): each document, its fingerprint and the smallest doc_id it is linked to, itself included.
 
@@ -111,10 +119,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     like any other. Only doc_id and text are read, so other columns may have
     any name. Rows that repeat a doc_id with another text give one row each.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    printed = docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fp")).checkpoint()
-    distinct = printed.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    links = link_fingerprints(distinct.select("fp"), max_distance)
+    printed, distinct, links = _linked_prints(docs, shingle_words, max_distance)
     # Fingerprints that can reach another one, by the smallest document of each.
     firsts = distinct.select(F.col("fp").alias("b"), F.col("first_id").alias("b_id"))
     by_id = (links.join(distinct.select(F.col("fp").alias("a"), F.col("first_id").alias("a_id")), "a")
@@ -126,9 +131,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def keep_first_of_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The documents whose doc_id is the smallest of their group, with all their columns."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group, with all its columns: the one with the smallest doc_id, null last.
+
+    Documents are told apart by doc_id and text, so of texts that share a
+    doc_id only the duplicates go, and of repeated rows one stays.
+    """
+    place = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("dedup_id")
+    content = F.xxhash64("text").alias("dedup_content")
+    printed, _, links = _linked_prints(docs, shingle_words, max_distance, place, content)
+    # Fingerprints are linked here and not ids, which different texts may share.
+    groups = connected_components(links, "a", "b").withColumnRenamed("id", "fp")
+    first = (printed.join(groups, "fp", "left").groupBy(F.coalesce("component_id", "fp").alias("group"))
+             .agg(F.min(F.struct("dedup_id", "dedup_content")).alias("first")).select("first.*"))
+    # The join has brought equal keys together, so the text does not move again to leave one row of each.
+    return (docs.select("*", place, content).join(first, ["dedup_id", "dedup_content"], "left_semi")
+            .dropDuplicates(["dedup_id", "dedup_content"]).select(*docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -81,6 +81,13 @@ def test_groups_of_documents_with_nulls_copies_and_clashing_columns(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_texts_that_share_an_id(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(400)) for w in ("word", "thing"))
+    rows = [(1, text), (1, text), (2, text + " more"), (2, other), (3, other), (None, text), (None, "has no id"), (None, "has no id")]
+    kept = simhash.keep_first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(1, text), (2, other), (None, "has no id")]))
+
+
 def test_embeddings_against_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((15, 16))
