@@ -8,7 +8,7 @@ rows and repeated keys.
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_query
+from table_checks import assert_same_rows, data_dir, duck_query
 from roadstar.plans import accidents, duckdb_sql as sql, incidents, reports, spatial, star_jobs, stations, warehouse, weather
 from roadstar.streaming import jobs as streaming
 

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from roadstar.plans import approx, classifier
 from roadstar.plans.star import nearest_gaps, star_inputs
 from roadstar.schemas import FACT_KEYS

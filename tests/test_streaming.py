@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_query, rows_of
+from table_checks import duck_query, rows_of
 from roadstar.plans import accidents, duckdb_sql, star_jobs, weather
 from roadstar.sources.inputs import read_accident_reports, read_weather_log
 from roadstar.streaming import jobs

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_checks import rows_of
 from roadstar.plans import incremental, star_jobs, warehouse as wh
 from roadstar.plans.warehouse import SurrogateKeyError
 
