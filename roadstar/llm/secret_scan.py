@@ -38,11 +38,17 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+#: A private key: from a begin mark to the next mark, if that is an end mark; else as far as the lines of the key go.
+#: Every repetition is possessive, so a key may have any length and a text is read once however many marks it holds.
+_BREAK = r"(?:\s|\\[nr]){1,4}"
+PRIVATE_KEY = (r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+               r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) [A-Z0-9 ]{0,40}PRIVATE KEY)[^-]*+)*+"
+               r"-----END [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+               rf"|(?:{_BREAK}[A-Za-z-]{{1,30}}: [^\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/=]{{16,}})++(?:{_BREAK}[A-Za-z0-9+/]*=)?|)")
+
 #: The base rules come first, so a span's rule number tells whether it is one of theirs.
 RULES = BASE_RULES + (
-    # Up to the end mark; if that is missing, as far as the lines of the key go.
-    Rule("private_key", r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
-                        r"(?:[\s\S]{0,50000}?-----END [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----|(?:\s{1,4}[A-Za-z0-9+/=]{16,}){0,1000})"),
+    Rule("private_key", PRIVATE_KEY),
     # GitHub, GitLab, Slack, Stripe, Google, npm, PyPI, Hugging Face, SendGrid, model providers, temporary AWS keys.
     Rule("provider_token", r"(?<![A-Za-z0-9_])(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,}|glpat-[A-Za-z0-9_-]{20,}"
                            r"|xox[abeoprs]-[A-Za-z0-9-]{10,}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35}"

@@ -9,13 +9,20 @@ shard is ever gathered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstar.llm.inputs import read_table
 from roadstar.session import ensure_checkpoint_dir
 
 
+def shard_at(start: Column, size: Column, total: Column, shards: int) -> Column:
+    """The shard, from 0, that holds the middle byte of a document; whole numbers keep it exact up to 1e17 bytes."""
+    middle = F.call_function("div", (2 * start + size) * F.lit(shards).cast("long"), F.greatest(2 * total, F.lit(1)))
+    # A document without any size may stand at the very end.
+    return F.least(middle, F.lit(shards - 1)).cast("int")
+
+
 def balanced_shards(docs: DataFrame, shards: int, overhead: int = 16) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot): contiguous shards in doc_id order with nearly equal bytes.
 
@@ -44,9 +51,7 @@ def balanced_shards(docs: DataFrame, shards: int, overhead: int = 16) -> DataFra
     start = F.col("bytes_before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     ranked = (placed.join(offsets, "part")
               .select(*order, "total", start.alias("start"), (F.col("rows_before") + F.row_number().over(inside)).alias("rank")))
-    cut = ranked.withColumn(
-        "shard", F.floor((2 * F.col("start") + F.col("size")) * F.lit(shards).cast("decimal(10,0)")
-                         / (2 * F.col("total"))).cast("int"))
+    cut = ranked.withColumn("shard", shard_at(F.col("start"), F.col("size"), F.col("total"), shards))
     firsts = cut.groupBy("shard").agg(F.min("rank").alias("first_rank"))
     return cut.join(firsts, "shard").select("doc_id", "size", "text_crc32", "shard",
                                             (F.col("rank") - F.col("first_rank")).alias("slot"))

@@ -180,3 +180,28 @@ def test_shards_are_balanced_contiguous_and_gapless(spark):
     assert (by.low.values[1:] >= by.high.values[:-1]).all()
     assert all(sorted(g.slot) == list(range(len(g))) for _, g in got.groupby("shard"))
     assert sharding.balanced_shards(docs.limit(0), 7).count() == 0
+
+
+def test_the_cut_stays_within_its_shards_at_any_size(spark):
+    totals = [16, 10**10, 10**12, 10**14, 10**16]
+    rows = [(total - size, size, total) for total in totals for size in (0, 1, 16, 500, 5000) if size <= total]
+    rows += [(0, size, total) for _, size, total in rows]
+    got = spark.createDataFrame(rows, "start long, size long, total long").select(
+        "*", sharding.shard_at(F.col("start"), F.col("size"), F.col("total"), 40).alias("shard")).collect()
+    for r in got:
+        assert r.shard == min(39, (2 * r.start + r["size"]) * 40 // (2 * r.total)), r
+
+
+def test_private_keys_of_any_length(spark):
+    # Made up to look like keys.
+    begin, end, line = "-----BEGIN EC PRIVATE KEY-----", "-----END EC PRIVATE KEY-----", "MIIEow+/" * 8
+    keys = [f"{begin}\n" + f"{line}\n" * lines + mark for lines in (10, 5000) for mark in (end, "ab=")]
+    keys.append(f"{begin}\\n" + f"{line}\\n" * 40 + end)  # as inside JSON
+    keys.append(begin + "\n" + "x - y -- z\n" * 20_000 + end)
+    texts = [f"é {key} and on" for key in keys]
+    many = f"{begin} text - " * 1000 + "word - " * 200_000
+    docs = spark.createDataFrame(list(enumerate([*texts, many])), "id int, text string")
+    got = {r.id: r.spans for r in docs.select("id", secret_scan.find_spans(F.col("text")).alias("spans")).collect()}
+    for i, key in enumerate(keys):
+        assert [(s.start, s.end) for s in got[i] if s.kind == "private_key"] == [(2, 2 + len(key))], i
+    assert len(got[len(keys)]) == 1000
