@@ -1,9 +1,10 @@
 """Phrases whose words stand together more often than apart, with exact counts.
 
-A phrase can only be frequent if its words are, so words are counted first, and
-a filter of fixed size carries the frequent ones to every task. Each task then
-turns a chunk of text into windows of up to four frequent words that follow each
-other within a piece, and combines equal ones. Sorted, the windows are the paths
+A phrase can only be frequent if its words and its pairs of neighbours are. So
+words are counted first and then pairs, by 64-bit codes, and filters of fixed
+size carry the frequent ones to every task; a code that two words share can only
+let more through. Each task then turns a chunk of text into windows of up to four
+words that frequent pairs link, and combines equal ones. Sorted, they are the paths
 of an acyclic automaton: its states are the beginnings that windows share, and
 the weight of a state, the sum over the windows below it, is the number of times
 that the beginning occurs as a phrase. The windows of all tasks are merged by
@@ -14,6 +15,7 @@ phrase are phrases themselves, so their counts are states too.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstar.llm.inputs import read_table, text_bytes
-from roadstar.session import ensure_checkpoint_dir
+from roadstar.session import durable_dir, ensure_checkpoint_dir
 
 MAX_WORDS = 4
 UNKNOWN_LANG = "und"
@@ -83,50 +85,64 @@ def _rows(lang: str, phrases: pa.Array, counts: np.ndarray) -> Iterator[pa.Recor
                                          ["lang", "phrase", "n"])
 
 
-def count_words(texts: DataFrame, chunk_bytes: int = 1 << 24) -> DataFrame:
-    """(lang, phrase, n): how often each word occurs in the texts of each language."""
+def word_codes(lang: str, words: pa.Array) -> np.ndarray:
+    """A 64-bit code for every word of a language."""
+    seed = xxhash.xxh64_intdigest(lang.encode(), 42)
+    return np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words.to_pylist()), np.uint64, len(words))
+
+
+def count_words(texts: DataFrame, chunk_bytes: int) -> DataFrame:
+    """(lang, code, n): how often each word occurs in the texts of each language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, distinct, words, _ in _by_lang(batches, chunk_bytes):
             counts = np.bincount(words, minlength=len(distinct))
-            yield from _rows(lang, distinct.filter(pa.array(counts > 0)), counts[counts > 0])
-    return texts.mapInArrow(run, COUNTED).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+            used = counts > 0
+            codes = word_codes(lang, distinct)[used].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(codes)), pa.array(codes), pa.array(counts[used])],
+                                             ["lang", "code", "n"])
+    return texts.mapInArrow(run, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
 
 
-def word_filter(frequent: DataFrame) -> np.ndarray:
-    """A Bloom filter of (lang, phrase) rows: 2 ** FILTER_BITS bits, two for each row, packed from the lowest bit of a byte."""
-    code = F.xxhash64(F.col("lang").cast("binary"), "phrase")
-    mask = F.lit((1 << FILTER_BITS) - 1)
-    bits = frequent.select(F.explode(F.array(code.bitwiseAND(mask), F.shiftright(code, FILTER_BITS).bitwiseAND(mask))).alias("bit"))
+def code_filter(codes: DataFrame) -> np.ndarray:
+    """A Bloom filter of the column `code`: 2 ** FILTER_BITS bits, two for each code, packed from the lowest bit of a byte."""
+    code, mask = F.col("code"), F.lit((1 << FILTER_BITS) - 1)
+    bits = codes.select(F.explode(F.array(code.bitwiseAND(mask), F.shiftright(code, FILTER_BITS).bitwiseAND(mask))).alias("bit"))
     parts = bits.groupBy(F.call_function("div", "bit", F.lit(BITMAP_BITS)).alias("part")).agg(
         F.bitmap_construct_agg(F.pmod("bit", F.lit(BITMAP_BITS))).alias("bitmap"))
-    out = np.zeros((1 << FILTER_BITS) // BITMAP_BITS * BITMAP_BITS // 8, dtype=np.uint8)
+    out = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
     for row in parts.collect():
         out[row.part * BITMAP_BITS // 8:][:BITMAP_BITS // 8] = np.frombuffer(row.bitmap, dtype=np.uint8)
     return out
 
 
-def maybe_frequent(lang: str, words: pa.Array, bits: np.ndarray) -> np.ndarray:
-    """Which words the filter holds; it holds every frequent word, and few others while it is not full."""
-    seed = xxhash.xxh64_intdigest(lang.encode(), 42)
-    codes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words.to_pylist()), np.uint64, len(words))
-    held = np.ones(len(words), dtype=bool)
+def holds(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Which codes a filter holds: all that were put in, and few others while it is not full."""
+    held = np.ones(len(codes), dtype=bool)
     for shift in (0, FILTER_BITS):
         at = (codes >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
         held &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
     return held
 
 
-def windows(distinct: pa.Array, words: np.ndarray, pieces: np.ndarray, usable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The distinct windows that start at each usable word, with counts: up to MAX_WORDS usable words of one piece.
+def linked_pairs(codes: np.ndarray, usable: np.ndarray, words: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places where a usable word is followed by another in its piece, and the codes of these pairs."""
+    fit = usable[words]
+    at = np.flatnonzero(fit[:-1] & fit[1:] & (pieces[:-1] == pieces[1:]))
+    return at, codes[words[at]] * np.uint64(0x9E3779B97F4A7C15) + codes[words[at + 1]]
+
+
+def windows(distinct: pa.Array, words: np.ndarray, usable: np.ndarray, links: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct windows that start at each usable word, with counts: up to MAX_WORDS words, each linked to the next.
 
     Every word of a window ends with a space, so windows that begin with the same words stand together in byte order.
     """
     number = np.where(usable, np.cumsum(usable), 0)[words].astype(np.int64)  # 0: no word
-    columns = [number]
+    columns, linked = [number], np.zeros(len(words) + MAX_WORDS, dtype=bool)
+    linked[links] = True
+    going_on = np.ones(len(words), dtype=bool)
     for ahead in range(1, MAX_WORDS):
-        follows = np.zeros(len(words), dtype=np.int64)
-        follows[:-ahead] = np.where(pieces[ahead:] == pieces[:-ahead], number[ahead:], 0)
-        columns.append(np.where(columns[-1] > 0, follows, 0))
+        going_on &= linked[ahead - 1:][:len(words)]
+        columns.append(np.where(going_on, np.r_[number[ahead:], np.zeros(min(ahead, len(words)), np.int64)], 0))
     first, last = columns[0] << 32 | columns[1], columns[2] << 32 | columns[3]
     first, last = first[number > 0], last[number > 0]
     order = np.lexsort((last, first))
@@ -192,21 +208,36 @@ def weigh_states(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[
         yield from _rows(lang, pa.array([phrase], pa.binary()), np.array([weight]))
 
 
-def count_phrases(texts: DataFrame, frequent_words: DataFrame, min_count: int, chunk_bytes: int = 1 << 24) -> DataFrame:
+def count_phrases(texts: DataFrame, words: DataFrame, min_count: int, chunk_bytes: int) -> DataFrame:
     """(lang, phrase, n): all phrases of up to four words that occur at least `min_count` times within pieces."""
-    bits = texts.sparkSession.sparkContext.broadcast(word_filter(frequent_words))
+    spark = texts.sparkSession
+    enough = F.col("n") >= min_count
+    word_bits = spark.sparkContext.broadcast(code_filter(words.where(enough)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, distinct, words, pieces in _by_lang(batches, chunk_bytes):
-            usable = maybe_frequent(lang, distinct, bits.value)
-            if usable[words].any():
-                yield from _rows(lang, *windows(distinct, words, pieces, usable))
+    def usable_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for lang, distinct, found, pieces in _by_lang(batches, chunk_bytes):
+            codes = word_codes(lang, distinct)
+            usable = holds(word_bits.value, codes)
+            yield lang, distinct, found, usable, *linked_pairs(codes, usable, found, pieces)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, codes in usable_words(batches):
+            distinct, counts = np.unique(codes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], ["code", "n"])
+
+    counted = texts.mapInArrow(pairs, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+    pair_bits = spark.sparkContext.broadcast(code_filter(counted.where(enough)))
+
+    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, distinct, found, usable, at, codes in usable_words(batches):
+            yield from _rows(lang, *windows(distinct, found, usable, at[holds(pair_bits.value, codes)]))
 
     # Stored first: range partitioning samples its input, which would read every text again.
-    stored = texts.mapInArrow(run, COUNTED).checkpoint()
-    merged = stored.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
+    stored = durable_dir(spark, f"phrase-windows-{uuid.uuid4().hex}")
+    texts.mapInArrow(paths, COUNTED).write.parquet(stored)
+    merged = spark.read.schema(COUNTED).parquet(stored).repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
     return (merged.mapInArrow(lambda batches: weigh_states(batches, min_count), COUNTED)
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(enough)
             .select("lang", F.rtrim(F.col("phrase").cast("string")).alias("phrase"), "n"))
 
 
@@ -246,7 +277,8 @@ def drop_covered(scored: DataFrame, percent: int) -> DataFrame:
             .where(F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * percent)).drop("longer"))
 
 
-def collocations(docs: DataFrame, min_count: int = 30, cover_percent: int = 80, top: int = 2000) -> DataFrame:
+def collocations(docs: DataFrame, min_count: int = 30, cover_percent: int = 80, top: int = 2000,
+                 chunk_bytes: int = 1 << 24) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score): the best-scoring phrases of two to four words in each language.
 
     A-Z are lower-cased; words end at spaces and tabs, and phrases never cross
@@ -257,8 +289,8 @@ def collocations(docs: DataFrame, min_count: int = 30, cover_percent: int = 80,
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"), "text")
-    words = count_words(texts).checkpoint()
-    counts = count_phrases(texts, words.where(F.col("n") >= min_count), min_count).checkpoint()
+    words = count_words(texts, chunk_bytes).checkpoint()
+    counts = count_phrases(texts, words, min_count, chunk_bytes).checkpoint()
     kept = drop_covered(score_phrases(counts), cover_percent)
     order = [F.col("score").desc(), F.col("a").desc(), "phrase"]
     # The best of every part of a language first, so that no task sorts a whole language.

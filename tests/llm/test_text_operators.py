@@ -48,7 +48,7 @@ def test_collocations_equal_a_plain_count(spark):
         rows.append((text + " rare%d" % i, rng.choice(["en", "en", "en", "fr", None, ""])))
     docs = spark.createDataFrame([(*row, "n", 0) for row in rows], "text string, lang string, phrase string, rank int").repartition(5)
     for min_count, top in ((6, 2000), (30, 7)):
-        got = sorted(map(tuple, collocations.collocations(docs, min_count, 80, top).collect()))
+        got = sorted(map(tuple, collocations.collocations(docs, min_count, 80, top, chunk_bytes=2000).collect()))
         assert got == plain_collocations(rows, min_count, 80, top)
     assert collocations.collocations(docs.limit(0)).count() == 0
 
