@@ -107,7 +107,8 @@ def code_filter(codes: DataFrame) -> np.ndarray:
     """A Bloom filter of the column `code`: 2 ** FILTER_BITS bits, two for each code, packed from the lowest bit of a byte."""
     code, mask = F.col("code"), F.lit((1 << FILTER_BITS) - 1)
     bits = codes.select(F.explode(F.array(code.bitwiseAND(mask), F.shiftright(code, FILTER_BITS).bitwiseAND(mask))).alias("bit"))
-    parts = bits.groupBy(F.call_function("div", "bit", F.lit(BITMAP_BITS)).alias("part")).agg(
+    # Brought together first: a bitmap begun in every task would be moved whole from each.
+    parts = bits.select("bit", F.call_function("div", "bit", F.lit(BITMAP_BITS)).alias("part")).repartition("part").groupBy("part").agg(
         F.bitmap_construct_agg(F.pmod("bit", F.lit(BITMAP_BITS))).alias("bitmap"))
     out = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
     for row in parts.collect():
@@ -134,25 +135,27 @@ def linked_pairs(codes: np.ndarray, usable: np.ndarray, words: np.ndarray, piece
 def windows(distinct: pa.Array, words: np.ndarray, usable: np.ndarray, links: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The distinct windows that start at each usable word, with counts: up to MAX_WORDS words, each linked to the next.
 
-    Every word of a window ends with a space, so windows that begin with the same words stand together in byte order.
+    `links` are the places of words that the next one is linked to. Every word of a window ends with a space, so windows
+    that begin with the same words stand together in byte order.
     """
-    number = np.where(usable, np.cumsum(usable), 0)[words].astype(np.int64)  # 0: no word
-    columns, linked = [number], np.zeros(len(words) + MAX_WORDS, dtype=bool)
+    linked = np.zeros(len(words) + 2, dtype=bool)
     linked[links] = True
-    going_on = np.ones(len(words), dtype=bool)
-    for ahead in range(1, MAX_WORDS):
-        going_on &= linked[ahead - 1:][:len(words)]
-        columns.append(np.where(going_on, np.r_[number[ahead:], np.zeros(min(ahead, len(words)), np.int64)], 0))
-    first, last = columns[0] << 32 | columns[1], columns[2] << 32 | columns[3]
-    first, last = first[number > 0], last[number > 0]
+    alone = np.bincount(words[~linked[:-2]], minlength=len(distinct)) * usable
+    number = np.r_[words.astype(np.int64) + 1, 0, 0]  # 0: no word
+    third = linked[links + 1]
+    fourth = third & linked[np.minimum(links + 2, len(words))]
+    first = number[links] << 32 | number[links + 1]
+    last = np.where(third, number[links + 2], 0) << 32 | np.where(fourth, number[np.minimum(links + 3, len(words))], 0)
     order = np.lexsort((last, first))
     first, last = first[order], last[order]
     starts = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (last[1:] != last[:-1])][:len(first)])
-    spaced = pc.binary_join_element_wise(distinct.filter(pa.array(usable)), pa.scalar(b""), pa.scalar(b" "))
-    texts = pa.concat_arrays([pa.array([b""], pa.binary()), spaced])
+    texts = pa.concat_arrays([pa.array([b""], pa.binary()),
+                              pc.binary_join_element_wise(distinct, pa.scalar(b""), pa.scalar(b" "))])
     low = (1 << 32) - 1
     parts = [texts.take(pa.array(part[starts])) for part in (first >> 32, first & low, last >> 32, last & low)]
-    return pc.binary_join_element_wise(*parts, pa.scalar(b"")), np.diff(np.r_[starts, len(first)])
+    single = np.flatnonzero(alone)
+    return (pa.concat_arrays([pc.binary_join_element_wise(*parts, pa.scalar(b"")), texts.take(pa.array(single + 1))]),
+            np.r_[np.diff(np.r_[starts, len(first)]), alone[single]])
 
 
 def _states(batch: pa.RecordBatch, depth: int) -> tuple[list[tuple[str, bytes]], np.ndarray]:
@@ -234,7 +237,7 @@ def count_phrases(texts: DataFrame, words: DataFrame, min_count: int, chunk_byte
 
     # Stored first: range partitioning samples its input, which would read every text again.
     stored = durable_dir(spark, f"phrase-windows-{uuid.uuid4().hex}")
-    texts.mapInArrow(paths, COUNTED).write.parquet(stored)
+    texts.mapInArrow(paths, COUNTED).write.option("compression", "zstd").parquet(stored)
     merged = spark.read.schema(COUNTED).parquet(stored).repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
     return (merged.mapInArrow(lambda batches: weigh_states(batches, min_count), COUNTED)
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(enough)
