@@ -418,3 +418,36 @@ totals AS (
 )
 SELECT zipcode, cleaned AS street, city, county, state, accidents, spellings, regained
 FROM totals JOIN (SELECT * FROM named WHERE nth = 1) USING (zipcode, place) JOIN zd USING (zipcode)"""
+
+# Every second of a span weighs the same; observations of one time count as one.
+ACCIDENT_SPAN_WEATHER_SQL = _with(_ACCIDENTS, _WEATHER) + """,
+readings AS (
+  SELECT *, lead(t) OVER (PARTITION BY airport ORDER BY t) AS until FROM (
+    SELECT airport, epoch(time)::BIGINT AS t, avg(temperature) AS temperature, avg(humidity) AS humidity
+    FROM wdim WHERE temperature IS NOT NULL AND humidity IS NOT NULL AND airport IS NOT NULL GROUP BY ALL)
+),
+shared AS (
+  SELECT p.id, r.temperature, r.humidity,
+         least(coalesce(r.until, p.e), p.e) - greatest(r.t, p.s) AS seconds
+  FROM (SELECT id, airport, epoch(start_time)::BIGINT AS s, epoch(end_time)::BIGINT AS e FROM proj WHERE start_time < end_time) p
+  JOIN readings r ON p.airport = r.airport AND r.t < p.e AND coalesce(r.until, p.e) > p.s
+)
+SELECT id, sum(seconds)::BIGINT AS covered_seconds, sum(seconds * temperature) / sum(seconds) AS avg_temperature,
+       sum(seconds * humidity) / sum(seconds) AS avg_humidity, min(temperature) AS min_temperature, count(*) AS observations
+FROM shared GROUP BY id
+"""
+
+# All pairs of a wet and a later cold time in the day before an accident, without a warm time since the cold one.
+FROST_AFTER_RAIN_ACCIDENTS_SQL = _with(_ACCIDENTS, _WEATHER) + """,
+cold AS (
+  SELECT p.id, p.time, p.airport, p.severity, c.time AS frost_time
+  FROM parts_start p JOIN wdim c ON p.airport = c.airport AND c.temperature <= 32
+       AND c.time <= p.time AND c.time >= p.time - INTERVAL 86400 SECOND
+  WHERE NOT EXISTS (SELECT 1 FROM wdim x WHERE x.airport = p.airport AND x.temperature > 32
+                    AND x.time BETWEEN c.time AND p.time)
+)
+SELECT c.id, c.time, c.airport, c.severity, max(w.time) AS wet_time, arg_min(c.frost_time, (-epoch(w.time), epoch(c.frost_time))) AS frost_time
+FROM cold c JOIN wdim w ON w.airport = c.airport AND w.time < c.frost_time AND w.time >= c.time - INTERVAL 86400 SECOND
+     AND (contains(lower(w.weather_condition), 'rain') OR contains(lower(w.weather_condition), 'drizzle'))
+GROUP BY ALL
+"""

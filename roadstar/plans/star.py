@@ -114,13 +114,14 @@ def star_lookup(parts: DataFrame, weather_dim: DataFrame, place_dim: DataFrame)
     return matched.withColumn("time_id", epoch_seconds(F.col("time"))).select(*STAR_COLUMNS)
 
 
-def aggregate_facts(star: DataFrame) -> DataFrame:
-    """Fact cells: accidents, severity, distance and weight per natural fact key."""
+def aggregate_facts(star: DataFrame, *more: Column) -> DataFrame:
+    """Fact cells: accidents, severity, distance and weight per natural fact key, and `more` aggregates."""
     return star.groupBy(*FACT_KEYS).agg(
         F.count(F.lit(1)).alias("accidents"),
         F.sum("severity").cast("long").alias("sum_severity"),
         F.sum("distance").alias("sum_distance"),
         F.sum("weight").alias("sum_weight"),
+        *more,
     )
 
 

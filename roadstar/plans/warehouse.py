@@ -38,7 +38,7 @@ from roadstar.plans.star import (
     time_dimension,
 )
 from roadstar.plans.weather import classify_lines, weather_dimension
-from roadstar.schemas import ACCIDENT_REPORT_SCHEMA, WAREHOUSE_DDL, WAREHOUSE_TABLES
+from roadstar.schemas import ACCIDENT_REPORT_SCHEMA, COMPACT_DDL, WAREHOUSE_DDL, WAREHOUSE_TABLES
 from roadstar.sources.inputs import read_accident_reports, read_raw_files, read_weather_log
 
 DEFAULT_DATABASE = "roadstar_warehouse"
@@ -48,6 +48,7 @@ REJECTS_DDL = "value STRING, reason STRING"
 ACCIDENT_STATE_TABLE = "accident_state"
 TABLES_DDL = {
     **WAREHOUSE_DDL,
+    **COMPACT_DDL,
     REJECTS_TABLE: REJECTS_DDL,
     ACCIDENT_STATE_TABLE: ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in ACCIDENT_REPORT_SCHEMA.fields),
 }
@@ -211,7 +212,7 @@ def promote(spark: SparkSession, database: str, run: str, tables: Iterable[str],
     """
     written = {table: spark.read.schema(TABLES_DDL[table]).orc(f"{run}/{table}") for table in tables}
     for table, df in written.items():
-        if "id" in df.columns and dict(df.dtypes)["id"] == "bigint":
+        if "id" in df.columns and dict(df.dtypes)["id"] in ("int", "bigint"):
             check_ids(df, table)
     publish(spark, database, (kept or {}) | {table: f"{run}/{table}" for table in written})
     return written

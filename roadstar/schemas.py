@@ -103,3 +103,13 @@ WAREHOUSE_DDL = {
                "sum_distance DOUBLE, sum_parts_accidents DOUBLE, id BIGINT",
 }
 WAREHOUSE_TABLES = ["w_place", "w_time", "w_sun", "w_weather", "f_facts"]
+
+# The slot-grain warehouse with 32-bit ids.
+COMPACT_DDL = {
+    "c_time": "time TIMESTAMP_NTZ, hour INT, day INT, month INT, quarter INT, year INT, id INT",
+    "c_place": "street STRING, city STRING, county STRING, state STRING, zipcode STRING, id INT",
+    "c_sun": "sunrise_sunset STRING, civil_twilight STRING, id INT",
+    "c_weather": "time TIMESTAMP_NTZ, airport STRING, temperature DOUBLE, humidity DOUBLE, weather_condition STRING, id INT",
+    "c_facts": "time_id INT, place_id INT, sun_id INT, weather_id INT, is_intersection BOOLEAN, is_traffic_signal BOOLEAN, "
+               "accidents BIGINT, sum_severity BIGINT, sum_distance DOUBLE, sum_weight DOUBLE",
+}

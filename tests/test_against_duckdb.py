@@ -8,9 +8,20 @@ rows and repeated keys.
 
 import pytest
 
-from table_checks import assert_same_rows, data_dir, duck_query
-from roadstar.plans import accidents, duckdb_sql as sql, incidents, reports, spatial, star_jobs, stations, warehouse, weather
+from roadstar.plans import (
+    accidents,
+    duckdb_sql as sql,
+    incidents,
+    reports,
+    road_weather,
+    spatial,
+    star_jobs,
+    stations,
+    warehouse,
+    weather,
+)
 from roadstar.streaming import jobs as streaming
+from table_checks import assert_same_rows, data_dir, duck_query
 
 CASES = {
     "accident_dedup": (accidents.accident_dedup, sql.ACCIDENT_DEDUP_SQL),
@@ -74,6 +85,8 @@ CASES = {
     "peak_concurrent_accidents": (incidents.peak_concurrent_accidents, sql.PEAK_CONCURRENT_ACCIDENTS_SQL),
     "cross_feed_duplicates": (incidents.cross_feed_duplicates, sql.CROSS_FEED_DUPLICATES_SQL),
     "place_conformance": (incidents.place_conformance, sql.PLACE_CONFORMANCE_SQL),
+    "accident_span_weather": (road_weather.accident_span_weather, sql.ACCIDENT_SPAN_WEATHER_SQL),
+    "frost_after_rain_accidents": (road_weather.frost_after_rain_accidents, sql.FROST_AFTER_RAIN_ACCIDENTS_SQL),
     "hot_cell_regions": (spatial.hot_cell_regions, sql.HOT_CELL_REGIONS_SQL),
 }
 
