@@ -124,8 +124,8 @@ def scan_new_versions(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...]
     return read_ledger(spark, ledger_dir, rules)
 
 
-def _join_findings(rows: DataFrame, blob: Column, ledger: DataFrame) -> DataFrame:
-    """All `rows`, with the spans of their content as `secret_spans`, null where there are none.
+def _join_findings(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """All `rows`, which have a `blob` and a `deal`, with the spans of their content as `secret_spans`, null where there are none.
 
     A content with findings stands in the join once for every deal, so the
     rows that share it meet it in many tasks.
@@ -133,8 +133,13 @@ def _join_findings(rows: DataFrame, blob: Column, ledger: DataFrame) -> DataFram
     found = ledger.where(F.size("spans") > 0).select(
         F.col("blob").alias("secret_blob"), F.col("spans").alias("secret_spans"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(DEALS - 1).cast("long"))).alias("secret_deal"))
-    deal = F.pmod(F.xxhash64(rows["doc_id"]), F.lit(DEALS).cast("long"))
-    return rows.join(found, (blob == found["secret_blob"]) & (deal == found["secret_deal"]), "left")
+    return rows.join(found, (F.col("blob") == F.col("secret_blob")) & (F.col("deal") == F.col("secret_deal")), "left")
+
+
+def _addressed(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """`columns` of all documents, with the address of their text and the deal that they fall to."""
+    return docs.select(*columns, content_address(F.col("text")).alias("blob"),
+                       F.pmod(F.xxhash64("doc_id"), F.lit(DEALS).cast("long")).alias("deal"))
 
 
 def scan_secrets(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -143,8 +148,7 @@ def scan_secrets(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RUL
     A null text counts as empty and has no spans. Only doc_id and text are
     read, so other columns may have any name; repeated rows stay repeated.
     """
-    rows = docs.select("doc_id", content_address(F.col("text")).alias("blob"))
-    found = _join_findings(rows, rows["blob"], scan_new_versions(docs, ledger_dir, rules))
+    found = _join_findings(_addressed(docs, "doc_id"), scan_new_versions(docs, ledger_dir, rules))
     return found.select("doc_id", F.coalesce("secret_spans", F.array().cast(SPANS)).alias("spans"))
 
 
@@ -162,9 +166,10 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
 def redact_documents(docs: DataFrame, ledger_dir: str) -> DataFrame:
     """All documents with their columns, secrets in the text replaced; texts without any stay as they are."""
-    found = _join_findings(docs, content_address(docs["text"]), scan_new_versions(docs, ledger_dir))
-    text = F.when(F.col("secret_spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("secret_spans")))
-    return found.withColumn("text", text).select(*docs.columns)
+    # Whole rows travel as one column, so theirs may have any name.
+    found = _join_findings(_addressed(docs, F.struct("*").alias("row")), scan_new_versions(docs, ledger_dir))
+    text = F.when(F.col("secret_spans").isNull(), F.col("row.text")).otherwise(redact(F.col("row.text"), F.col("secret_spans")))
+    return found.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def new_ledger_dir(spark: SparkSession) -> str:

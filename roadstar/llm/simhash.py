@@ -144,8 +144,9 @@ def keep_first_of_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     first = (printed.join(groups, "fp", "left").groupBy(F.coalesce("component_id", "fp").alias("group"))
              .agg(F.min(F.struct("dedup_id", "dedup_content")).alias("first")).select("first.*"))
     # The join has brought equal keys together, so the text does not move again to leave one row of each.
-    return (docs.select("*", place, content).join(first, ["dedup_id", "dedup_content"], "left_semi")
-            .dropDuplicates(["dedup_id", "dedup_content"]).select(*docs.columns))
+    # Whole rows travel as one column, so theirs may have any name.
+    return (docs.select(F.struct("*").alias("row"), place, content).join(first, ["dedup_id", "dedup_content"], "left_semi")
+            .dropDuplicates(["dedup_id", "dedup_content"]).select("row.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

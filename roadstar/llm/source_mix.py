@@ -191,9 +191,10 @@ def mixed_documents(docs: DataFrame, shards: int = 64, seed: int = 11, **targets
              .where("2 * draw.words >= size")
              .select(F.col("doc_id").alias("mix_doc_id"), F.col("source").alias("mix_source"), F.col("draw.shard").alias("mix_shard"),
                      F.xxhash64(F.lit(seed + 2), "doc_id", "draw.pass").alias("mix_place")))
-    same = docs["doc_id"].eqNullSafe(draws["mix_doc_id"]) & docs["source"].eqNullSafe(draws["mix_source"])
-    return (docs.join(draws, same).repartition("mix_shard").sortWithinPartitions("mix_shard", "mix_place")
-            .select(*docs.columns))
+    same = F.col("row.doc_id").eqNullSafe(F.col("mix_doc_id")) & F.col("row.source").eqNullSafe(F.col("mix_source"))
+    # Whole rows travel as one column, so theirs may have any name.
+    return (docs.select(F.struct("*").alias("row")).join(draws, same).repartition("mix_shard")
+            .sortWithinPartitions("mix_shard", "mix_place").select("row.*"))
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
