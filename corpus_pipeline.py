@@ -26,7 +26,8 @@ from roadstar.session import durable_dir
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and the rules learned from the labelled ones."""
     rules = fit_quality_rules(docs, read_table(spark, sf_dir, "labels"))
-    return judge_documents(docs, rules).where("judged.kept").select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return judge_documents(rows, rules).where("judged.kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
