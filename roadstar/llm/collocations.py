@@ -1,10 +1,10 @@
 """Phrases whose words stand together more often than apart, with exact counts.
 
-A phrase can only be frequent if its words and its pairs of neighbours are. So
-words are counted first and then pairs, by 64-bit codes, and filters of fixed
-size carry the frequent ones to every task; a code that two words share can only
-let more through. Each task then turns a chunk of text into windows of up to four
-words that frequent pairs link, and combines equal ones. Sorted, they are the paths
+A phrase can only be frequent if all its parts are. So words are counted first,
+then pairs and then triples, by 64-bit codes, and filters of fixed size carry the
+frequent ones to every task; a code that two of them share can only let more
+through. Each task then turns a chunk of text into windows of up to four words
+whose parts are frequent, and combines equal ones. Sorted, they are the paths
 of an acyclic automaton: its states are the beginnings that windows share, and
 the weight of a state, the sum over the windows below it, is the number of times
 that the beginning occurs as a phrase. The windows of all tasks are merged by
@@ -129,23 +129,34 @@ def linked_pairs(codes: np.ndarray, usable: np.ndarray, words: np.ndarray, piece
     """The places where a usable word is followed by another in its piece, and the codes of these pairs."""
     fit = usable[words]
     at = np.flatnonzero(fit[:-1] & fit[1:] & (pieces[:-1] == pieces[1:]))
-    return at, codes[words[at]] * np.uint64(0x9E3779B97F4A7C15) + codes[words[at + 1]]
+    return at, _joined(codes[words[at]], codes[words[at + 1]])
 
 
-def windows(distinct: pa.Array, words: np.ndarray, usable: np.ndarray, links: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The distinct windows that start at each usable word, with counts: up to MAX_WORDS words, each linked to the next.
+def linked_triples(pairs: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places where one of `pairs` is followed by the next, and the codes of these triples."""
+    at = np.flatnonzero(pairs[1:] == pairs[:-1] + 1)
+    return pairs[at], _joined(codes[at], codes[at + 1])
 
-    `links` are the places of words that the next one is linked to. Every word of a window ends with a space, so windows
+
+def _joined(first: np.ndarray, then: np.ndarray) -> np.ndarray:
+    return first * np.uint64(0x9E3779B97F4A7C15) + then
+
+
+def windows(distinct: pa.Array, words: np.ndarray, usable: np.ndarray, pairs: np.ndarray,
+            triples: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct windows that start at each usable word, with counts: up to MAX_WORDS words, as far as pairs and triples go.
+
+    `pairs` and `triples` are the places where frequent ones begin. Every word of a window ends with a space, so windows
     that begin with the same words stand together in byte order.
     """
-    linked = np.zeros(len(words) + 2, dtype=bool)
-    linked[links] = True
-    alone = np.bincount(words[~linked[:-2]], minlength=len(distinct)) * usable
+    linked, long = np.zeros((2, len(words) + 1), dtype=bool)
+    linked[pairs], long[triples] = True, True
+    alone = np.bincount(words[~linked[:-1]], minlength=len(distinct)) * usable
     number = np.r_[words.astype(np.int64) + 1, 0, 0]  # 0: no word
-    third = linked[links + 1]
-    fourth = third & linked[np.minimum(links + 2, len(words))]
-    first = number[links] << 32 | number[links + 1]
-    last = np.where(third, number[links + 2], 0) << 32 | np.where(fourth, number[np.minimum(links + 3, len(words))], 0)
+    third = long[pairs]
+    fourth = third & long[pairs + 1]
+    first = number[pairs] << 32 | number[pairs + 1]
+    last = np.where(third, number[pairs + 2], 0) << 32 | np.where(fourth, number[np.minimum(pairs + 3, len(words))], 0)
     order = np.lexsort((last, first))
     first, last = first[order], last[order]
     starts = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (last[1:] != last[:-1])][:len(first)])
@@ -223,17 +234,25 @@ def count_phrases(texts: DataFrame, words: DataFrame, min_count: int, chunk_byte
             usable = holds(word_bits.value, codes)
             yield lang, distinct, found, usable, *linked_pairs(codes, usable, found, pieces)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *_, codes in usable_words(batches):
-            distinct, counts = np.unique(codes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], ["code", "n"])
+    def usable_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for *words_found, at, codes in usable_words(batches):
+            frequent = holds(pair_bits.value, codes)
+            yield *words_found, at[frequent], *linked_triples(at[frequent], codes[frequent])
+
+    def frequent_codes(found) -> np.ndarray:
+        """A filter of the codes, the last of each tuple from `found`, that occur often enough."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for *_, codes in found(batches):
+                distinct, counts = np.unique(codes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], ["code", "n"])
+        return code_filter(texts.mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).where(enough))
 
-    counted = texts.mapInArrow(pairs, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-    pair_bits = spark.sparkContext.broadcast(code_filter(counted.where(enough)))
+    pair_bits = spark.sparkContext.broadcast(frequent_codes(usable_words))
+    triple_bits = spark.sparkContext.broadcast(frequent_codes(usable_pairs))
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, distinct, found, usable, at, codes in usable_words(batches):
-            yield from _rows(lang, *windows(distinct, found, usable, at[holds(pair_bits.value, codes)]))
+        for lang, distinct, found, usable, pairs, triples, codes in usable_pairs(batches):
+            yield from _rows(lang, *windows(distinct, found, usable, pairs, triples[holds(triple_bits.value, codes)]))
 
     # Stored first: range partitioning samples its input, which would read every text again.
     stored = durable_dir(spark, f"phrase-windows-{uuid.uuid4().hex}")
