@@ -451,3 +451,58 @@ FROM cold c JOIN wdim w ON w.airport = c.airport AND w.time < c.frost_time AND w
      AND (contains(lower(w.weather_condition), 'rain') OR contains(lower(w.weather_condition), 'drizzle'))
 GROUP BY ALL
 """
+NEAREST_REPORTING_STATION_SQL = _with(_ACCIDENTS, _WEATHER) + """,
+placed AS (
+  SELECT id, airport_code AS own, start_time, start_lat AS lat, start_lng AS lng FROM acc
+  WHERE start_time IS NOT NULL AND start_lat IS NOT NULL AND start_lng IS NOT NULL
+),
+reporting AS (
+  SELECT DISTINCT p.id, w.airport FROM placed p
+  JOIN wdim w ON w.time BETWEEN p.start_time - INTERVAL 10800 SECOND AND p.start_time + INTERVAL 10800 SECOND
+),
+spots AS (SELECT DISTINCT own AS airport, lat, lng FROM placed WHERE own IS NOT NULL),
+distances AS (
+  SELECT p.id, p.start_time, r.airport, p.own, min(CASE WHEN r.airport = p.own THEN 0 ELSE
+         2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(s.lat - p.lat) / 2), 2)
+           + cos(radians(p.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lng - p.lng) / 2), 2)))) END) AS km
+  FROM placed p JOIN reporting r ON r.id = p.id JOIN spots s ON s.airport = r.airport GROUP BY ALL
+),
+nearest AS (
+  SELECT * FROM distances
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY km, (airport IS NOT DISTINCT FROM own) DESC, airport) = 1
+)
+SELECT n.id, n.airport, n.km, w.time AS weather_time, w.temperature, w.humidity, w.weather_condition,
+       abs(epoch(w.time)::BIGINT - epoch(n.start_time)::BIGINT) AS gap_seconds
+FROM nearest n JOIN wdim w ON w.airport = n.airport
+QUALIFY row_number() OVER (PARTITION BY n.id ORDER BY gap_seconds, w.time, w.temperature NULLS LAST,
+                           w.humidity NULLS LAST, w.weather_condition NULLS LAST) = 1
+"""
+WEATHER_LOG_REPAIR_SQL = r"""
+WITH lines AS (
+  SELECT row_number() OVER () AS n, value, split_part(value, 'Condition: ', 1) AS head FROM weather_log
+),
+tries AS (
+  SELECT n, value, value AS line, 0 AS spaces FROM lines
+  UNION ALL SELECT n, value, ltrim(regexp_replace(head, ' +', ' ', 'g'), ' ') || substr(value, length(head) + 1), 1 FROM lines
+),
+fields AS (
+  SELECT *, split_part(line, 'Condition: ', 2) AS weather_condition, regexp_extract(line,
+    '^OBS ([^ ]+) ([^ ]+) filed by unit at field station id ([^ ]+) readings follow - air temperature in degrees \(F\) ([^ ]+) dew point \(F\) [^ ]+ rel\. humidity ([^ ]+) wind \(mph\) [^ ]+ sky Condition: ',
+    ['day', 'clock', 'airport', 'temperature', 'humidity']) AS f
+  FROM tries
+),
+timed AS (
+  SELECT *, f.day || ' ' || left(f.clock, greatest(length(f.clock) - 2, 0)) AS written FROM fields
+  WHERE f.day <> '' AND weather_condition <> ''
+),
+read AS (
+  SELECT *, o.turned, CASE o.turned WHEN 0 THEN try_strptime(written, '%Y-%d-%m %H:%M:%S')
+                                    ELSE try_strptime(written, '%Y-%m-%d %H:%M:%S') END AS time
+  FROM timed, (VALUES (0), (1)) o(turned)
+  WHERE regexp_full_match(written, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+),
+first AS (SELECT * FROM read WHERE time IS NOT NULL QUALIFY row_number() OVER (PARTITION BY n ORDER BY turned, spaces) = 1)
+SELECT value, CASE WHEN turned + spaces = 2 THEN 'both' WHEN turned = 1 THEN 'date' ELSE 'spaces' END AS repair, time, f.airport AS airport,
+       TRY_CAST(left(f.temperature, -1) AS DOUBLE) AS temperature, TRY_CAST(left(f.humidity, -1) AS DOUBLE) AS humidity, weather_condition
+FROM first WHERE turned + spaces > 0
+"""

@@ -12,6 +12,8 @@ with the first reason it fails, and the rejected lines are a side output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,9 +47,9 @@ def _once(c):
     return F.explode(F.array(c))
 
 
-def classify_lines(lines: DataFrame, day_first: bool = True) -> DataFrame:
-    """Every line with its parsed fields, raw reading tokens and `reason` (null when parsed)."""
-    with_toks = lines.select("value", _once(tokens(F.col("value"))).alias("_toks"))
+def classify_lines(lines: DataFrame, day_first: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Every line with its parsed fields, raw reading tokens, `reason` (null when parsed) and the columns to `keep`."""
+    with_toks = lines.select("value", *keep, _once(tokens(F.col("value"))).alias("_toks"))
     toks = F.col("_toks")
     fields = F.struct(
         parse_wall_clock(token(toks, DATE_TOKEN), drop_last(token(toks, TIME_TOKEN), 2), day_first).alias("time"),
@@ -57,7 +59,7 @@ def classify_lines(lines: DataFrame, day_first: bool = True) -> DataFrame:
         text_after(F.col("value"), CONDITION_MARKER).alias("weather_condition"),
         F.size(toks).alias("_n"),
     )
-    parsed = with_toks.select("value", F.inline(F.array(fields)))
+    parsed = with_toks.select("value", *keep, F.inline(F.array(fields)))
     reason = (
         F.when(F.col("_n") < MIN_TOKENS, F.lit("short"))
         .when(F.col("weather_condition").isNull() | (F.col("weather_condition") == ""), F.lit("no_condition"))
@@ -67,7 +69,7 @@ def classify_lines(lines: DataFrame, day_first: bool = True) -> DataFrame:
         "value", "time", "airport", "temperature_text", "humidity_text",
         F.col("temperature_text").try_cast(T.DoubleType()).alias("temperature"),
         F.col("humidity_text").try_cast(T.DoubleType()).alias("humidity"),
-        "weather_condition", reason.alias("reason"),
+        "weather_condition", reason.alias("reason"), *keep,
     )
 
 

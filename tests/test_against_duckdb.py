@@ -12,10 +12,12 @@ from roadstar.plans import (
     accidents,
     duckdb_sql as sql,
     incidents,
+    log_repair,
     reports,
     road_weather,
     spatial,
     star_jobs,
+    station_search,
     stations,
     warehouse,
     weather,
@@ -88,6 +90,8 @@ CASES = {
     "accident_span_weather": (road_weather.accident_span_weather, sql.ACCIDENT_SPAN_WEATHER_SQL),
     "frost_after_rain_accidents": (road_weather.frost_after_rain_accidents, sql.FROST_AFTER_RAIN_ACCIDENTS_SQL),
     "hot_cell_regions": (spatial.hot_cell_regions, sql.HOT_CELL_REGIONS_SQL),
+    "nearest_reporting_station": (station_search.nearest_reporting_station, sql.NEAREST_REPORTING_STATION_SQL),
+    "weather_log_repair": (log_repair.weather_log_repair, sql.WEATHER_LOG_REPAIR_SQL),
 }
 
 # Dimension queries whose ids are hashes: compare the natural columns.
