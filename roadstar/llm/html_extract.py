@@ -5,7 +5,9 @@ are known by their tag, role, class or id, unless they surround the page's
 article; if the page marks its article, only that is kept. What is left may still hold furniture that nothing marks: every
 element subtree is hashed, Spark counts on how many different pages of a host,
 and of each section of it, each hash occurs, and subtrees found on many of them
-are deleted.
+are deleted. Outside articles a subtree has a second hash, of its tags, classes
+and ids without the words: it finds menus, adverts and footers whose wording
+changes from page to page, if they are mostly links or a small part of the page.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstar.llm.inputs import read_table
+from roadstar.session import ensure_checkpoint_dir
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
@@ -47,6 +50,8 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr tbody".s
 #: Prose that may be a notice; headings and cells are labels, which good pages repeat.
 PASSAGES = frozenset("p li blockquote pre".split())
 LABELS = PROSE - PASSAGES
+#: Part of a page's text, links aside, up to which elements of one shape may be furniture.
+SMALL_SHARE = 0.2
 #: A start tag of the key ends an open element of the value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
@@ -112,6 +117,7 @@ class Page:
         self.parents, self.tags, self.digests, self.in_article = [0], [""], [0], [False]
         self.pieces: list[tuple[int, str]] = []  # (element, text); block edges are spaces
         self.hidden_articles: list[int] = []
+        self.attributes = [""]
         self.chars = [0]  # text in each element, hidden or not
         open_elements, hashers = [0], [xxhash.xxh64()]
         hidden_from = 0  # depth at which furniture began, or 0
@@ -166,6 +172,7 @@ class Page:
             inside = self.in_article[open_elements[-1]]
             self.parents.append(open_elements[-1])
             self.tags.append(tag)
+            self.attributes.append(token[3])
             self.digests.append(0)
             self.chars.append(0)
             marked = tag in ("article", "main") or 'role="main"' in token[3]
@@ -197,9 +204,10 @@ class Page:
         """Blocks in page order without the subtrees whose hash is in `templates`; white space becomes one space."""
         if not templates:
             return " ".join("".join(text for _, text in self.pieces).split())
-        gone = [False] * len(self.tags)
+        gone, shapes = [False] * len(self.tags), self.small_shapes()
         for element in range(1, len(self.tags)):  # parents come before their children
-            gone[element] = gone[self.parents[element]] or self._removable(element) and self._hash(element) in templates
+            gone[element] = gone[self.parents[element]] or shapes.get(element) in templates or (
+                self._removable(element) and self._hash(element) in templates)
         return " ".join("".join(text for element, text in self.pieces if not gone[element]).split())
 
     def _removable(self, element: int) -> bool:
@@ -211,9 +219,50 @@ class Page:
         """The digest, with its lowest bit set for a passage of an article and for nothing else."""
         return self.digests[element] >> 1 << 1 | (self.in_article[element] and self.tags[element] in PASSAGES)
 
+    def _label(self, element: int) -> str:
+        """Tag, class and id, with all numbers alike."""
+        named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(self.attributes[element])}
+        return re.sub(r"[0-9]+", "0", f"{self.tags[element]} {named.get('class', '')} {named.get('id', '')}")
+
+    def small_shapes(self) -> dict[int, int]:
+        """Shape hashes of the elements outside articles that may be furniture by their shape.
+
+        A shape is the tags, classes and ids of the elements with text in a
+        subtree; equal neighbours count once. All elements of one shape must
+        together be mostly links, or at most `SMALL_SHARE` of the page's other
+        text, so neither articles nor their paragraphs qualify. Prose and what
+        holds a main heading never do.
+        """
+        if all(self.in_article[element] for element, text in self.pieces if not text.isspace()):
+            return {}
+        count = len(self.tags)
+        plain, linked, headed = [0] * count, [0] * count, [tag == "h1" for tag in self.tags]
+        for element, text in self.pieces:
+            plain[element] += len(text.strip())
+        inner: list[list[int]] = [[] for _ in range(count)]
+        shapes, totals = {}, {}
+        for element in range(count - 1, 0, -1):  # children come before their parents, the last first
+            if self.tags[element] == "a":
+                plain[element], linked[element] = 0, plain[element] + linked[element]
+            if not plain[element] + linked[element]:
+                continue
+            shape = xxhash.xxh64_intdigest(f"{self._label(element)} {inner[element]}", seed=1) >> 1 << 1
+            around = self.parents[element]
+            if inner[around][-1:] != [shape]:
+                inner[around].append(shape)
+            plain[around] += plain[element]
+            linked[around] += linked[element]
+            headed[around] |= headed[element]
+            if not (self.tags[element] in PROSE or headed[element] or self.in_article[element]) and self._removable(element):
+                shapes[element] = shape
+                of_plain, of_linked = totals.get(shape, (0, 0))
+                totals[shape] = of_plain + plain[element], of_linked + linked[element]
+        small = {shape for shape, (of_plain, of_linked) in totals.items() if of_plain <= max(of_linked, SMALL_SHARE * plain[0])}
+        return {element: shape for element, shape in shapes.items() if shape in small}
+
     def subtrees(self) -> set[int]:
-        """Hashes of the removable subtrees that hold text."""
-        found, seen = set(), set()
+        """Hashes of the removable subtrees that hold text, and of the shapes that may be furniture."""
+        found, seen = set(self.small_shapes().values()), set()
         for element, text in self.pieces:
             if not text.isspace():
                 while element and element not in seen:
@@ -241,13 +290,16 @@ def site_templates(pages: DataFrame, min_pages: int, min_share: float, min_passa
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            read = [Page(html or "") for html in batch["html"].to_pylist()]
+            texts, subtrees = [], []
+            for html in batch["html"]:
+                page = Page(html.as_py() or "")
+                texts.append(_signed(xxhash.xxh64_intdigest(page.text())))
+                subtrees.append(list(map(_signed, page.subtrees())))
             yield pa.RecordBatch.from_arrays(
-                [batch["host"], batch["section"],
-                 pa.array([_signed(xxhash.xxh64_intdigest(page.text())) for page in read], pa.int64()),
-                 pa.array([list(map(_signed, page.subtrees())) for page in read], pa.list_(pa.int64()))],
+                [batch["host"], batch["section"], pa.array(texts, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))],
                 ["host", "section", "page", "subtrees"])
 
+    ensure_checkpoint_dir(pages.sparkSession)
     hashed = (pages.where("host <> ''").select("host", "section", "html")
               .mapInArrow(hashes, "host string, section string, page bigint, subtrees array<bigint>"))
     passage = F.col("subtree").bitwiseAND(F.lit(1)) == 1
@@ -255,7 +307,7 @@ def site_templates(pages: DataFrame, min_pages: int, min_share: float, min_passa
     counts = (hashed.select("host", F.explode(F.array(F.lit(""), "section")).alias("section"), "page", "subtrees")
               .select("host", "section", "page", F.explode(F.array_append("subtrees", F.lit(0).cast("long"))).alias("subtree"))
               .where((F.col("section") == "") | ~passage).distinct().groupBy("host", "section", "subtree").agg(F.count(F.lit(1)).alias("pages"))
-              .where(F.col("pages") >= min_pages))
+              .where(F.col("pages") >= min_pages).checkpoint())
     sizes = counts.where("subtree = 0").select("host", "section", F.col("pages").alias("all_pages"))
     first_section = F.min("section").over(Window.partitionBy("host", "subtree"))
     return (counts.where("subtree <> 0").join(sizes, ["host", "section"])
@@ -300,12 +352,16 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
     folder = F.coalesce(F.regexp_extract("url", r"^[^/?#]*://[^/?#]*/([^/?#]+)/", 1), F.lit(""))
     hosted = pages.select("page_id", "url", "html", host.alias("host"), F.concat(F.lit("/"), folder).alias("section"))
 
-    # One host may have a third of all pages: they are dealt over many tasks, and each gets the host's short lists. Lists
-    # and pages are sorted together, so the pages move once for the lists of both host and section.
-    deals = min(256, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    templates = site_templates(hosted, min_pages, min_share, min_passage_share).withColumn(
-        "deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(deals - 1).cast("long"))))
-    dealt = hosted.withColumn("deal", F.pmod(F.xxhash64("page_id", "url"), F.lit(deals).cast("long")))
+    # One host may have a third of all pages. Hosts with more than one part in `parts` of them, of which there are fewer than
+    # `parts`, are dealt over tasks by their size, and each gets the host's short lists. Lists and pages are sorted together,
+    # so the pages move once for the lists of both host and section.
+    parts = min(256, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    share = F.count(F.lit(1)) * parts / F.lit(max(pages.count(), 1))
+    large = F.broadcast(hosted.groupBy("host").agg(F.ceil(share).alias("deals")).where("deals > 1"))
+    deals = F.coalesce("deals", F.lit(1)).cast("long")
+    templates = site_templates(hosted, min_pages, min_share, min_passage_share).join(large, "host", "left") \
+        .withColumn("deal", F.explode(F.sequence(F.lit(0).cast("long"), deals - 1))).drop("deals")
+    dealt = hosted.join(large, "host", "left").withColumn("deal", F.pmod(F.xxhash64("page_id", "url"), deals)).drop("deals")
     return (dealt.unionByName(templates, allowMissingColumns=True).repartition("host", "deal")
             .sortWithinPartitions("host", "deal", "section", F.col("templates").isNull())
             .mapInArrow(_extract, "page_id bigint, url string, text string, n_chars bigint"))

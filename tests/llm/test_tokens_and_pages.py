@@ -177,3 +177,21 @@ def test_notices_in_nearly_all_articles_of_a_host_are_deleted(spark):
     got = {r.page_id: r.text for r in html_extract.extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Story Page {i}" + " A quote" * (i < 15) for i in range(20)}
+
+
+def test_furniture_whose_words_change_is_known_by_its_shape(spark):
+    # Made-up pages without telling tags or names: menu, advert and footer differ on every page.
+    def page(i, paragraphs):
+        text = "".join(f"<div class=x3><p>Paragraph {n} of story {i} has a few words.</p></div>" for n in range(paragraphs))
+        menu = "".join(f"<li><a href=/{n}>To place {i * n}</a></li>" for n in range(2 + i % 5))
+        return (f"<body><div class=x1><ul>{menu}</ul></div><div id=b{i}>Buy {i} now</div><div class=x2><div><h1>Story {i}</h1></div>{text}</div>"
+                f"<div class=x4>Seen {i} times</div></body>")
+    sizes = [1 if i == 7 else 6 + i % 4 for i in range(20)]
+    rows = [(i, f"https://a.example/{i}", page(i, n)) for i, n in enumerate(sizes)] + [(99, "https://b.example/", page(1, 1))]
+    got = {r.page_id: r.text for r in html_extract.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i, n in enumerate(sizes):
+        story = " ".join([f"Story {i}"] + [f"Paragraph {k} of story {i} has a few words." for k in range(n)])
+        assert story in got[i] and (i == 7 or got[i] == story)
+    assert got[99].startswith("To place 0")
+    assert html_extract.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").limit(0)).count() == 0
