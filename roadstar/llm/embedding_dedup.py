@@ -29,7 +29,7 @@ BUCKET_ROWS = 256
 
 def plan_tables(vectors: int, min_cosine: float, miss: float) -> tuple[int, int]:
     """(planes per table, tables) so that a pair at `min_cosine` meets in some table with chance 1 - `miss`."""
-    planes = min(24, max(4, round(math.log2(max(vectors, 1) / BUCKET_ROWS))))
+    planes = min(31, max(4, round(math.log2(max(vectors, 1) / BUCKET_ROWS))))
     same_side = 1 - math.acos(min_cosine) / math.pi
     return planes, math.ceil(math.log(miss) / math.log(1 - same_side ** planes))
 
@@ -80,9 +80,9 @@ def _compare(min_cosine: float):
                 copies = rows["copies"].to_numpy()
                 links = np.bincount(left[first], weights=copies[right[first]], minlength=len(rows)).astype(np.int64)
                 root = spanning_labels(len(rows), left, right)
-                ids = rows["vec_id"].to_numpy()
+                ids = rows["node"].to_numpy()
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[root]), pa.array(links)],
-                                                 ["vec_id", "tied_to", "links"])
+                                                 ["node", "tied_to", "links"])
     return of
 
 
@@ -95,36 +95,38 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.93, miss: float =
     directly, `component_id` is the smallest vec_id reachable. A vector that
     is null, empty or zero, or holds a null or non-finite component, is linked
     with nothing, and neither are vectors of different lengths. Rows that
-    repeat a vec_id count as vectors of their own. An empty table gives an
-    empty result.
+    repeat a vec_id count as vectors of their own, each with its own links, and
+    so do rows without one, whose group is named by the ids of the others. An
+    empty table gives an empty result.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     rows = vectors.select("vec_id", "label", "embedding")
+    # Different vectors may share a vec_id, so they are linked by numbers of their own, which the checkpoint fixes.
     distinct = (rows.where(usable).groupBy("label", "embedding")
-                .agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")).checkpoint())
+                .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+                .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     planes, tables = plan_tables(distinct.count(), min_cosine, miss)
-    signed = distinct.withColumn("signature", signatures(planes, tables, seed)("embedding")).checkpoint()
+    signed = distinct.drop("first_id").withColumn("signature", signatures(planes, tables, seed)("embedding")).checkpoint()
 
-    buckets = signed.select(F.col("rep").alias("vec_id"), "label", F.size("embedding").alias("length"),
-                            F.posexplode("signature").alias("in_table", "side")) \
-        .select("vec_id", "in_table", F.xxhash64("label", "length", "in_table", "side").alias("bucket"))
+    buckets = signed.select("node", "label", F.size("embedding").alias("length"), F.posexplode("signature").alias("in_table", "side")) \
+        .select("node", "in_table", F.xxhash64("label", "length", "in_table", "side").alias("bucket"))
     keys = ["bucket", "lo", "hi"]
-    dealt = deal_blocks(buckets, "bucket", "vec_id", block_rows)
-    found = (dealt.join(signed.withColumnRenamed("rep", "vec_id"), "vec_id")
-             .repartition(*keys).sortWithinPartitions(*keys)
-             .mapInArrow(_compare(min_cosine), "vec_id bigint, tied_to bigint, links bigint").checkpoint())
-    groups = connected_components(found, "vec_id", "tied_to")
-    links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    of_rep = (distinct.join(links, F.col("rep") == F.col("vec_id"), "left").drop("vec_id")
-              .join(groups, F.col("rep") == F.col("id"), "left")
-              .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                      F.coalesce("component_id", "rep").alias("component_id")))
-    joined = rows.where(usable).join(of_rep, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
+    dealt = deal_blocks(buckets, "bucket", "node", block_rows)
+    found = (dealt.join(signed, "node").repartition(*keys).sortWithinPartitions(*keys)
+             .mapInArrow(_compare(min_cosine), "node bigint, tied_to bigint, links bigint").checkpoint())
+    groups = connected_components(found, "node", "tied_to").withColumnRenamed("id", "node")
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    grouped = distinct.join(links, "node", "left").join(groups, "node", "left") \
+        .withColumn("group", F.coalesce("component_id", "node")).drop("component_id")
+    names = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    of_vector = grouped.join(names, "group").select(
+        "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
+    joined = rows.where(usable).join(of_vector, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                        F.col("vec_id").alias("component_id"))
-    return joined.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return joined.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

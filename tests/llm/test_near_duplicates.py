@@ -111,3 +111,24 @@ def test_embeddings_against_all_pairs(spark):
             assert (r.n_links, r.component_id, r.kept) == (linked[i].sum(), want[i], want[i] == i + 10)
         assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(1, 8))
     assert embedding_dedup.embedding_groups(table.limit(0)).count() == 0
+
+
+def test_vectors_that_share_an_id_or_have_none(spark):
+    a, near_a, b = [1.0, 0.0, 0.1], [1.0, 0.01, 0.1], [0.0, 1.0, 0.0]
+    rows = [(5, a, 1), (5, b, 1), (3, near_a, 1), (None, b, 1), (None, [0.0, 0.0, 1.0], 1), (None, None, 1)]
+    got = embedding_dedup.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), miss=1e-9)
+    want = [(5, 1, 3, False), (5, 1, 5, True), (3, 1, 3, True), (None, 1, 5, False), (None, 0, None, True), (None, 0, None, True)]
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
+
+
+def test_pairs_just_above_the_threshold_are_found(spark):
+    rng = np.random.default_rng(8)
+    one = rng.standard_normal((1500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside = rng.standard_normal((1500, 64))
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = rng.uniform(0.931, 0.95, (1500, 1))
+    both = np.concatenate([one, cosine * one + np.sqrt(1 - cosine ** 2) * aside])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(both)], "vec_id long, embedding array<double>, label int")
+    assert embedding_dedup.embedding_groups(table).where("n_links > 0").count() >= 0.99 * 3000
