@@ -98,8 +98,10 @@ def test_incremental_merge_equals_rebuild_and_repeats_cleanly(spark, sf001):
     rebuilt = star_jobs.facts_start(spark, sf001).toPandas()
     assert rows_of(merged) == rows_of(rebuilt)
     place_ids = {tuple(r) for r in spark.table("wh_inc.w_place").collect()}
+    published = wh.published_folders(spark, "wh_inc")
     incremental.merge_batch(spark, incremental.read_accident_reports(spark, sf001, incremental.SECOND_BATCH),
                             incremental.zips_for(spark, sf001), "wh_inc")
+    assert wh.published_folders(spark, "wh_inc") == published
     assert rows_of(wh.facts_with_natural_keys(spark, "wh_inc").toPandas()) == rows_of(rebuilt)
     assert {tuple(r) for r in spark.table("wh_inc.w_place").collect()} == place_ids
 
