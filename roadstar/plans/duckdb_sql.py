@@ -7,7 +7,7 @@ row_number, the nearest match by pairing every part with every observation of
 its airport, so they stay independent of the Spark plans they check.
 """
 
-from roadstar.schemas import ACCIDENT_COLUMNS, ZIP_COLUMNS
+from roadstar.schemas import ACCIDENT_COLUMNS, FACT_KEYS, ZIP_COLUMNS
 
 _ACC_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in ACCIDENT_COLUMNS if c != "id")
 _ZIP_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in ZIP_COLUMNS if c != "zipcode")
@@ -506,3 +506,50 @@ SELECT value, CASE WHEN turned + spaces = 2 THEN 'both' WHEN turned = 1 THEN 'da
        TRY_CAST(left(f.temperature, -1) AS DOUBLE) AS temperature, TRY_CAST(left(f.humidity, -1) AS DOUBLE) AS humidity, weather_condition
 FROM first WHERE turned + spaces > 0
 """
+LATE_WEATHER_FACT_MERGE_SQL = FACTS_START_SQL
+WEATHER_RISK_RATIO_SQL = _with(_ACCIDENTS, _WEATHER) + """,
+single AS (
+  SELECT airport, epoch(time)::BIGINT AS since, trim(lower(weather_condition), ' ') AS weather_condition FROM wdim
+  QUALIFY row_number() OVER (PARTITION BY airport, time ORDER BY temperature NULLS LAST, humidity NULLS LAST,
+                             weather_condition NULLS LAST) = 1
+),
+spans AS (
+  SELECT *, least(since + 10800, coalesce(lead(since) OVER (PARTITION BY airport ORDER BY since), since + 10800)) AS until FROM single
+),
+hours AS (SELECT *, unnest(generate_series(since - since % 3600, until - 1, 3600)) AS h FROM spans),
+lasted AS (
+  SELECT airport, h // 3600 % 24 AS hour, weather_condition, sum(least(until, h + 3600) - greatest(since, h)) AS seconds
+  FROM hours GROUP BY ALL
+),
+hits AS (
+  SELECT s.airport, hour(p.time) AS hour, s.weather_condition, count(*) AS accidents FROM parts_start p
+  JOIN spans s ON s.airport = p.airport AND epoch(p.time) >= s.since AND epoch(p.time) < s.until GROUP BY ALL
+),
+shares AS (
+  SELECT l.weather_condition, l.seconds, coalesce(h.accidents, 0) AS accidents,
+         sum(coalesce(h.accidents, 0)) OVER w * l.seconds::DOUBLE / sum(l.seconds) OVER w AS expected
+  FROM lasted l LEFT JOIN hits h USING (airport, hour, weather_condition) WINDOW w AS (PARTITION BY l.airport, l.hour)
+)
+SELECT weather_condition, sum(seconds)::BIGINT AS exposure_seconds, sum(accidents)::BIGINT AS accidents,
+       sum(expected) AS expected_accidents, CASE WHEN sum(expected) > 0 THEN sum(accidents) / sum(expected) END AS ratio
+FROM shares GROUP BY weather_condition
+"""
+
+
+def _start_facts(*regions: str) -> str:
+    chosen = ", ".join(f"'{region}'" for region in regions)
+    accidents = _ACCIDENT_READ.format(where=f"WHERE region IN ({chosen})") + _ACCIDENTS[_ACCIDENTS.index("acc AS ("):]
+    return "(" + _with(accidents, _ZIPS, _WEATHER, _match("parts_start")) + "SELECT * FROM facts_parts_start)"
+
+
+WAREHOUSE_VERSION_CHANGES_SQL = f"""
+WITH older AS {_start_facts("Central", "Eastern", "Mountain")}, newer AS {_start_facts("Eastern", "Mountain", "Pacific")},
+cells AS (
+  SELECT {", ".join(FACT_KEYS)}, accidents AS old_accidents, NULL AS new_accidents, sum_severity AS old_severity, NULL AS new_severity FROM older
+  UNION ALL SELECT {", ".join(FACT_KEYS)}, NULL, accidents, NULL, sum_severity FROM newer
+)
+SELECT {", ".join(FACT_KEYS)}, CASE WHEN max(old_accidents) IS NULL THEN 'added' WHEN max(new_accidents) IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       max(old_accidents) AS old_accidents, max(new_accidents) AS new_accidents, max(old_severity) AS old_severity, max(new_severity) AS new_severity
+FROM cells GROUP BY {", ".join(FACT_KEYS)}
+HAVING (max(old_accidents), max(old_severity)) IS DISTINCT FROM (max(new_accidents), max(new_severity))
+"""

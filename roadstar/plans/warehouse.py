@@ -176,22 +176,32 @@ def stage(df: DataFrame, run: str, table: str) -> DataFrame:
     return df.sparkSession.read.schema(schema).orc(f"{run}/{table}")
 
 
-def published_folders(spark: SparkSession, database: str) -> dict[str, str | None]:
-    """The folder that the newest record names for each table."""
+def published_records(spark: SparkSession, database: str) -> DataFrame:
+    """Which folder each run made current for each table; empty before the first run."""
     try:
-        records = spark.read.schema(PUBLISHED_DDL).option("recursiveFileLookup", True) \
+        return spark.read.schema(PUBLISHED_DDL).option("recursiveFileLookup", True) \
             .parquet(f"{database_folder(spark, database)}/{PUBLISHED}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return {}
+        return spark.createDataFrame([], PUBLISHED_DDL)
+
+
+def published_folders(spark: SparkSession, database: str, version: str | None = None) -> dict[str, str | None]:
+    """The folder that the newest record names for each table, or did when the run named `version` had published."""
+    records = published_records(spark, database)
+    if version is not None:
+        last = records.where(F.col("run") == version).select("published_at").first()
+        if last is None:
+            raise LookupError(f"{database} holds no version {version}")
+        records = records.where(F.struct("published_at", "run") <= F.struct(F.lit(last.published_at), F.lit(version)))
     newest = records.groupBy("table_name").agg(F.max_by(F.struct("folder"), F.struct("published_at", "run")).alias("at"))
     return {r.table_name: r["at"].folder for r in newest.collect()}
 
 
-def publish(spark: SparkSession, database: str, folders: dict[str, str | None]) -> None:
+def publish(spark: SparkSession, database: str, folders: dict[str, str | None], version: str | None = None) -> None:
     """Make the tables' new folders current, all at once: the record is one file, and appears whole or not at all."""
-    now, run = time.time(), uuid.uuid4().hex
+    now, run = time.time(), version or uuid.uuid4().hex
     spark.createDataFrame([(now, run, table, folder) for table, folder in folders.items()], PUBLISHED_DDL) \
         .coalesce(1).write.parquet(f"{database_folder(spark, database)}/{PUBLISHED}/{run}")
     # The catalog's tables are for users of SQL; the jobs follow the record.
@@ -214,7 +224,7 @@ def promote(spark: SparkSession, database: str, run: str, tables: Iterable[str],
     for table, df in written.items():
         if "id" in df.columns and dict(df.dtypes)["id"] in ("int", "bigint"):
             check_ids(df, table)
-    publish(spark, database, (kept or {}) | {table: f"{run}/{table}" for table in written})
+    publish(spark, database, (kept or {}) | {table: f"{run}/{table}" for table in written}, run.rsplit("/", 1)[1])
     return written
 
 
@@ -286,16 +296,17 @@ def rebuild_tables(spark: SparkSession, source_dir: str, database: str, grain: s
 
 
 def rebuild_from(reports: DataFrame, zips: DataFrame, lines: DataFrame, database: str, grain: str,
-                 include_facts: bool = True) -> dict[str, DataFrame]:
+                 include_facts: bool = True, run: str | None = None) -> dict[str, DataFrame]:
     """Rebuild the warehouse from raw reports, one gazetteer row per zip code and log lines.
 
     Rejected weather-log lines are written to the side table weather_rejects
     instead of failing the job. The narrow deduplicated accidents are
     persisted for the duration of the refresh because four tables read them.
+    `run` is a folder from `new_run`, for callers that want to know it.
     """
     spark = reports.sparkSession
     projected = project_accidents(dedup_accidents(reports)).persist(StorageLevel.MEMORY_AND_DISK)
-    run = new_run(spark, database)
+    run = run or new_run(spark, database)
     try:
         tables = stage_warehouse(projected, zips, lines, run, grain, include_facts)
     finally:
@@ -303,17 +314,17 @@ def rebuild_from(reports: DataFrame, zips: DataFrame, lines: DataFrame, database
     return {t: df for t, df in promote(spark, database, run, tables).items() if t in WAREHOUSE_TABLES}
 
 
-def read_warehouse_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """A stored warehouse table, as last published."""
-    folder = published_folders(spark, database).get(table)
+def read_warehouse_table(spark: SparkSession, database: str, table: str, version: str | None = None) -> DataFrame:
+    """A stored warehouse table, as last published or as of an earlier version."""
+    folder = published_folders(spark, database, version).get(table)
     if folder is None:
         raise LookupError(f"{database} holds no {table}")
     return spark.read.schema(TABLES_DDL[table]).orc(folder)
 
 
-def facts_with_natural_keys(spark: SparkSession, database: str) -> DataFrame:
-    """Stored f_facts translated back to natural values through the stored dimensions."""
-    folders = published_folders(spark, database)
+def facts_with_natural_keys(spark: SparkSession, database: str, version: str | None = None) -> DataFrame:
+    """Stored f_facts translated back to natural values through the stored dimensions, at choice as of an earlier version."""
+    folders = published_folders(spark, database, version)
 
     def t(name):
         return spark.read.schema(TABLES_DDL[name]).orc(folders[name])

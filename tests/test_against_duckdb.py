@@ -11,7 +11,9 @@ import pytest
 from roadstar.plans import (
     accidents,
     duckdb_sql as sql,
+    history,
     incidents,
+    late_weather,
     log_repair,
     reports,
     road_weather,
@@ -21,6 +23,7 @@ from roadstar.plans import (
     stations,
     warehouse,
     weather,
+    weather_risk,
 )
 from roadstar.streaming import jobs as streaming
 from table_checks import assert_same_rows, data_dir, duck_query
@@ -91,6 +94,9 @@ CASES = {
     "frost_after_rain_accidents": (road_weather.frost_after_rain_accidents, sql.FROST_AFTER_RAIN_ACCIDENTS_SQL),
     "hot_cell_regions": (spatial.hot_cell_regions, sql.HOT_CELL_REGIONS_SQL),
     "nearest_reporting_station": (station_search.nearest_reporting_station, sql.NEAREST_REPORTING_STATION_SQL),
+    "late_weather_fact_merge": (late_weather.late_weather_fact_merge, sql.LATE_WEATHER_FACT_MERGE_SQL),
+    "warehouse_version_changes": (history.warehouse_version_changes, sql.WAREHOUSE_VERSION_CHANGES_SQL),
+    "weather_risk_ratio": (weather_risk.weather_risk_ratio, sql.WEATHER_RISK_RATIO_SQL),
     "weather_log_repair": (log_repair.weather_log_repair, sql.WEATHER_LOG_REPAIR_SQL),
 }
 
