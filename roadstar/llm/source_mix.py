@@ -103,6 +103,22 @@ def _draw_left(quotas: Column, drawn: Column, node: Column, seed: int) -> Column
     return F.aggregate(quotas, start, step, lambda s: s["taken"])
 
 
+def sum_before(rows: DataFrame, value: str, order: list[str], name: str, chunk_blocks: int = 4096) -> DataFrame:
+    """`rows` with `name`: the sum of `value` over the source's rows before this one, by `order`, which ends in the block.
+
+    Blocks are summed by chunks of neighbours first, so that a source of any
+    size is sorted in pieces.
+    """
+    chunk = [*order[:-1], "chunk"]
+    chunked = rows.withColumn("chunk", F.floor(F.col("block") / chunk_blocks))
+    sums = chunked.groupBy("source_no", *chunk).agg(F.sum(value).alias("chunk_sum"))
+    earlier = F.sum("chunk_sum").over(Window.partitionBy("source_no").orderBy(*chunk)) - F.col("chunk_sum")
+    inside = F.sum(value).over(Window.partitionBy("source_no", *chunk).orderBy("block")) - F.col(value)
+    return (chunked.withColumn("inside", inside)
+            .join(sums.withColumn("earlier", earlier).drop("chunk_sum"), ["source_no", *chunk])
+            .withColumn(name, F.col("earlier") + F.col("inside")).drop("chunk", "earlier", "inside"))
+
+
 def deal_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """(source_no, shard_ends): after how many of its blocks, in order, a source passes from shard to shard.
 
@@ -154,15 +170,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     placed = (sized.withColumnRenamed("source", "of_source")
               .join(plan, F.col("of_source").eqNullSafe(F.col("source"))).withColumn("block", block))
 
-    passed = F.sum("words").over(Window.partitionBy("source_no").orderBy("block")) - F.col("words")
     blocks = (placed.groupBy("source_no", "block").agg(F.sum("size").alias("words"), F.first("quota_words").alias("quota_words"),
                                                        F.first("source_size").alias("source_size"))
-              .withColumn("before", passed))
+              .checkpoint())
     wanted = F.least(F.col("words"), F.col("quota_words") - F.col("pass") * F.col("source_size") - F.col("before"))
-    drawn = (blocks.where("words > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
+    drawn = (sum_before(blocks.where("words > 0"), "words", ["block"], "before").withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
              .withColumn("limit", wanted).where("limit > 0")
-             .withColumn("turn", F.row_number().over(Window.partitionBy("source_no").orderBy("pass", "block")) - 1)
-             .select("source_no", "block", "pass", "limit", "turn").checkpoint())
+             .select("source_no", "block", "pass", "limit", F.lit(1).cast("long").alias("one")).checkpoint())
+    drawn = sum_before(drawn, "one", ["pass", "block"], "turn").checkpoint()
     ends = deal_quotas(drawn.groupBy("source_no").agg(F.count(F.lit(1)).alias("quota")), shards, seed)
     shard = F.size(F.filter("shard_ends", lambda end: end <= F.col("turn")))
     draws = (drawn.join(ends, "source_no").withColumn("shard", shard).groupBy("source_no", "block")

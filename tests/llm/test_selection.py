@@ -205,3 +205,13 @@ def test_private_keys_of_any_length(spark):
     for i, key in enumerate(keys):
         assert [(s.start, s.end) for s in got[i] if s.kind == "private_key"] == [(2, 2 + len(key))], i
     assert len(got[len(keys)]) == 1000
+
+
+def test_sums_over_blocks_are_the_same_in_any_chunks(spark):
+    rng = random.Random(3)
+    rows = [(source, p, block, rng.randrange(9)) for source in (0, 1) for p in (0, 1) for block in range(0, 60, source + 1)]
+    blocks = spark.createDataFrame(rows, "source_no int, pass int, block long, n long")
+    expected = {row: sum(r[3] for r in rows if r[0] == row[0] and r[1:3] < row[1:3]) for row in rows}
+    for chunk_blocks in (1, 7, 4096):
+        got = source_mix.sum_before(blocks, "n", ["pass", "block"], "before", chunk_blocks).collect()
+        assert {(r.source_no, r["pass"], r.block, r.n): r.before for r in got} == expected
