@@ -8,7 +8,8 @@ import numpy as np
 
 from roadstar.plans.log_repair import repair_lines
 from roadstar.plans.rate_shifts import rate_stretches, steady_stretches
-from roadstar.plans.station_search import nearest_reporting
+from roadstar.plans.station_search import StationPositions, _compared, _with_boxes, nearest_reporting
+from roadstar.session import ensure_checkpoint_dir
 
 NOON = dt.datetime(2020, 1, 1, 12)
 
@@ -60,6 +61,17 @@ def test_stations_in_every_ring_are_found(spark):
     assert got == {"home": ("X", 0.0)} | {f"far{i}": ("X", round(km_between((0, 0), (0, lng)), 6)) for i, lng in enumerate(places)}
 
 
+def test_an_accident_in_a_dense_city_meets_few_positions(spark):
+    # A grid of 2,500 positions of one station, about 55 m apart.
+    ensure_checkpoint_dir(spark)
+    grid = [("X", i * 0.0005, j * 0.0005) for i in range(-25, 25) for j in range(-25, 25)]
+    stations = StationPositions(spark.createDataFrame(grid, "airport string, lat double, lng double"))
+    accident = spark.createDataFrame([("A", NOON, 0, 0.0002, 0.0002)], "id string, time timestamp_ntz, bucket long, lat double, lng double")
+    met = _compared(_with_boxes(accident), stations, 0).collect()
+    assert 0 < len(met) <= 100
+    assert min(km_between((0.0002, 0.0002), r["at"]) for r in met) < 1 / 8
+
+
 def test_lines_with_extra_spaces_or_a_turned_date_are_read(spark):
     # Made-up log lines, some broken on purpose.
     def line(day="2019-25-03", clock="10:53:00.0", unit="unit", sky="Light  Rain "):
