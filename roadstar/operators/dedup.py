@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,14 +47,10 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
 def keep_first_full_row(df: DataFrame, keys: Sequence[str], lead: Sequence[Column] = ()) -> DataFrame:
     """keep_first ordered by `lead` terms, then by every other column in table order, nulls last.
 
-    The ordering struct already holds every column's value, so the kept row
-    is read back from it rather than carried a second time.
+    Whole rows are wide, and sorting them costs less than an aggregate that
+    copies them into structs. As only the first row of a key is kept, Spark
+    drops the others in every input task, before the shuffle.
     """
-    rest = [c for c in df.columns if c not in keys]
-    terms = [t.alias(f"_l{i}") for i, t in enumerate(lead)]
-    for i, c in enumerate(rest):
-        terms.append(F.col(c).isNull().alias(f"_n{i}"))
-        terms.append(F.col(c).alias(f"_v{i}"))
-    best = df.groupBy(*keys).agg(F.min(F.struct(*terms)).alias("_best"))
-    values = [F.col(f"_best._v{i}").alias(c) for i, c in enumerate(rest)]
-    return best.select(*keys, *values).select(*df.columns)
+    order = [*lead, *[F.col(c).asc_nulls_last() for c in df.columns if c not in keys]]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

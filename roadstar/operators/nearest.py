@@ -93,7 +93,7 @@ def nearest_seconds(left: DataFrame, right: DataFrame, by: str = "key",
 def nearest_join(left: DataFrame, right: DataFrame, by: str, left_time: str, right_time: str,
                  ties: str = "all", tie_order: Sequence[str] | None = None,
                  tolerance: int | None = None, gap_col: str = "gap_seconds",
-                 bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                 bucket_seconds: int = DAY_SECONDS, asked: DataFrame | None = None) -> DataFrame:
     """Join each left row to the right rows of equal `by` nearest in time.
 
     Times are TIMESTAMP_NTZ columns compared in whole seconds. All right rows
@@ -104,6 +104,11 @@ def nearest_join(left: DataFrame, right: DataFrame, by: str, left_time: str, rig
     nearest rows are chosen first and then dropped when further apart than
     `tolerance` seconds, so a left row is never matched to a farther one.
 
+    The left rows are read twice: for their distinct (key, second) values, and
+    for the join. Where they are costly to compute, `asked` can name a cheaper
+    frame that holds at least their values of `by` and `left_time`; more than
+    those do no harm.
+
     Left rows with no candidate are absent (inner join). Right columns other
     than `by` must not clash with left column names.
     """
@@ -115,8 +120,9 @@ def nearest_join(left: DataFrame, right: DataFrame, by: str, left_time: str, rig
 
     left_s = left.withColumn("_t", epoch_seconds(F.col(left_time)))
     right_s = right.withColumn("_rt", epoch_seconds(F.col(right_time)))
+    asked = left if asked is None else asked
     secs = nearest_seconds(
-        left_s.select(by, F.col("_t").alias("t")),
+        asked.select(by, epoch_seconds(F.col(left_time)).alias("t")),
         right_s.select(by, F.col("_rt").alias("rt")),
         by=by, bucket_seconds=bucket_seconds,
     )

@@ -36,9 +36,9 @@ def explode_slots(df: DataFrame, start_col: str = "start_time", end_col: str = "
     Rows with no slot (null times, or an end at or before the floored start)
     yield no row.
     """
-    slots = slot_starts(start_col, end_col, slot_seconds)
-    with_slots = df.withColumn("_slots", slots).where(F.col("_slots").isNotNull())
-    exploded = with_slots.select(
+    # A generator of one row computes the slots once; a filter would copy their expression.
+    slots = F.explode(F.array(slot_starts(start_col, end_col, slot_seconds)))
+    exploded = df.select("*", slots.alias("_slots")).select(
         "*",
         F.explode("_slots").alias("_slot"),
         (F.lit(1.0) / F.size("_slots")).alias(weight_col),

@@ -26,10 +26,10 @@ from roadstar import REGIONS
 from roadstar.functions.keys import surrogate_key
 from roadstar.functions.timecols import calendar_fields, epoch_seconds
 from roadstar.operators.nearest import nearest_join, nearest_seconds
-from roadstar.plans.accidents import make_parts, projected_for, zips_for
+from roadstar.plans.accidents import dedup_accidents, make_parts, project_accidents, zips_for
 from roadstar.plans.weather import observation_key, weather_dimension
 from roadstar.schemas import FACT_KEYS
-from roadstar.sources.inputs import read_weather_log
+from roadstar.sources.inputs import read_accident_reports, read_weather_log
 
 MATCH_COLUMNS = ["id", "time", "airport", "weather_time", "temperature", "humidity",
                  "weather_condition", "gap_seconds"]
@@ -79,16 +79,19 @@ def _observations(weather_dim: DataFrame) -> DataFrame:
 
 
 def nearest_match(parts: DataFrame, weather_dim: DataFrame, ties: str = "all",
-                  tolerance: int | None = None) -> DataFrame:
+                  tolerance: int | None = None, asked: DataFrame | None = None) -> DataFrame:
     """Each part with the complete observations at its airport nearest in time.
 
+    `asked` may name a frame that is cheaper to read and holds at least the
+    airports and times of the parts.
+
     Keeps all columns of the part plus weather_time, temperature, humidity,
     weather_condition and gap_seconds.
     """
     tie_order = ["weather_time", "temperature", "humidity", "weather_condition"]
     return nearest_join(parts, _observations(weather_dim), by="airport", left_time="time",
                         right_time="weather_time", ties=ties, tie_order=tie_order,
-                        tolerance=tolerance)
+                        tolerance=tolerance, asked=asked)
 
 
 def nearest_gaps(parts: DataFrame, weather_dim: DataFrame) -> DataFrame:
@@ -108,9 +111,18 @@ def surviving_parts(parts: DataFrame, place_dim: DataFrame) -> DataFrame:
     return kept.join(places, ["street", "zipcode"], "left_semi")
 
 
-def star_lookup(parts: DataFrame, weather_dim: DataFrame, place_dim: DataFrame) -> DataFrame:
-    """Parts that survive the place, daylight and weather lookups, with their matched observation."""
-    matched = nearest_match(surviving_parts(parts, place_dim), weather_dim)
+def star_lookup(parts: DataFrame, weather_dim: DataFrame, place_dim: DataFrame,
+                asked: DataFrame | None = None) -> DataFrame:
+    """Parts that survive the place, daylight and weather lookups, with their matched observation.
+
+    `asked` is as in `nearest_match`; by default the parts before the lookups.
+    """
+    return matched_star(surviving_parts(parts, place_dim), weather_dim, parts if asked is None else asked)
+
+
+def matched_star(survivors: DataFrame, weather_dim: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """Parts that passed the place and daylight lookups, with their matched observation."""
+    matched = nearest_match(survivors, weather_dim, asked=asked)
     return matched.withColumn("time_id", epoch_seconds(F.col("time"))).select(*STAR_COLUMNS)
 
 
@@ -160,6 +172,7 @@ class StarInputs:
     projected: DataFrame
     zips: DataFrame
     weather_dim: DataFrame
+    reports: DataFrame  # the accidents before deduplication
 
     def parts(self, grain: str) -> DataFrame:
         return make_parts(self.projected, grain)
@@ -168,15 +181,26 @@ class StarInputs:
         return place_dimension(self.projected, self.zips)
 
     def star(self, grain: str) -> DataFrame:
-        return star_lookup(self.parts(grain), self.weather_dim, self.place_dim())
+        """The star lookup, with places and daylight looked up once an accident, before it is split into parts.
+
+        The place of an accident is in the dimension exactly if it has a street
+        and its zip code is in the gazetteer.
+        """
+        known = self.zips.select("zipcode").distinct()
+        accidents = self.projected.where("street is not null and sunrise_sunset is not null and civil_twilight is not null") \
+            .join(known, "zipcode", "left_semi")
+        asked = make_parts(project_accidents(self.reports), grain).select("airport", "time")
+        return matched_star(make_parts(accidents, grain), self.weather_dim, asked)
 
     def facts(self, grain: str) -> DataFrame:
         return aggregate_facts(self.star(grain))
 
 
 def star_inputs(spark: SparkSession, source_dir: str, regions: Iterable[str] = REGIONS) -> StarInputs:
+    reports = read_accident_reports(spark, source_dir, regions)
     return StarInputs(
-        projected=projected_for(spark, source_dir, regions),
+        projected=project_accidents(dedup_accidents(reports)),
+        reports=reports,
         zips=zips_for(spark, source_dir),
         weather_dim=weather_dimension(read_weather_log(spark, source_dir)),
     )
