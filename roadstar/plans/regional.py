@@ -20,6 +20,7 @@ from roadstar.plans.approx import HLL_LG_CONFIG_K
 from roadstar.plans.star import aggregate_facts, place_dimension, star_lookup
 from roadstar.plans.warehouse import append_table, overwrite_table
 from roadstar.plans.weather import weather_dimension
+from roadstar.session import ensure_checkpoint_dir
 from roadstar.sources.inputs import read_accident_reports, read_weather_log
 
 REGIONAL_DATABASE = "roadstar_regional"
@@ -34,7 +35,8 @@ REGIONAL_FACTS_DDL = (
 def region_cells(reports: DataFrame, zips: DataFrame, weather_dim: DataFrame, region: str) -> DataFrame:
     """The slot-grain fact cells of one region's reports, with their state and a sketch of their accident ids."""
     projected = project_accidents(dedup_accidents(reports))
-    star = star_lookup(make_parts(projected, "slots"), weather_dim, place_dimension(projected, zips))
+    asked = make_parts(project_accidents(reports), "slots").select("airport", "time")
+    star = star_lookup(make_parts(projected, "slots"), weather_dim, place_dimension(projected, zips), asked)
     cells = aggregate_facts(star, F.hll_sketch_agg("id", HLL_LG_CONFIG_K).alias("accident_ids"))
     return cells.join(zips.select("zipcode", "state"), "zipcode").withColumn("region", F.lit(region))
 
@@ -54,7 +56,9 @@ def regional_append_distinct_counts(spark: SparkSession, source_dir: str, databa
                                     regions: Iterable[str] = REGIONS) -> DataFrame:
     """Start an empty fact table, append each region by itself, and answer from the table: accidents by state and month."""
     table = overwrite_table(spark.createDataFrame([], REGIONAL_FACTS_DDL), database, REGIONAL_FACTS, REGIONAL_FACTS_DDL)
-    zips, weather_dim = zips_for(spark, source_dir), weather_dimension(read_weather_log(spark, source_dir))
+    ensure_checkpoint_dir(spark)
+    zips = zips_for(spark, source_dir)
+    weather_dim = weather_dimension(read_weather_log(spark, source_dir)).checkpoint()  # every region reads it
     for region in regions:
         append_region(region_cells(read_accident_reports(spark, source_dir, [region]), zips, weather_dim, region), database)
     return monthly_distinct_accidents(spark.table(table))

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from roadstar.operators.nearest import nearest_join
-from roadstar.plans import star_jobs
+from roadstar.plans import regional, star_jobs
 
 
 def plan_of(df):
@@ -22,3 +22,14 @@ def test_more_asked_seconds_than_left_rows_change_nothing(spark):
     want = nearest_join(left, right, "airport", "time", "seen").collect()
     assert len(want) == 2
     assert sorted(nearest_join(left, right, "airport", "time", "seen", asked=asked).collect()) == sorted(want)
+
+
+def test_regions_share_one_parsed_log(spark, sf001, monkeypatch):
+    plans, cells = [], regional.region_cells
+
+    def noted(reports, zips, weather_dim, region):
+        plans.append(plan_of(weather_dim))
+        return cells(reports, zips, weather_dim, region)
+    monkeypatch.setattr(regional, "region_cells", noted)
+    regional.regional_append_distinct_counts(spark, sf001, "regional_once", ["Central", "Pacific"]).collect()
+    assert len(plans) == 2 and not any("Relation" in plan for plan in plans)
