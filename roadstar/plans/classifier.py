@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from roadstar import REGIONS
 from roadstar.plans.star import star_inputs
+from roadstar.session import ensure_checkpoint_dir
 
 CATEGORICAL = ["weather_condition", "sunrise_sunset", "civil_twilight", "hour_text"]
 HASHED_FEATURES = 1024
@@ -73,5 +74,6 @@ def held_out_predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def severity_classifier(spark: SparkSession, source_dir: str, regions: Iterable[str] = REGIONS) -> DataFrame:
     """Fit the severity model on the training rows; return its predictions for the held-out rows."""
-    rows = feature_rows(star_inputs(spark, source_dir, regions).star("start"))
+    ensure_checkpoint_dir(spark)
+    rows = feature_rows(star_inputs(spark, source_dir, regions).star("start")).checkpoint()  # read for both
     return held_out_predictions(train(rows), rows)

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from roadstar.operators.nearest import nearest_join
-from roadstar.plans import regional, star_jobs
+from roadstar.plans import classifier, regional, star_jobs
 
 
 def plan_of(df):
@@ -33,3 +33,7 @@ def test_regions_share_one_parsed_log(spark, sf001, monkeypatch):
     monkeypatch.setattr(regional, "region_cells", noted)
     regional.regional_append_distinct_counts(spark, sf001, "regional_once", ["Central", "Pacific"]).collect()
     assert len(plans) == 2 and not any("Relation" in plan for plan in plans)
+
+
+def test_the_classifier_computes_its_rows_once(spark, sf001):
+    assert "Relation" not in plan_of(classifier.severity_classifier(spark, sf001))
