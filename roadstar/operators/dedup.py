@@ -7,6 +7,9 @@ the aggregate runs a partial (map-side) step, so a key that holds a large share
 of the rows is reduced inside every input task before the shuffle instead of
 landing whole in one window partition. The choice depends only on values, never
 on row order or partitioning.
+
+`keep_first_full_row` compares whole rows. They are wide, so it sorts them
+instead; there, too, every input task passes on one row per key.
 """
 
 from __future__ import annotations
