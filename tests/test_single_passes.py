@@ -11,7 +11,7 @@ def plan_of(df):
 
 
 def test_facts_deduplicate_accidents_once(spark, sf001):
-    assert plan_of(star_jobs.facts_slots(spark, sf001)).count("windowspecdefinition(id#") == 1
+    assert plan_of(star_jobs.facts_slots(spark, sf001)).count("Aggregate [id#") == 1
 
 
 def test_more_asked_seconds_than_left_rows_change_nothing(spark):
