@@ -15,27 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar import REGIONS
-from roadstar.plans.star import nearest_gaps, star_inputs
+from roadstar.plans.star import StarInputs, nearest_gaps, star_inputs
 from roadstar.schemas import FACT_KEYS
 
 HLL_LG_CONFIG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def cell_sketches(star: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
-    """One HLL sketch of accident ids per fact cell."""
-    return star.groupBy(*FACT_KEYS).agg(F.hll_sketch_agg("id", lg_config_k).alias("id_sketch"))
+def cell_sketches(inputs: StarInputs, lg_config_k: int = HLL_LG_CONFIG_K, ties: str = "all") -> DataFrame:
+    """One HLL sketch of accident ids per slot-grain fact cell."""
+    return inputs.facts("slots", F.hll_sketch_agg("id", lg_config_k).alias("id_sketch"), ties=ties)
 
 
-def distinct_per_cell(star: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
-    sketches = cell_sketches(star, lg_config_k)
-    return sketches.select(*FACT_KEYS, F.hll_sketch_estimate("id_sketch").cast("double")
-                           .alias("distinct_accidents_est"))
+def distinct_per_cell(inputs: StarInputs, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
+    return cell_sketches(inputs, lg_config_k).select(
+        *FACT_KEYS, F.hll_sketch_estimate("id_sketch").cast("double").alias("distinct_accidents_est"))
 
 
-def daily_rollup(star: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
-    """Distinct accidents per (zip, street, day), merged from the slot-cell sketches."""
-    cells = cell_sketches(star, lg_config_k)
+def daily_rollup(inputs: StarInputs, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
+    """Distinct accidents per (zip, street, day), merged from the slot-cell sketches.
+
+    Cells that differ only in tied observations hold the same accidents, so
+    one of them is merged.
+    """
+    cells = cell_sketches(inputs, lg_config_k, ties="first")
     return cells.groupBy("zipcode", "street", F.to_date("time").alias("day")).agg(
         F.hll_sketch_estimate(F.hll_union_agg("id_sketch")).cast("double").alias("distinct_accidents_est"))
 
@@ -53,13 +56,13 @@ def gap_quantiles(gaps: DataFrame, parts: DataFrame, accuracy: int = QUANTILE_AC
 def distinct_accidents_per_cell_approx(spark: SparkSession, source_dir: str,
                                        regions: Iterable[str] = REGIONS) -> DataFrame:
     """Approximate distinct accidents per slot-grain fact cell."""
-    return distinct_per_cell(star_inputs(spark, source_dir, regions).star("slots"))
+    return distinct_per_cell(star_inputs(spark, source_dir, regions))
 
 
 def distinct_accidents_daily_rollup_approx(spark: SparkSession, source_dir: str,
                                            regions: Iterable[str] = REGIONS) -> DataFrame:
     """Approximate distinct accidents per place and day, rolled up from slot-cell sketches."""
-    return daily_rollup(star_inputs(spark, source_dir, regions).star("slots"))
+    return daily_rollup(star_inputs(spark, source_dir, regions))
 
 
 def nearest_gap_quantiles_approx(spark: SparkSession, source_dir: str,

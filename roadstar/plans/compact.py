@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar import REGIONS
-from roadstar.functions.timecols import from_epoch_seconds
+from roadstar.functions.timecols import epoch_seconds, from_epoch_seconds
+from roadstar.operators.nearest import nearest_join
 from roadstar.operators.numbering import number_rows
 from roadstar.plans.accidents import dedup_accidents, make_parts, project_accidents, zips_for
-from roadstar.plans.star import aggregate_facts, place_dimension, star_lookup, sun_dimension, time_dimension
+from roadstar.plans.star import part_cells, place_dimension, sun_dimension, surviving_parts, time_dimension
 from roadstar.plans.warehouse import TABLES_DDL, new_run, promote, published_folders, stage
 from roadstar.plans.weather import weather_dimension
 from roadstar.schemas import FACT_KEYS
@@ -81,9 +82,13 @@ def refresh_compact(reports: DataFrame, zips: DataFrame, lines: DataFrame, datab
             folder = folders.get(table)
             stored = spark.read.schema(TABLES_DDL[table]).orc(folder) if folder else None
             written[name] = stage(numbered_dimension(found[name].drop("id"), stored, list(key.values())), run, table)
-        facts = aggregate_facts(star_lookup(parts, written["weather"], written["place"]))
-        for name, (_, key) in DIMENSIONS.items():
-            facts = join_on_key(facts, written[name].withColumnRenamed("id", f"{name}_id"), key, "left", f"{name}_id")
+        # Cells get the ids of place, time and daylight before they are matched, and observations bring theirs along.
+        cells = part_cells(surviving_parts(parts, written["place"])).withColumnRenamed("time_id", "second")
+        for name in ("time", "place", "sun"):
+            cells = join_on_key(cells, written[name].withColumnRenamed("id", f"{name}_id"), DIMENSIONS[name][1], "left", f"{name}_id")
+        observations = written["weather"].select("airport", F.col("time").alias("weather_time"), F.col("id").alias("weather_id"))
+        facts = nearest_join(cells.drop("time"), observations, by="airport", left_time="second", right_time="weather_time",
+                             asked=parts.select("airport", epoch_seconds(F.col("time")).alias("second")))
         stage(facts, run, FACTS)
     finally:
         projected.unpersist()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from roadstar import REGIONS
 from roadstar.plans.accidents import dedup_accidents, make_parts, project_accidents, zips_for
 from roadstar.plans.approx import HLL_LG_CONFIG_K
-from roadstar.plans.star import aggregate_facts, place_dimension, star_lookup
+from roadstar.plans.star import matched_facts, place_dimension, surviving_parts
 from roadstar.plans.warehouse import append_table, overwrite_table
 from roadstar.plans.weather import weather_dimension
 from roadstar.session import ensure_checkpoint_dir
@@ -36,8 +36,8 @@ def region_cells(reports: DataFrame, zips: DataFrame, weather_dim: DataFrame, re
     """The slot-grain fact cells of one region's reports, with their state and a sketch of their accident ids."""
     projected = project_accidents(dedup_accidents(reports))
     asked = make_parts(project_accidents(reports), "slots").select("airport", "time")
-    star = star_lookup(make_parts(projected, "slots"), weather_dim, place_dimension(projected, zips), asked)
-    cells = aggregate_facts(star, F.hll_sketch_agg("id", HLL_LG_CONFIG_K).alias("accident_ids"))
+    known = surviving_parts(make_parts(projected, "slots"), place_dimension(projected, zips))
+    cells = matched_facts(known, weather_dim, asked, F.hll_sketch_agg("id", HLL_LG_CONFIG_K).alias("accident_ids"))
     return cells.join(zips.select("zipcode", "state"), "zipcode").withColumn("region", F.lit(region))
 
 

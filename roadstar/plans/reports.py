@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstar import REGIONS
@@ -19,7 +19,6 @@ from roadstar.plans.accidents import GRAINS
 from roadstar.plans.star import (
     MATCH_COLUMNS,
     StarInputs,
-    aggregate_facts,
     hotspots,
     nearest_match,
     star_inputs,
@@ -27,10 +26,19 @@ from roadstar.plans.star import (
 from roadstar.schemas import FACT_KEYS
 
 
-def with_geography(facts: DataFrame, place_dim: DataFrame) -> DataFrame:
-    """Facts with city, county and state of their place."""
-    geo = place_dim.select("street", "zipcode", "city", "county", "state")
-    return facts.join(geo, ["street", "zipcode"])
+def with_geography(facts: DataFrame, zips: DataFrame, *keys: str | Column) -> DataFrame:
+    """Accidents and affected road length per zip code and `keys`, with the city, county and state of the zip code.
+
+    Facts are summed up before the join, so that it sees few rows. Every fact's
+    zip code is in the gazetteer.
+    """
+    totals = facts.groupBy("zipcode", *keys).agg(F.sum("accidents").alias("accidents"), F.sum("sum_distance").alias("sum_distance"))
+    return totals.join(zips.select("zipcode", "city", "county", "state"), "zipcode")
+
+
+def month_of(time: str) -> Column:
+    """The first day of a time's month, under the same name."""
+    return F.trunc(F.to_date(time), "month").alias(time)
 
 
 def by_weather_condition(facts: DataFrame) -> DataFrame:
@@ -213,13 +221,13 @@ def monthly_accidents_by_state(spark: SparkSession, source_dir: str,
                                regions: Iterable[str] = REGIONS) -> DataFrame:
     """Accidents and road length per state and month (start grain)."""
     si, facts = _facts(spark, source_dir, regions)
-    return monthly_by_state(with_geography(facts, si.place_dim()))
+    return monthly_by_state(with_geography(facts, si.zips, month_of("time")))
 
 
 def place_rollup_job(spark: SparkSession, source_dir: str, regions: Iterable[str] = REGIONS) -> DataFrame:
     """Accident totals rolled up over state, county and city."""
     si, facts = _facts(spark, source_dir, regions)
-    return place_rollup(with_geography(facts, si.place_dim()))
+    return place_rollup(with_geography(facts, si.zips))
 
 
 def flag_cube_job(spark: SparkSession, source_dir: str, regions: Iterable[str] = REGIONS) -> DataFrame:
@@ -231,7 +239,7 @@ def top_streets(spark: SparkSession, source_dir: str, regions: Iterable[str] = R
                 k: int = 10) -> DataFrame:
     """The k places with the most accidents (start grain)."""
     si, facts = _facts(spark, source_dir, regions)
-    return top_places(with_geography(facts, si.place_dim()), k)
+    return top_places(with_geography(facts, si.zips, "street"), k)
 
 
 def severity_by_temperature_band_job(spark: SparkSession, source_dir: str,
@@ -244,7 +252,7 @@ def quarterly_trend_by_state(spark: SparkSession, source_dir: str,
                              regions: Iterable[str] = REGIONS) -> DataFrame:
     """Accidents per state and quarter with the change from the previous quarter."""
     si, facts = _facts(spark, source_dir, regions)
-    return quarterly_trend(with_geography(facts, si.place_dim()))
+    return quarterly_trend(with_geography(facts, si.zips, month_of("time")))
 
 
 def hotspot_recurrence_job(spark: SparkSession, source_dir: str, regions: Iterable[str] = REGIONS,
@@ -277,7 +285,7 @@ def weight_conservation_check(spark: SparkSession, source_dir: str, regions: Ite
                               grain: str = "slots") -> DataFrame:
     """Per grain: accidents with parts, unbalanced ones, total part weight and fact weight."""
     si = star_inputs(spark, source_dir, regions)
-    return weight_conservation(si.parts(grain), aggregate_facts(si.star(grain)), grain)
+    return weight_conservation(si.parts(grain), si.facts(grain), grain)
 
 
 def lost_accidents_job(spark: SparkSession, source_dir: str, regions: Iterable[str] = REGIONS,
