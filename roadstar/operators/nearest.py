@@ -17,10 +17,11 @@ from a window over one summary row per (key, bucket), which is bounded by the
 time span divided by the bucket width.
 
 Shuffles: distinct left keys, one aggregate on (key, bucket), the summary
-window on key, the fine windows on (key, bucket), the join of matched seconds
-to the right rows, and the final equi-join of the left rows on (key, second),
-where AQE can split a hot left key because the matched side holds only a few
-rows per key.
+window on key, the fine windows on (key, bucket), the equi-join of the left rows
+with their nearest seconds on (key, second), where AQE can split a hot left key
+because the other side holds at most two rows per key, and last the join with
+the right rows on the matched second. Many right rows can share a second; no
+shuffle carries what they multiply.
 """
 
 from __future__ import annotations
@@ -126,27 +127,51 @@ def nearest_join(left: DataFrame, right: DataFrame, by: str, left_time: str, rig
 
     left_s = left.withColumn("_t", _seconds(left, left_time))
     right_s = right.withColumn("_rt", _seconds(right, right_time)).where(F.col(by).isNotNull() & F.col("_rt").isNotNull())
-    asked = left if asked is None else asked
-    # With a count, Spark doesn't merge this step with a distinct in `right`, so that the join below can read the same shuffle.
-    seconds = right_s.groupBy(by, F.col("_rt").alias("rt")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 0")
-    secs = nearest_seconds(
-        asked.select(by, _seconds(asked, left_time).alias("t")),
-        seconds.select(by, "rt"),
-        by=by, bucket_seconds=bucket_seconds,
-    )
+    secs = _asked_seconds(left if asked is None else asked, _counted_seconds(right_s, by), by, left_time, bucket_seconds)
     if tolerance is not None:
         secs = secs.where(F.col("gap") <= F.lit(tolerance))
-
-    # Restore every right row that shares a matched second.
-    matched = secs.join(right_s, (secs[by] == right_s[by]) & (secs["match_t"] == right_s["_rt"])) \
-        .drop(right_s[by]).drop("match_t", "_rt")
+    found = right_s.withColumnsRenamed({by: "_by", "_rt": "match_t"})
     if ties == "first":
         order_cols = list(tie_order) if tie_order else [right_time] + [
             c for c in right.columns if c not in (by, right_time)]
         order: list[Column] = []
         for c in order_cols:
             order.extend(nulls_last(F.col(c)))
-        matched = keep_first(matched, [by, "t"], order)
-
-    out = left_s.join(matched.withColumnRenamed("t", "_t"), [by, "_t"])
+        # The first row of every second, then the first of the seconds that tie.
+        found = keep_first(found, ["_by", "match_t"], order)
+        tied = secs.join(found, (secs[by] == found["_by"]) & (secs["match_t"] == found["match_t"])).drop("_by", "match_t")
+        out = left_s.join(keep_first(tied, [by, "t"], order).withColumnRenamed("t", "_t"), [by, "_t"])
+        return out.withColumnRenamed("gap", gap_col).drop("_t")
+
+    # Left rows learn their nearest seconds first and meet the right rows last, so tied rows multiply only the result.
+    placed = left_s.join(secs.withColumnsRenamed({"t": "_t", "match_t": "_m"}), [by, "_t"])
+    out = placed.join(found, (placed[by] == found["_by"]) & (placed["_m"] == found["match_t"])).drop("_by", "_m", "match_t")
     return out.withColumnRenamed("gap", gap_col).drop("_t")
+
+
+def count_nearest(left: DataFrame, right: DataFrame, by: str, left_time: str, right_time: str, name: str = "matches",
+                  bucket_seconds: int = DAY_SECONDS, asked: DataFrame | None = None) -> DataFrame:
+    """Left rows with the number of rows that `nearest_join` would match each to, without making these; none: absent.
+
+    `asked` is as in `nearest_join`.
+    """
+    right_s = right.select(by, _seconds(right, right_time).alias("_rt")).where(F.col(by).isNotNull() & F.col("_rt").isNotNull())
+    seconds = _counted_seconds(right_s, by)
+    secs = _asked_seconds(left if asked is None else asked, seconds, by, left_time, bucket_seconds)
+    counts = secs.join(seconds.withColumnRenamed("rt", "match_t"), [by, "match_t"]) \
+        .groupBy(by, F.col("t").alias("_t")).agg(F.sum("rows").alias(name))
+    return left.withColumn("_t", _seconds(left, left_time)).join(counts, [by, "_t"]).select(*left.columns, name)
+
+
+def _counted_seconds(right_s: DataFrame, by: str) -> DataFrame:
+    """(by, rt, rows): the distinct seconds of the right rows.
+
+    With a count, Spark doesn't merge this step with a distinct in `right`, so
+    that a join with the right rows can read the same shuffle.
+    """
+    return right_s.groupBy(by, F.col("_rt").alias("rt")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 0")
+
+
+def _asked_seconds(asked: DataFrame, seconds: DataFrame, by: str, left_time: str, bucket_seconds: int) -> DataFrame:
+    return nearest_seconds(asked.select(by, _seconds(asked, left_time).alias("t")), seconds.select(by, "rt"),
+                           by=by, bucket_seconds=bucket_seconds)

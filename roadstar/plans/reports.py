@@ -106,12 +106,10 @@ def quarterly_trend(geo_facts: DataFrame) -> DataFrame:
     per_q = geo_facts.groupBy("state", F.year("time").alias("year"), F.quarter("time").alias("quarter")) \
         .agg(F.sum("accidents").alias("accidents")) \
         .withColumn("_q", F.col("year") * 4 + F.col("quarter") - 1)
-    prev = per_q.select(F.col("state").alias("_ps"), (F.col("_q") + 1).alias("_pq"),
-                        F.col("accidents").alias("prev_accidents"))
-    joined = per_q.join(prev, per_q["state"].eqNullSafe(prev["_ps"]) & (per_q["_q"] == prev["_pq"]), "left")
-    prev_acc = F.coalesce(F.col("prev_accidents"), F.lit(0)).cast("long")
-    return joined.select("state", "year", "quarter", "accidents", prev_acc.alias("prev_accidents"),
-                         (F.col("accidents") - prev_acc).alias("change"))
+    earlier = Window.partitionBy("state").orderBy("_q").rangeBetween(-1, -1)
+    prev_acc = F.coalesce(F.first("accidents").over(earlier), F.lit(0)).cast("long")
+    return per_q.select("state", "year", "quarter", "accidents", prev_acc.alias("prev_accidents")) \
+        .withColumn("change", F.col("accidents") - F.col("prev_accidents"))
 
 
 def hotspot_recurrence(hot: DataFrame) -> DataFrame:
@@ -205,6 +203,11 @@ def _facts(spark, source_dir, regions, grain="start"):
     return si, si.facts(grain)
 
 
+def _totals(spark, source_dir, regions, grain="start"):
+    si = star_inputs(spark, source_dir, regions)
+    return si, si.totals(grain)
+
+
 def accidents_by_weather_condition(spark: SparkSession, source_dir: str,
                                    regions: Iterable[str] = REGIONS) -> DataFrame:
     """Accidents and severity by weather condition (start grain)."""
@@ -214,31 +217,31 @@ def accidents_by_weather_condition(spark: SparkSession, source_dir: str,
 def accidents_by_hour_daylight(spark: SparkSession, source_dir: str,
                                regions: Iterable[str] = REGIONS) -> DataFrame:
     """Accidents and severity by hour of day and daylight label (start grain)."""
-    return by_hour_daylight(_facts(spark, source_dir, regions)[1])
+    return by_hour_daylight(_totals(spark, source_dir, regions)[1])
 
 
 def monthly_accidents_by_state(spark: SparkSession, source_dir: str,
                                regions: Iterable[str] = REGIONS) -> DataFrame:
     """Accidents and road length per state and month (start grain)."""
-    si, facts = _facts(spark, source_dir, regions)
+    si, facts = _totals(spark, source_dir, regions)
     return monthly_by_state(with_geography(facts, si.zips, month_of("time")))
 
 
 def place_rollup_job(spark: SparkSession, source_dir: str, regions: Iterable[str] = REGIONS) -> DataFrame:
     """Accident totals rolled up over state, county and city."""
-    si, facts = _facts(spark, source_dir, regions)
+    si, facts = _totals(spark, source_dir, regions)
     return place_rollup(with_geography(facts, si.zips))
 
 
 def flag_cube_job(spark: SparkSession, source_dir: str, regions: Iterable[str] = REGIONS) -> DataFrame:
     """Accident totals over the intersection and traffic-signal flags with subtotals."""
-    return flag_cube(_facts(spark, source_dir, regions)[1])
+    return flag_cube(_totals(spark, source_dir, regions)[1])
 
 
 def top_streets(spark: SparkSession, source_dir: str, regions: Iterable[str] = REGIONS,
                 k: int = 10) -> DataFrame:
     """The k places with the most accidents (start grain)."""
-    si, facts = _facts(spark, source_dir, regions)
+    si, facts = _totals(spark, source_dir, regions)
     return top_places(with_geography(facts, si.zips, "street"), k)
 
 
@@ -251,7 +254,7 @@ def severity_by_temperature_band_job(spark: SparkSession, source_dir: str,
 def quarterly_trend_by_state(spark: SparkSession, source_dir: str,
                              regions: Iterable[str] = REGIONS) -> DataFrame:
     """Accidents per state and quarter with the change from the previous quarter."""
-    si, facts = _facts(spark, source_dir, regions)
+    si, facts = _totals(spark, source_dir, regions)
     return quarterly_trend(with_geography(facts, si.zips, month_of("time")))
 
 

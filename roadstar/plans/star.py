@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from roadstar import REGIONS
 from roadstar.functions.keys import surrogate_key
 from roadstar.functions.timecols import calendar_fields, epoch_seconds
-from roadstar.operators.nearest import nearest_join, nearest_seconds
+from roadstar.operators.nearest import count_nearest, nearest_join, nearest_seconds
 from roadstar.plans.accidents import dedup_accidents, make_parts, project_accidents, zips_for
 from roadstar.plans.weather import weather_dimension
 from roadstar.schemas import FACT_KEYS
@@ -152,6 +152,18 @@ def matched_facts(survivors: DataFrame, weather_dim: DataFrame, asked: DataFrame
                         right_time="weather_time", ties=ties, asked=asked).drop("time_id", "gap_seconds")
 
 
+def fact_totals(survivors: DataFrame, weather_dim: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """The facts summed up over the weather: one row per cell, counted once for each of its nearest observations.
+
+    Observations are only counted, so ties cost nothing.
+    """
+    asked = (survivors if asked is None else asked).select("airport", epoch_seconds(F.col("time")).alias("time_id"))
+    cells = count_nearest(part_cells(survivors), _observations(weather_dim), by="airport", left_time="time_id",
+                          right_time="weather_time", name="observations", asked=asked)
+    measures = ("accidents", "sum_severity", "sum_distance", "sum_weight")
+    return cells.select(*CELL_KEYS, *[(F.col(m) * F.col("observations")).alias(m) for m in measures])
+
+
 def stored_cells(parts: DataFrame) -> DataFrame:
     """Cells with the ids of their place, time and daylight pair, and their station, to be given observations."""
     return part_cells(parts).select(
@@ -216,6 +228,10 @@ class StarInputs:
     def facts(self, grain: str, *more: Column, ties: str = "all") -> DataFrame:
         return matched_facts(*self._known_parts(grain), *more, ties=ties)
 
+    def totals(self, grain: str) -> DataFrame:
+        """The facts summed up over the weather, for reports that don't ask for it."""
+        return fact_totals(*self._known_parts(grain))
+
     def _known_parts(self, grain: str) -> tuple[DataFrame, DataFrame, DataFrame]:
         known = self.zips.select("zipcode").distinct()
         accidents = self.projected.where("street is not null and sunrise_sunset is not null and civil_twilight is not null") \

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
-from roadstar.operators.nearest import nearest_join
-from roadstar.plans import classifier, regional, star_jobs
+from pyspark.sql import functions as F
+
+from roadstar.operators.nearest import count_nearest, nearest_join
+from roadstar.plans import classifier, regional, reports, star, star_jobs
 
 
 def plan_of(df):
@@ -24,6 +26,31 @@ def test_more_asked_seconds_than_left_rows_change_nothing(spark):
     assert sorted(nearest_join(left, right, "airport", "time", "seen", asked=asked).collect()) == sorted(want)
 
 
+def test_rows_that_share_a_second_are_joined_last(spark):
+    noon = dt.datetime(2020, 1, 1, 12)
+    left = spark.createDataFrame([("X", noon + dt.timedelta(seconds=s)) for s in range(5)] + [("Y", noon)], "airport string, time timestamp_ntz")
+    right = spark.createDataFrame([("X", noon, n) for n in range(7)] + [("X", noon + dt.timedelta(seconds=2), 7)], "airport string, seen timestamp_ntz, n int")
+    matched = nearest_join(left, right, "airport", "time", "seen")
+    last_join = next(line for line in plan_of(matched).splitlines() if "Join " in line)
+    assert "match_t" in last_join
+    want = {(r.airport, r.time): r["count"] for r in matched.groupBy("airport", "time").count().collect()}
+    assert list(want.values()).count(8) == 1
+    counted = count_nearest(left, right, "airport", "time", "seen")
+    assert {(r.airport, r.time): r.matches for r in counted.collect()} == want
+
+
+def test_quarters_are_summed_up_once(spark, sf001):
+    assert plan_of(reports.quarterly_trend_by_state(spark, sf001)).count("Aggregate [id#") == 1
+
+
+def test_totals_are_the_facts_summed_up_over_the_weather(spark, sf001):
+    inputs = star.star_inputs(spark, sf001)
+    for grain in ("start", "slots"):
+        facts, totals = (df.groupBy("airport", "time").agg(F.sum("accidents"), F.sum("sum_severity"), F.round(F.sum("sum_weight"), 6)).collect()
+                         for df in (inputs.facts(grain), inputs.totals(grain)))
+        assert facts and sorted(facts) == sorted(totals)
+
+
 def test_regions_share_one_parsed_log(spark, sf001, monkeypatch):
     plans, cells = [], regional.region_cells
 
