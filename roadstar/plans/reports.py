@@ -288,7 +288,7 @@ def weight_conservation_check(spark: SparkSession, source_dir: str, regions: Ite
                               grain: str = "slots") -> DataFrame:
     """Per grain: accidents with parts, unbalanced ones, total part weight and fact weight."""
     si = star_inputs(spark, source_dir, regions)
-    return weight_conservation(si.parts(grain), si.facts(grain), grain)
+    return weight_conservation(si.parts(grain), si.totals(grain), grain)
 
 
 def lost_accidents_job(spark: SparkSession, source_dir: str, regions: Iterable[str] = REGIONS,
