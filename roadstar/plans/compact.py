@@ -27,6 +27,7 @@ from roadstar.plans.star import part_cells, place_dimension, sun_dimension, surv
 from roadstar.plans.warehouse import TABLES_DDL, new_run, promote, published_folders, stage
 from roadstar.plans.weather import weather_dimension
 from roadstar.schemas import FACT_KEYS
+from roadstar.session import ensure_checkpoint_dir
 from roadstar.sources.inputs import read_accident_reports, read_weather_log
 
 COMPACT_DATABASE = "roadstar_compact"
@@ -56,12 +57,15 @@ def numbered_dimension(rows: DataFrame, stored: DataFrame | None, key: list[str]
     """
     if stored is None:
         return number_rows(rows, key, 1, "id")
-    by_key = {c: c for c in key}
-    known = join_on_key(rows, stored, by_key, "inner", "id")
-    highest = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")).first()["id"]
-    new = number_rows(join_on_key(rows, stored, by_key, "left_anti"), key, highest + 1, "id")
-    gone = join_on_key(stored, rows, by_key, "left_anti")
-    return known.unionByName(new).unionByName(gone)
+    # One join tells known, new and gone rows apart, so `rows` are computed once.
+    found = rows.select(F.struct(*rows.columns).alias("found"))
+    old = stored.select(F.struct(*rows.columns).alias("old"), "id")
+    same = reduce(lambda x, y: x & y, [F.col(f"found.{c}").eqNullSafe(F.col(f"old.{c}")) for c in key])
+    ensure_checkpoint_dir(rows.sparkSession)
+    merged = found.join(old, same, "full").select(F.coalesce("found", "old").alias("row"), "id").select("row.*", "id").checkpoint()
+    highest = merged.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")).first()["id"]
+    new = number_rows(merged.where("id is null").drop("id"), key, highest + 1, "id")
+    return merged.where("id is not null").unionByName(new)
 
 
 def refresh_compact(reports: DataFrame, zips: DataFrame, lines: DataFrame, database: str = COMPACT_DATABASE) -> None:

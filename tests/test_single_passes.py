@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from roadstar.operators.nearest import count_nearest, nearest_join
-from roadstar.plans import classifier, regional, reports, star, star_jobs
+from roadstar.plans import classifier, compact, regional, reports, star, star_jobs
 
 
 def plan_of(df):
@@ -51,6 +51,20 @@ def test_totals_are_the_facts_summed_up_over_the_weather(spark, sf001):
         assert facts and sorted(facts) == sorted(totals)
 
 
+def test_a_second_refresh_computes_dimension_rows_once(spark):
+    stored = spark.createDataFrame([("a", 1), (None, 2), ("gone", 3)], "name string, id int")
+    computed = spark.sparkContext.accumulator(0)
+
+    def noted(rows):
+        for row in rows:
+            computed.add(1)
+            yield row
+    rows = spark.createDataFrame(spark.createDataFrame([("c",), ("a",), (None,), ("b",)], "name string").rdd.mapPartitions(noted), "name string")
+    got = compact.numbered_dimension(rows, stored, ["name"]).collect()
+    assert sorted((r.id, r.name) for r in got) == [(1, "a"), (2, None), (3, "gone"), (4, "b"), (5, "c")]
+    assert computed.value == 4
+
+
 def test_regions_share_one_parsed_log(spark, sf001, monkeypatch):
     plans, cells = [], regional.region_cells
 
