@@ -176,3 +176,13 @@ def test_surrogate_ids_survive_repartitioning(spark):
     one = {tuple(r) for r in weather_dimension(df).collect()}
     many = {tuple(r) for r in weather_dimension(df.repartition(7).orderBy(F.rand(3))).collect()}
     assert one == many and len(one) == 28 * 2
+
+
+def test_flags_are_compared_in_order_with_nulls_last_and_come_back_unchanged(spark):
+    names = [f"f{i}" for i in range(33)]  # more than one number holds
+    rows = [("a", *[None] * 33, 1), ("a", *[True] * 32, None, 2), ("a", *[True] * 33, 3), ("b", None, False, *[True] * 31, 4),
+            ("b", True, None, *[False] * 31, 5), ("c", *[None] * 33, None)]
+    df = spark.createDataFrame(rows, ", ".join(["k string", *[f"{n} boolean" for n in names], "i int"]))
+    assert {tuple(r) for r in keep_first_full_row(df, ["k"]).collect()} == {rows[2], rows[4], rows[5]}
+    held = keep_first_full_row(df, ["k"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "isnull(f0" not in held
