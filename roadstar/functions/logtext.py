@@ -28,14 +28,11 @@ def drop_last(s: Column, n: int) -> Column:
     return F.left(s, F.greatest(F.length(s) - F.lit(n), F.lit(0)))
 
 
-def regex_literal(text: str) -> str:
-    """A regular expression matching `text` literally."""
-    return "".join("\\" + ch if ch in ".^$*+?()[]{}|\\" else ch for ch in text)
-
-
 def text_after(line: Column, marker: str) -> Column:
     """Text after the first `marker`, up to a second one or the line end; null without it."""
-    return F.get(F.split(line, regex_literal(marker), -1), 1)
+    at = F.instr(line, marker)
+    rest = F.substring(line, at + F.lit(len(marker)), F.length(line))
+    return F.when(at > 0, F.substring_index(rest, marker, 1))
 
 
 def _field(text: Column, start: int, length: int) -> Column:

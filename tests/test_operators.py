@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from roadstar.functions.logtext import text_after
 from roadstar.functions.timecols import cut_to_second, epoch_seconds
 from roadstar.operators.components import grid_components
 from roadstar.operators.dedup import keep_first_full_row
@@ -186,3 +187,10 @@ def test_flags_are_compared_in_order_with_nulls_last_and_come_back_unchanged(spa
     assert {tuple(r) for r in keep_first_full_row(df, ["k"]).collect()} == {rows[2], rows[4], rows[5]}
     held = keep_first_full_row(df, ["k"])._jdf.queryExecution().optimizedPlan().toString()
     assert "isnull(f0" not in held
+
+
+def test_text_after_a_marker_is_found_without_a_pattern(spark):
+    lines = spark.createDataFrame([("a.b: x a.b: y",), ("a.b: ",), ("é a.b: é",), ("aXb: x",), (None,)], "line string")
+    after = lines.select(text_after(F.col("line"), "a.b: ").alias("after"))
+    assert [r.after for r in after.collect()] == ["x ", "", "é", None, None]
+    assert "split(" not in after._jdf.queryExecution().optimizedPlan().toString()
