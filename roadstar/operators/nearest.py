@@ -5,7 +5,7 @@ Spark has no as-of join, and the direct formulation (pair every left row with
 every right row of its key, take the minimum gap, join back) is quadratic per
 key. This operator never forms pairs. It works on the distinct (key, second)
 values of each side and finds, for every left second, the last right second at
-or before it and the first right second after it, with two running windows.
+or before it and the first right second after it, in one sorted pass.
 
 To keep every window partition small however skewed the keys are, the windows
 are partitioned by (key, time bucket) rather than by key. A bucket holds at most
@@ -56,11 +56,10 @@ def nearest_seconds(left: DataFrame, right: DataFrame, by: str = "key",
     summary = marks.groupBy(by, "bucket").agg(
         F.min("r").alias("rmin"), F.max("r").alias("rmax"), F.max("has_left").alias("has_left"))
     before = Window.partitionBy(by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(by).orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     seeds = summary.select(
         by, "bucket", "has_left",
         F.max("rmax").over(before).alias("prev_seed"),
-        F.min("rmin").over(after).alias("next_seed"),
+        _next_value("rmin", by, order="bucket").alias("next_seed"),
     ).where("has_left")
     seed_rows = seeds.select(by, "bucket", F.explode(F.array("prev_seed", "next_seed")).alias("time")) \
         .where(F.col("time").isNotNull())
@@ -72,15 +71,13 @@ def nearest_seconds(left: DataFrame, right: DataFrame, by: str = "key",
         .unionByName(seed_rows.withColumn("side", F.lit(0)))
         .unionByName(lk.select(by, "bucket", F.col("t").alias("time"), F.lit(1).alias("side")))
     )
-    right_time = F.when(F.col("side") == 0, F.col("time"))
+    # Both neighbours are read in one order, so each bucket is sorted once.
     upto = Window.partitionBy(by, "bucket").orderBy("time", "side") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_after = Window.partitionBy(by, "bucket").orderBy(F.col("time").desc(), F.col("side").desc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    around = fine.select(
+    around = fine.withColumn("right_time", F.when(F.col("side") == 0, F.col("time"))).select(
         by, "time", "side",
-        F.last(right_time, ignorenulls=True).over(upto).alias("prev"),
-        F.last(right_time, ignorenulls=True).over(from_after).alias("next"),
+        F.last("right_time", ignorenulls=True).over(upto).alias("prev"),
+        _next_value("right_time", by, "bucket", order="time, side").alias("next"),
     ).where(F.col("side") == 1)
 
     t = F.col("time")
@@ -91,6 +88,11 @@ def nearest_seconds(left: DataFrame, right: DataFrame, by: str = "key",
     )
 
 
+def _next_value(value: str, *keys: str, order: str) -> Column:
+    """The first value after each row that is not null; `lead` in the Python API can't pass over nulls."""
+    return F.expr(f"lead({value}) IGNORE NULLS OVER (PARTITION BY {', '.join(f'`{k}`' for k in keys)} ORDER BY {order})")
+
+
 def _seconds(df: DataFrame, name: str) -> Column:
     """A time column as epoch seconds; whole numbers are taken as such."""
     return F.col(name) if dict(df.dtypes)[name] == "bigint" else epoch_seconds(F.col(name))

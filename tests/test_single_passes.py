@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from roadstar.operators.nearest import count_nearest, nearest_join
+from roadstar.operators.nearest import count_nearest, nearest_join, nearest_seconds
 from roadstar.plans import classifier, compact, regional, reports, star, star_jobs
 
 
@@ -78,3 +78,12 @@ def test_regions_share_one_parsed_log(spark, sf001, monkeypatch):
 
 def test_the_classifier_computes_its_rows_once(spark, sf001):
     assert "Relation" not in plan_of(classifier.severity_classifier(spark, sf001))
+
+
+def test_neighbours_before_and_after_are_found_in_one_order(spark):
+    left = spark.createDataFrame([("X", t) for t in (0, 50, 100, 86_400, 300_000)], "key string, t long")
+    right = spark.createDataFrame([("X", 100), ("X", 0), ("X", 172_800)], "key string, rt long")
+    found = nearest_seconds(left, right)
+    assert plan_of(found).count("Window [") == 2
+    assert sorted((r.t, r.match_t, r.gap) for r in found.collect()) == [
+        (0, 0, 0), (50, 0, 50), (50, 100, 50), (100, 100, 0), (86_400, 100, 86_300), (300_000, 172_800, 127_200)]
