@@ -93,7 +93,7 @@ def _next_value(value: str, *keys: str, order: str) -> Column:
     return F.expr(f"lead({value}) IGNORE NULLS OVER (PARTITION BY {', '.join(f'`{k}`' for k in keys)} ORDER BY {order})")
 
 
-def _seconds(df: DataFrame, name: str) -> Column:
+def seconds_of(df: DataFrame, name: str) -> Column:
     """A time column as epoch seconds; whole numbers are taken as such."""
     return F.col(name) if dict(df.dtypes)[name] == "bigint" else epoch_seconds(F.col(name))
 
@@ -127,8 +127,8 @@ def nearest_join(left: DataFrame, right: DataFrame, by: str, left_time: str, rig
     if clash:
         raise ValueError(f"right columns clash with left columns: {sorted(clash)}")
 
-    left_s = left.withColumn("_t", _seconds(left, left_time))
-    right_s = right.withColumn("_rt", _seconds(right, right_time)).where(F.col(by).isNotNull() & F.col("_rt").isNotNull())
+    left_s = left.withColumn("_t", seconds_of(left, left_time))
+    right_s = right.withColumn("_rt", seconds_of(right, right_time)).where(F.col(by).isNotNull() & F.col("_rt").isNotNull())
     secs = _asked_seconds(left if asked is None else asked, _counted_seconds(right_s, by), by, left_time, bucket_seconds)
     if tolerance is not None:
         secs = secs.where(F.col("gap") <= F.lit(tolerance))
@@ -157,12 +157,12 @@ def count_nearest(left: DataFrame, right: DataFrame, by: str, left_time: str, ri
 
     `asked` is as in `nearest_join`.
     """
-    right_s = right.select(by, _seconds(right, right_time).alias("_rt")).where(F.col(by).isNotNull() & F.col("_rt").isNotNull())
+    right_s = right.select(by, seconds_of(right, right_time).alias("_rt")).where(F.col(by).isNotNull() & F.col("_rt").isNotNull())
     seconds = _counted_seconds(right_s, by)
     secs = _asked_seconds(left if asked is None else asked, seconds, by, left_time, bucket_seconds)
     counts = secs.join(seconds.withColumnRenamed("rt", "match_t"), [by, "match_t"]) \
         .groupBy(by, F.col("t").alias("_t")).agg(F.sum("rows").alias(name))
-    return left.withColumn("_t", _seconds(left, left_time)).join(counts, [by, "_t"]).select(*left.columns, name)
+    return left.withColumn("_t", seconds_of(left, left_time)).join(counts, [by, "_t"]).select(*left.columns, name)
 
 
 def _counted_seconds(right_s: DataFrame, by: str) -> DataFrame:
@@ -175,5 +175,5 @@ def _counted_seconds(right_s: DataFrame, by: str) -> DataFrame:
 
 
 def _asked_seconds(asked: DataFrame, seconds: DataFrame, by: str, left_time: str, bucket_seconds: int) -> DataFrame:
-    return nearest_seconds(asked.select(by, _seconds(asked, left_time).alias("t")), seconds.select(by, "rt"),
+    return nearest_seconds(asked.select(by, seconds_of(asked, left_time).alias("t")), seconds.select(by, "rt"),
                            by=by, bucket_seconds=bucket_seconds)

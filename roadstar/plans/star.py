@@ -29,8 +29,8 @@ from pyspark.sql import types as T
 from roadstar import REGIONS
 from roadstar.functions.keys import surrogate_key
 from roadstar.functions.timecols import calendar_fields, epoch_seconds
-from roadstar.operators.nearest import count_nearest, nearest_join, nearest_seconds
-from roadstar.plans.accidents import dedup_accidents, make_parts, project_accidents, zips_for
+from roadstar.operators.nearest import count_nearest, nearest_join, nearest_seconds, seconds_of
+from roadstar.plans.accidents import dedup_accidents, make_parts, part_seconds, project_accidents, zips_for
 from roadstar.plans.weather import weather_dimension
 from roadstar.schemas import FACT_KEYS
 from roadstar.sources.inputs import read_accident_reports, read_weather_log
@@ -140,6 +140,11 @@ def part_cells(parts: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def asked_times(parts: DataFrame) -> DataFrame:
+    """(airport, time_id) of parts, whose times may be epoch seconds already."""
+    return parts.select("airport", seconds_of(parts, "time").alias("time_id"))
+
+
 def matched_facts(survivors: DataFrame, weather_dim: DataFrame, asked: DataFrame | None = None, *more: Column,
                   ties: str = "all") -> DataFrame:
     """Fact cells of parts that passed the place and daylight lookups: one row per cell and nearest observation.
@@ -147,7 +152,7 @@ def matched_facts(survivors: DataFrame, weather_dim: DataFrame, asked: DataFrame
     `weather_dim` holds every observation once, so no two rows share a fact
     key. `asked` and `ties` are as in `nearest_match`.
     """
-    asked = (survivors if asked is None else asked).select("airport", epoch_seconds(F.col("time")).alias("time_id"))
+    asked = asked_times(survivors if asked is None else asked)
     return nearest_join(part_cells(survivors, *more), _observations(weather_dim), by="airport", left_time="time_id",
                         right_time="weather_time", ties=ties, asked=asked).drop("time_id", "gap_seconds")
 
@@ -157,7 +162,7 @@ def fact_totals(survivors: DataFrame, weather_dim: DataFrame, asked: DataFrame |
 
     Observations are only counted, so ties cost nothing.
     """
-    asked = (survivors if asked is None else asked).select("airport", epoch_seconds(F.col("time")).alias("time_id"))
+    asked = asked_times(survivors if asked is None else asked)
     cells = count_nearest(part_cells(survivors), _observations(weather_dim), by="airport", left_time="time_id",
                           right_time="weather_time", name="observations", asked=asked)
     measures = ("accidents", "sum_severity", "sum_distance", "sum_weight")
@@ -180,7 +185,7 @@ def stored_cells(parts: DataFrame) -> DataFrame:
 def stored_facts(parts: DataFrame, weather_dim: DataFrame, place_dim: DataFrame) -> DataFrame:
     """Facts of parts in the stored f_facts layout, looked up in the stored places and observations."""
     observations = weather_dim.select("airport", F.col("time").alias("weather_time"), F.col("id").alias("weather_id"))
-    asked = parts.select("airport", epoch_seconds(F.col("time")).alias("time_id"))
+    asked = asked_times(parts)
     return fact_rows(nearest_join(stored_cells(surviving_parts(parts, place_dim)), observations, by="airport",
                                   left_time="time_id", right_time="weather_time", asked=asked))
 
@@ -236,7 +241,7 @@ class StarInputs:
         known = self.zips.select("zipcode").distinct()
         accidents = self.projected.where("street is not null and sunrise_sunset is not null and civil_twilight is not null") \
             .join(known, "zipcode", "left_semi")
-        asked = make_parts(project_accidents(self.reports), grain).select("airport", "time")
+        asked = part_seconds(project_accidents(self.reports), grain)
         return make_parts(accidents, grain), self.weather_dim, asked
 
 

@@ -194,3 +194,11 @@ def test_text_after_a_marker_is_found_without_a_pattern(spark):
     after = lines.select(text_after(F.col("line"), "a.b: ").alias("after"))
     assert [r.after for r in after.collect()] == ["x ", "", "é", None, None]
     assert "split(" not in after._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_seconds_before_1970_round_down(spark):
+    times = ["1969-12-31 23:59:59.5", "1970-01-01 00:00:00.5", "0001-01-01 00:00:01.5", "2020-03-08 02:30:00.9"]
+    df = spark.createDataFrame([(t,) for t in times], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+    rows = df.select(epoch_seconds(F.col("t")).alias("e"), cut_to_second(F.col("t")).cast("string").alias("c")).collect()
+    assert [r.e for r in rows] == [-1, 0, -62135596799, 1583634600]
+    assert [r.c for r in rows] == [t.split(".")[0] for t in times]

@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from roadstar.functions.timecols import epoch_seconds
 from roadstar.operators.nearest import count_nearest, nearest_join, nearest_seconds
-from roadstar.plans import classifier, compact, regional, reports, star, star_jobs
+from roadstar.plans import accidents, classifier, compact, regional, reports, star, star_jobs
 
 
 def plan_of(df):
@@ -87,3 +88,11 @@ def test_neighbours_before_and_after_are_found_in_one_order(spark):
     assert plan_of(found).count("Window [") == 2
     assert sorted((r.t, r.match_t, r.gap) for r in found.collect()) == [
         (0, 0, 0), (50, 0, 50), (50, 100, 50), (100, 100, 0), (86_400, 100, 86_300), (300_000, 172_800, 127_200)]
+
+
+def test_seconds_of_parts_are_those_of_their_times(spark, odd):
+    projected = accidents.projected_for(spark, odd)
+    for grain in accidents.GRAINS:
+        parts = accidents.make_parts(projected, grain).select("airport", epoch_seconds(F.col("time")).alias("time"))
+        seconds = accidents.part_seconds(projected, grain)
+        assert seconds.where("time is not null").exceptAll(parts).isEmpty() and parts.exceptAll(seconds).isEmpty()
