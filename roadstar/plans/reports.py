@@ -17,6 +17,7 @@ from roadstar import REGIONS
 from roadstar.operators.gaps import max_consecutive_gap
 from roadstar.plans.accidents import GRAINS
 from roadstar.plans.star import (
+    FACT_COLUMNS,
     MATCH_COLUMNS,
     StarInputs,
     hotspots,
@@ -267,7 +268,7 @@ def hotspot_recurrence_job(spark: SparkSession, source_dir: str, regions: Iterab
 def hotspot_preview(spark: SparkSession, source_dir: str, regions: Iterable[str] = REGIONS,
                     n: int = 20) -> DataFrame:
     """The first n slot-grain hotspot cells in a fixed order."""
-    return preview(hotspots(_facts(spark, source_dir, regions, "slots")[1]), n)
+    return preview(hotspots(_facts(spark, source_dir, regions, "slots")[1].select(*FACT_COLUMNS)), n)
 
 
 def condition_temperature_facts(spark: SparkSession, source_dir: str,
